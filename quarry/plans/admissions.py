@@ -7,7 +7,8 @@ one folder per delivery, each replaced on rerun:
 
 * ``invalid/`` - the quarantine, written for every delivery, also one that fails;
 * ``summary/`` - nineteen counters per delivery as JSON;
-* ``clean/`` - processed rows of deliveries that pass the audit;
+* ``clean/`` - processed rows of deliveries that pass the audit, as CSV, and
+  ``published/`` - the same rows as typed Parquet for downstream jobs;
 * ``ledger/`` - ``picked`` before any output, then ``succeeded`` or ``failed``.
 """
 
@@ -41,6 +42,10 @@ class DeliveryOutputs:
     def summary(self) -> str:
         return f"{self.root}/summary"
 
+    @property
+    def published(self) -> str:
+        return f"{self.root}/published"
+
     @property
     def ledger(self) -> str:
         return f"{self.root}/ledger"
@@ -89,6 +94,7 @@ def run(
         out.write_summary(done.summary, outputs.summary, job.SUMMARY_COUNTERS)
         published = done.published
         out.write_csv(published, outputs.clean)
+        out.write_parquet(published, outputs.published)
 
         verdicts = audited.select("source_file", "passed")
         if fingerprints is not None:

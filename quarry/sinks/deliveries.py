@@ -87,6 +87,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     _partitioned_writer(escape_text(df)).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def write_parquet(df: DataFrame, path: str) -> None:
+    """Typed rows, Snappy Parquet, one folder per delivery."""
+    _partitioned_writer(df).option("compression", "snappy").parquet(path)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read typed rows back with their own schema (the delivery folder column dropped)."""
+    full = T.StructType(list(schema.fields) + [T.StructField(DELIVERY_COLUMN, T.StringType())])
+    return spark.read.schema(full).parquet(path).select(*[f.name for f in schema.fields])
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read written CSV back; with no schema every column is text."""
     reader = spark.read.options(**CSV_READ_OPTIONS)
