@@ -69,13 +69,13 @@ def run(
     """
     batch = batch_id if batch_id is not None else time.time_ns() // 1000
     work_root(spark)
-    deliveries = frames.validation.select("source_file")
-    if fingerprints is not None:
-        deliveries = deliveries.join(fingerprints, "source_file", "left")
-    out.append_ledger(out.ledger_records(deliveries, F.lit("picked"), batch), outputs.ledger)
-
     frames.flagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        deliveries = frames.validation.select("source_file")
+        if fingerprints is not None:
+            deliveries = deliveries.join(fingerprints, "source_file", "left")
+        picked = out.ledger_records(deliveries, F.lit("picked"), batch)
+        out.append_ledger(picked, outputs.ledger)
         processed = frames.processed.checkpoint(eager=True)
         done = job.DeliveryFrames(
             keep=frames.keep,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,18 +70,26 @@ def ingest(
     """
     batch = batch_id if batch_id is not None else time.time_ns() // 1000
     parsed = src.parse_files(eligible_files, adm.REQUIRED_COLUMNS)
-    rejected = parsed.where(F.col("reject").isNotNull()).select(
-        F.col("path").alias("source_file"), "size_bytes", "modified_at", "sha256"
-    )
-    for status in ("picked", "failed"):
-        out.append_ledger(out.ledger_records(rejected, F.lit(status), batch), outputs.ledger)
-    rows = read_rows(eligible_files)
-    frames = job.build(rows, KEEP, ORDER, record_ok="record_ok")
-    published = runner.run(spark, frames, outputs, fingerprints(eligible_files), batch)
-    status = frames.audit.select(
-        "source_file",
-        F.when(F.col("passed"), F.lit("succeeded")).otherwise(F.lit("failed")).alias("status"),
-    ).unionByName(rejected.select("source_file", F.lit("failed").alias("status")))
+    parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected = parsed.where(F.col("reject").isNotNull()).select(
+            F.col("path").alias("source_file"), "size_bytes", "modified_at", "sha256"
+        )
+        records = out.ledger_records(rejected, F.lit("picked"), batch).unionByName(
+            out.ledger_records(rejected, F.lit("failed"), batch)
+        )
+        out.append_ledger(records, outputs.ledger)
+        named = parsed.withColumn("source_file", F.col("path"))
+        rows = src.csv_rows(named, adm.REQUIRED_COLUMNS, ["file_id", "source_file"])
+        frames = job.build(rows, KEEP, ORDER, record_ok="record_ok")
+        published = runner.run(spark, frames, outputs, fingerprints(eligible_files), batch)
+        status = frames.audit.select(
+            "source_file",
+            F.when(F.col("passed"), F.lit("succeeded")).otherwise(F.lit("failed")).alias("status"),
+        ).unionByName(rejected.select("source_file", F.lit("failed").alias("status")))
+        status = status.checkpoint(eager=True)
+    finally:
+        parsed.unpersist()
     return published.select(*INGEST_COLUMNS), status
 
 
