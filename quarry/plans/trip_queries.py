@@ -264,3 +264,258 @@ def write_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_trip_counts(spark: SparkSession, path: str, trips: DataFrame) -> DataFrame:
     return _row_counts(read_partitioned(spark, path, job.enriched_schema(trips)))
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+# Each statement states what the query of the same name returns, over a view
+# ``taxi_trips``. Tests run them in DuckDB and compare the results with Spark's.
+
+_MINUTES = (
+    "CAST(date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) AS DOUBLE)"
+    " / 60000000.0"
+)
+_FINITE = "({c} IS NOT NULL AND NOT isnan({c}) AND NOT isinf({c}))"
+_SPEED = f"CASE WHEN {_MINUTES} > 0 THEN trip_distance / ({_MINUTES} / 60.0) END"
+_RPM = "CASE WHEN trip_distance > 0 THEN total_amount / trip_distance END"
+_DIST_CAT = (
+    f"CASE WHEN NOT {_FINITE.format(c='trip_distance')} THEN NULL "
+    "WHEN trip_distance < 2 THEN 'Short' WHEN trip_distance < 10 THEN 'Medium' ELSE 'Long' END"
+)
+_FARE_CAT = (
+    f"CASE WHEN NOT {_FINITE.format(c='fare_amount')} THEN NULL "
+    "WHEN fare_amount < 20 THEN 'Low' WHEN fare_amount < 50 THEN 'Medium' ELSE 'High' END"
+)
+_TIME_OF_DAY = (
+    "CASE WHEN tpep_pickup_datetime IS NULL THEN NULL "
+    "WHEN hour(tpep_pickup_datetime) <= 5 THEN 'Night' "
+    "WHEN hour(tpep_pickup_datetime) <= 11 THEN 'Morning' "
+    "WHEN hour(tpep_pickup_datetime) <= 17 THEN 'Afternoon' ELSE 'Evening' END"
+)
+
+TRIP_DURATION_MINUTES_SQL = f"SELECT trip_id, {_MINUTES} AS trip_duration_minutes FROM taxi_trips"
+AVERAGE_SPEED_MPH_SQL = f"SELECT trip_id, {_SPEED} AS average_speed_mph FROM taxi_trips"
+REVENUE_PER_MILE_SQL = f"SELECT trip_id, {_RPM} AS revenue_per_mile FROM taxi_trips"
+TRIP_DISTANCE_CATEGORY_SQL = f"SELECT trip_id, {_DIST_CAT} AS trip_distance_category FROM taxi_trips"
+FARE_CATEGORY_SQL = f"SELECT trip_id, {_FARE_CAT} AS fare_category FROM taxi_trips"
+TRIP_TIME_OF_DAY_SQL = f"SELECT trip_id, {_TIME_OF_DAY} AS trip_time_of_day FROM taxi_trips"
+PICKUP_DATE_PARTS_SQL = (
+    "SELECT trip_id, CAST(year(tpep_pickup_datetime) AS SMALLINT) AS pickup_year, "
+    "CAST(month(tpep_pickup_datetime) AS TINYINT) AS pickup_month FROM taxi_trips"
+)
+DROP_TRIP_COLUMNS_SQL = (
+    "SELECT * EXCLUDE (VendorID, store_and_fwd_flag, RatecodeID) FROM taxi_trips"
+)
+NARROW_TRIP_TYPES_SQL = (
+    "SELECT trip_id, CAST(passenger_count AS FLOAT) AS passenger_count, "
+    "CAST(trip_distance AS FLOAT) AS trip_distance, CAST(fare_amount AS FLOAT) AS fare_amount, "
+    "CAST(total_amount AS FLOAT) AS total_amount FROM taxi_trips"
+)
+_ENRICHED_SELECT = f"""
+SELECT trip_id, source_file, tpep_pickup_datetime, tpep_dropoff_datetime,
+       CAST(passenger_count AS FLOAT) AS passenger_count, CAST(trip_distance AS FLOAT) AS trip_distance,
+       PULocationID, DOLocationID, payment_type, CAST(fare_amount AS FLOAT) AS fare_amount,
+       extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+       CAST(total_amount AS FLOAT) AS total_amount, congestion_surcharge, Airport_fee, cbd_congestion_fee,
+       CAST({_MINUTES} AS FLOAT) AS trip_duration_minutes,
+       CAST({_SPEED} AS FLOAT) AS average_speed_mph,
+       CAST(year(tpep_pickup_datetime) AS SMALLINT) AS pickup_year,
+       CAST(month(tpep_pickup_datetime) AS TINYINT) AS pickup_month,
+       CAST({_RPM} AS FLOAT) AS revenue_per_mile,
+       {_DIST_CAT} AS trip_distance_category, {_FARE_CAT} AS fare_category,
+       {_TIME_OF_DAY} AS trip_time_of_day
+FROM taxi_trips"""
+TRIP_ENRICHMENT_SQL = _ENRICHED_SELECT
+
+_MANDATORY = [
+    "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "PULocationID",
+    "DOLocationID", "payment_type", "fare_amount", "total_amount",
+]
+_DOUBLES = {"trip_distance", "fare_amount", "total_amount", "extra", "tip_amount",
+            "tolls_amount", "congestion_surcharge", "Airport_fee", "cbd_congestion_fee"}
+_RANGES = [
+    ("trip_distance", 0, None, "error"), ("PULocationID", 1, 265, "error"),
+    ("DOLocationID", 1, 265, "error"), ("passenger_count", 0, 9, "warning"),
+    ("fare_amount", 0, None, "warning"), ("total_amount", 0, None, "warning"),
+]
+_PARSED = [("trip_distance", "error"), ("PULocationID", "error"), ("DOLocationID", "error"),
+           ("payment_type", "error"), ("fare_amount", "warning"), ("total_amount", "warning"),
+           ("passenger_count", "warning")]
+_OPTIONAL_AMOUNTS = ["tip_amount", "tolls_amount", "extra", "Airport_fee",
+                     "congestion_surcharge", "cbd_congestion_fee"]
+
+
+def _missing(c: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if c in _DOUBLES else f"{c} IS NULL"
+
+
+def _n(cond: str) -> str:
+    return f"CAST(count_if({cond}) AS BIGINT)"
+
+
+_EXPECTED_YEAR = (
+    "TRY_CAST(string_split(string_split(regexp_replace(source_file, '\\.[^.]*$', ''), '_')[-1], '-')[1]"
+    " AS INTEGER)"
+)
+
+# One row per file with every counter, the shared base of the check statements.
+TRIP_RULE_COUNTS_SQL = "SELECT source_file, count(*) AS rows, " + ", ".join(
+    [f"{_n(_missing(c))} AS null__{c}" for c in _MANDATORY]
+    + [f"{_n(f'{c} < {lo}')} AS below__{c}" for c, lo, _, _ in _RANGES]
+    + [f"{_n(f'{c} > {hi}') if hi is not None else 'CAST(0 AS BIGINT)'} AS above__{c}"
+       for c, _, hi, _ in _RANGES]
+    + [f"CAST(0 AS BIGINT) AS unparseable__{c}" for c, _ in _PARSED]
+    + [
+        f"{_n('payment_type NOT IN (1, 2, 3, 4, 5, 6)')} AS outside__payment_type",
+        f"{_n('RatecodeID NOT IN (1, 2, 3, 4, 5, 6)')} AS outside__RatecodeID",
+        f"{_n(chr(39).join(['upper(trim(store_and_fwd_flag)) NOT IN (', 'Y', ', ', 'N', ')']))}"
+        " AS outside__store_and_fwd_flag",
+        "CAST(0 AS BIGINT) AS ts_unparseable",
+        f"{_n('tpep_dropoff_datetime < tpep_pickup_datetime')} AS reversed",
+        f"{_n('tpep_dropoff_datetime = tpep_pickup_datetime')} AS equal",
+        f"{_EXPECTED_YEAR} AS expected_year",
+        f"CASE WHEN {_EXPECTED_YEAR} IS NULL THEN NULL ELSE "
+        f"{_n(f'year(tpep_pickup_datetime) <> {_EXPECTED_YEAR}')} END AS wrong_year",
+        f"{_n('fare_amount >= 0 AND total_amount >= 0 AND total_amount < fare_amount')}"
+        " AS total_below_fare",
+    ]
+    + [f"{_n(_missing(c))} AS optnull__{c}" for c in _OPTIONAL_AMOUNTS]
+    + [f"{_n(f'{c} < 0')} AS negative__{c}" for c in _OPTIONAL_AMOUNTS]
+) + " FROM taxi_trips GROUP BY source_file"
+
+_C = f"({TRIP_RULE_COUNTS_SQL}) AS c"
+
+CHECK_MANDATORY_NULLS_SQL = " UNION ALL ".join(
+    f"SELECT source_file, '{c}' AS column_name, null__{c} AS null_rows FROM {_C}" for c in _MANDATORY
+)
+CHECK_NUMERIC_PARSE_SQL = " UNION ALL ".join(
+    f"SELECT source_file, '{c}' AS column_name, '{sev}' AS severity, "
+    f"unparseable__{c} AS unparseable_rows FROM {_C}"
+    for c, sev in _PARSED
+)
+CHECK_RANGES_SQL = " UNION ALL ".join(
+    f"SELECT source_file, '{c}' AS column_name, '{sev}' AS severity, below__{c} AS below_rows, "
+    f"above__{c} AS above_rows FROM {_C}"
+    for c, _, _, sev in _RANGES
+)
+CHECK_CODE_SETS_SQL = (
+    "SELECT source_file, outside__payment_type AS payment_type_outside, "
+    "outside__RatecodeID AS ratecode_outside, outside__store_and_fwd_flag AS flag_outside "
+    f"FROM {_C}"
+)
+CHECK_TIMESTAMP_PARSE_SQL = f"SELECT source_file, ts_unparseable AS unparseable_cells FROM {_C}"
+CHECK_TIME_ORDER_SQL = (
+    "SELECT source_file, reversed AS dropoff_before_pickup, equal AS dropoff_equals_pickup "
+    f"FROM {_C}"
+)
+CHECK_SOURCE_YEAR_SQL = (
+    f"SELECT source_file, expected_year, wrong_year AS wrong_year_rows FROM {_C}"
+)
+CHECK_TOTAL_VS_FARE_SQL = f"SELECT source_file, total_below_fare FROM {_C}"
+CHECK_OPTIONAL_AMOUNTS_SQL = " UNION ALL ".join(
+    f"SELECT source_file, '{c}' AS column_name, optnull__{c} AS null_rows, "
+    f"CAST(0 AS BIGINT) AS unparseable_rows, negative__{c} AS negative_rows FROM {_C}"
+    for c in _OPTIONAL_AMOUNTS
+)
+
+_ERRORS = (
+    [(f"null__{c}", "mandatory_null_check", c, "null") for c in _MANDATORY]
+    + [(f"unparseable__{c}", "range_check", c, "unparseable")
+       for c in ("trip_distance", "PULocationID", "DOLocationID", "payment_type")]
+    + [("below__trip_distance", "range_check", "trip_distance", "below"),
+       ("below__PULocationID", "range_check", "PULocationID", "below"),
+       ("above__PULocationID", "range_check", "PULocationID", "above"),
+       ("below__DOLocationID", "range_check", "DOLocationID", "below"),
+       ("above__DOLocationID", "range_check", "DOLocationID", "above"),
+       ("ts_unparseable", "semantic_check", "tpep_pickup_datetime,tpep_dropoff_datetime",
+        "unparseable")]
+)
+_WARNINGS = (
+    [(f"unparseable__{c}", "range_check", c, "unparseable")
+     for c in ("passenger_count", "fare_amount", "total_amount")]
+    + [("below__passenger_count", "range_check", "passenger_count", "below"),
+       ("above__passenger_count", "range_check", "passenger_count", "above"),
+       ("below__fare_amount", "range_check", "fare_amount", "below"),
+       ("below__total_amount", "range_check", "total_amount", "below"),
+       ("outside__payment_type", "code_set_check", "payment_type", "outside_set"),
+       ("outside__RatecodeID", "code_set_check", "RatecodeID", "outside_set"),
+       ("outside__store_and_fwd_flag", "code_set_check", "store_and_fwd_flag", "outside_set"),
+       ("reversed", "time_order_check", "tpep_dropoff_datetime", "reversed"),
+       ("equal", "time_order_check", "tpep_dropoff_datetime", "equal"),
+       ("coalesce(wrong_year, 0)", "source_year_check", "tpep_pickup_datetime", "wrong_year"),
+       ("total_below_fare", "total_vs_fare_check", "total_amount", "total_below_fare")]
+    + [(f"{k}__{c}", "optional_amount_check", c, cond)
+       for c in _OPTIONAL_AMOUNTS
+       for k, cond in (("optnull", "null"), ("unparseable", "unparseable"), ("negative", "negative"))
+       if not (k == "unparseable")]
+    + [("CAST(0 AS BIGINT)", "optional_amount_check", c, "unparseable") for c in _OPTIONAL_AMOUNTS]
+)
+
+# Findings without the human-readable detail.
+TRIP_FINDINGS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT source_file, '{sev}' AS severity, '{chk}' AS \"check\", '{col}' AS column_name, "
+    f"'{cond}' AS condition, CAST({expr} AS BIGINT) AS affected_rows FROM {_C}"
+    for sev, items in (("error", _ERRORS), ("warning", _WARNINGS))
+    for expr, chk, col, cond in items
+) + ") WHERE affected_rows > 0"
+
+QUALITY_GATE_SQL = f"""
+SELECT c.source_file,
+       coalesce(e.n, 0) = 0 AS passed,
+       CAST(coalesce(e.n, 0) AS BIGINT) AS error_findings,
+       CAST(coalesce(e.total, 0) AS BIGINT) AS error_affected_rows,
+       CAST(coalesce(w.n, 0) AS BIGINT) AS warning_findings
+FROM (SELECT DISTINCT source_file FROM taxi_trips) c
+LEFT JOIN (SELECT source_file, count(*) AS n, sum(affected_rows) AS total
+           FROM ({TRIP_FINDINGS_SQL}) WHERE severity = 'error' GROUP BY 1) e USING (source_file)
+LEFT JOIN (SELECT source_file, count(*) AS n
+           FROM ({TRIP_FINDINGS_SQL}) WHERE severity = 'warning' GROUP BY 1) w USING (source_file)
+"""
+_PASSING = f"SELECT source_file FROM ({QUALITY_GATE_SQL}) WHERE passed"
+
+WRITE_FINDINGS_SQL = (
+    f"SELECT * FROM ({TRIP_FINDINGS_SQL}) "
+    f"WHERE source_file IN (SELECT source_file FROM ({QUALITY_GATE_SQL}) WHERE NOT passed)"
+)
+SELECT_TRIP_MONTH_SQL = (
+    "SELECT * FROM taxi_trips WHERE source_file = 'yellow_tripdata_2025-01.parquet'"
+)
+TRIP_BACKFILL_SQL = f"SELECT * FROM ({_ENRICHED_SELECT}) WHERE source_file IN ({_PASSING})"
+TRIP_MONTH_RUN_SQL = (
+    f"SELECT * FROM ({TRIP_BACKFILL_SQL}) "
+    "WHERE source_file = 'yellow_tripdata_2025-01.parquet'"
+)
+_PASSING_COUNTS = (
+    "SELECT source_file, CAST(count(*) AS BIGINT) AS row_count FROM taxi_trips "
+    f"WHERE source_file IN ({_PASSING}) GROUP BY 1"
+)
+WRITE_TRIP_PARQUET_SQL = _PASSING_COUNTS
+REPUBLISH_PARQUET_SQL = _PASSING_COUNTS
+
+REFERENCE_SQL = {
+    "trip_duration_minutes": TRIP_DURATION_MINUTES_SQL,
+    "average_speed_mph": AVERAGE_SPEED_MPH_SQL,
+    "revenue_per_mile": REVENUE_PER_MILE_SQL,
+    "trip_distance_category": TRIP_DISTANCE_CATEGORY_SQL,
+    "fare_category": FARE_CATEGORY_SQL,
+    "trip_time_of_day": TRIP_TIME_OF_DAY_SQL,
+    "pickup_date_parts": PICKUP_DATE_PARTS_SQL,
+    "drop_trip_columns": DROP_TRIP_COLUMNS_SQL,
+    "narrow_trip_types": NARROW_TRIP_TYPES_SQL,
+    "trip_enrichment": TRIP_ENRICHMENT_SQL,
+    "check_mandatory_nulls": CHECK_MANDATORY_NULLS_SQL,
+    "check_numeric_parse": CHECK_NUMERIC_PARSE_SQL,
+    "check_ranges": CHECK_RANGES_SQL,
+    "check_code_sets": CHECK_CODE_SETS_SQL,
+    "check_timestamp_parse": CHECK_TIMESTAMP_PARSE_SQL,
+    "check_time_order": CHECK_TIME_ORDER_SQL,
+    "check_source_year": CHECK_SOURCE_YEAR_SQL,
+    "check_total_vs_fare": CHECK_TOTAL_VS_FARE_SQL,
+    "check_optional_amounts": CHECK_OPTIONAL_AMOUNTS_SQL,
+    "quality_gate": QUALITY_GATE_SQL,
+    "write_findings": WRITE_FINDINGS_SQL,
+    "select_trip_month": SELECT_TRIP_MONTH_SQL,
+    "trip_month_run": TRIP_MONTH_RUN_SQL,
+    "trip_backfill": TRIP_BACKFILL_SQL,
+    "write_trip_parquet": WRITE_TRIP_PARQUET_SQL,
+    "republish_parquet": REPUBLISH_PARQUET_SQL,
+}
