@@ -320,3 +320,301 @@ def write_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.join(parsed, out.DELIVERY_COLUMN).select(
         "source_file", "counters", "output_rows", "invalid_rows_written"
     )
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+# Each statement states what the query of the same name returns, over a view
+# ``admission_rows``. Tests run them in DuckDB and compare the results with Spark's.
+
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in __import__(
+    "quarry.functions.text", fromlist=["NULL_TOKENS"]).NULL_TOKENS)
+# Python's str.strip() white space, as an RE2 character class.
+_WS = (
+    r"[\t\n\v\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+)
+
+
+def _tok(c: str) -> str:
+    return f"(CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END)"
+
+
+def _strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _num(c: str) -> str:
+    s = _strip(_tok(c))
+    return (
+        f"(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN CAST({s} AS DOUBLE) END)"
+    )
+
+
+def _ts(c: str) -> str:
+    s = _strip(_tok(c))
+    return (
+        f"(CASE WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') "
+        f"THEN TRY_CAST(replace({s}, 'T', ' ') AS TIMESTAMP) END)"
+    )
+
+
+_GENDER = f"upper({_strip(_tok('gender'))})"
+
+CLEAN_ADMISSION_CELLS_SQL = f"""
+SELECT row_id, source_file, line_no,
+       {_strip(_tok('patient_id'))} AS patient_id,
+       {_strip(_tok('name'))} AS name,
+       {_num('age')} AS age,
+       CASE {_GENDER} WHEN 'MALE' THEN 'M' WHEN 'FEMALE' THEN 'F' ELSE {_GENDER} END AS gender,
+       {_ts('admission_date')} AS admission_date,
+       {_ts('discharge_date')} AS discharge_date,
+       {_strip(_tok('diagnosis'))} AS diagnosis,
+       {_strip(_tok('ward'))} AS ward,
+       {_strip(_tok('doctor_id'))} AS doctor_id,
+       {_num('cost_eur')} AS cost_eur,
+       {_strip(_tok('insurance'))} AS insurance,
+       lower({_strip(_tok('readmission'))}) AS readmission
+FROM admission_rows"""
+
+_RULES = {
+    "gender_ok": "coalesce(gender IN ('M', 'F'), false)",
+    "readmission_ok": "coalesce(readmission IN ('true', 'false'), false)",
+    "patient_ok": "coalesce(regexp_full_match(patient_id, 'P[0-9]{4}'), false)",
+    "doctor_ok": "coalesce(regexp_full_match(doctor_id, 'DR[0-9]{3}'), false)",
+    "age_ok": "coalesce(age BETWEEN 0 AND 120, false)",
+    "cost_ok": "coalesce(cost_eur >= 0, false)",
+    "dates_ok": "coalesce(admission_date IS NOT NULL AND discharge_date IS NOT NULL "
+                "AND discharge_date >= admission_date, false)",
+    "text_ok": "coalesce(" + " AND ".join(
+        f"{c} IS NOT NULL AND {c} <> ''" for c in ("name", "diagnosis", "ward", "insurance")
+    ) + ", false)",
+}
+_VALID = " AND ".join(_RULES.values())
+_FLAGGED = (
+    "SELECT *, " + ", ".join(f"{v} AS {k}" for k, v in _RULES.items())
+    + f", {_VALID} AS valid FROM ({CLEAN_ADMISSION_CELLS_SQL})"
+)
+
+COERCE_NUMERIC_SQL = f"SELECT row_id, {_num('age')} AS age, {_num('cost_eur')} AS cost_eur FROM admission_rows"
+COERCE_TIMESTAMP_SQL = (
+    f"SELECT row_id, {_ts('admission_date')} AS admission_date, "
+    f"{_ts('discharge_date')} AS discharge_date FROM admission_rows"
+)
+NORMALIZE_TEXT_SQL = (
+    f"SELECT row_id, {_strip(_tok('patient_id'))} AS patient_id, {_strip(_tok('name'))} AS name, "
+    f"{_GENDER} AS gender, {_strip(_tok('diagnosis'))} AS diagnosis, {_strip(_tok('ward'))} AS ward, "
+    f"{_strip(_tok('doctor_id'))} AS doctor_id, {_strip(_tok('insurance'))} AS insurance, "
+    f"lower({_strip(_tok('readmission'))}) AS readmission FROM admission_rows"
+)
+MAP_GENDER_VALUES_SQL = (
+    f"SELECT row_id, CASE {_GENDER} WHEN 'MALE' THEN 'M' WHEN 'FEMALE' THEN 'F' ELSE {_GENDER} END"
+    " AS gender FROM admission_rows"
+)
+PARSE_READMISSION_SQL = (
+    f"SELECT row_id, lower({_strip(_tok('readmission'))}) = 'true' AS readmission FROM admission_rows"
+)
+FORMAT_ADMISSION_DATES_SQL = (
+    f"SELECT row_id, strftime({_ts('admission_date')}, '%Y-%m-%d') AS admission_date, "
+    f"strftime({_ts('discharge_date')}, '%Y-%m-%d') AS discharge_date FROM admission_rows"
+)
+RULE_ALLOWED_VALUES_SQL = f"SELECT row_id, gender_ok, readmission_ok FROM ({_FLAGGED})"
+RULE_ID_PATTERNS_SQL = f"SELECT row_id, patient_ok, doctor_ok FROM ({_FLAGGED})"
+RULE_NUMERIC_BOUNDS_SQL = f"SELECT row_id, age_ok, cost_ok FROM ({_FLAGGED})"
+RULE_DATE_ORDER_SQL = f"SELECT row_id, dates_ok FROM ({_FLAGGED})"
+RULE_REQUIRED_TEXT_SQL = f"SELECT row_id, text_ok FROM ({_FLAGGED})"
+SPLIT_VALID_INVALID_SQL = f"SELECT row_id, source_file, valid FROM ({_FLAGGED})"
+VALIDATION_COUNTS_SQL = (
+    "SELECT source_file, CAST(count(*) AS BIGINT) AS total_rows, "
+    "CAST(count_if(valid) AS BIGINT) AS valid_rows, CAST(count_if(NOT valid) AS BIGINT) AS invalid_rows "
+    f"FROM ({_FLAGGED}) GROUP BY source_file"
+)
+
+_STAY = (
+    "CAST(floor(CAST(date_diff('microsecond', admission_date, discharge_date) AS DOUBLE)"
+    " / 86400000000.0) AS BIGINT)"
+)
+_AGE_GROUP = (
+    "CASE WHEN age >= 0 AND age <= 18 THEN 'child' WHEN age > 18 AND age <= 35 THEN 'young_adult' "
+    "WHEN age > 35 AND age <= 50 THEN 'adult' WHEN age > 50 AND age <= 65 THEN 'middle_age' "
+    "WHEN age > 65 AND age <= 120 THEN 'senior' END"
+)
+
+
+def _cpd(cost: str, stay: str) -> str:
+    return (
+        f"round_even({cost} / CAST(CASE WHEN {stay} = 0 THEN 1 ELSE {stay} END AS DOUBLE) * 100, 0)"
+        " / 100"
+    )
+
+
+LENGTH_OF_STAY_DAYS_SQL = f"SELECT row_id, {_STAY} AS length_of_stay_days FROM ({_FLAGGED}) WHERE valid"
+AGE_GROUP_SQL = f"SELECT row_id, {_AGE_GROUP} AS age_group FROM ({_FLAGGED}) WHERE valid"
+COST_PER_DAY_SQL = (
+    f"SELECT row_id, {_cpd('cost_eur', _STAY)} AS cost_per_day FROM ({_FLAGGED}) WHERE valid"
+)
+_RANKED = (
+    f"SELECT *, row_number() OVER (PARTITION BY source_file, patient_id, admission_date, "
+    f"discharge_date ORDER BY line_no, row_id) AS rk FROM ({_FLAGGED}) WHERE valid"
+)
+DEDUP_KEEP_FIRST_SQL = f"SELECT row_id, source_file, line_no FROM ({_RANKED}) WHERE rk = 1"
+ADMISSIONS_PROCESSED_SQL = f"""
+SELECT row_id, source_file, line_no, patient_id, name, age, gender,
+       strftime(admission_date, '%Y-%m-%d') AS admission_date,
+       strftime(discharge_date, '%Y-%m-%d') AS discharge_date,
+       diagnosis, ward, doctor_id, cost_eur, insurance, readmission = 'true' AS readmission,
+       {_STAY} AS length_of_stay_days, {_AGE_GROUP} AS age_group,
+       {_cpd('cost_eur', _STAY)} AS cost_per_day
+FROM ({_RANKED}) WHERE rk = 1"""
+DEDUP_COUNTS_SQL = f"""
+SELECT v.source_file, v.valid_rows - coalesce(p.n, 0) AS duplicates_removed,
+       CAST(coalesce(p.n, 0) AS BIGINT) AS processed_rows
+FROM ({VALIDATION_COUNTS_SQL}) v
+LEFT JOIN (SELECT source_file, count(*) AS n FROM ({ADMISSIONS_PROCESSED_SQL}) GROUP BY 1) p
+USING (source_file)"""
+
+_RECOMPUTED = "date_diff('day', TRY_CAST(admission_date AS DATE), TRY_CAST(discharge_date AS DATE))"
+_EXPECTED_CPD = (
+    "CASE WHEN length_of_stay_days IS NULL THEN NULL ELSE round_even(cost_eur / "
+    "CAST(greatest(length_of_stay_days, 1) AS DOUBLE) * 100, 0) / 100 END"
+)
+_AUDIT_ROWS = f"""
+SELECT source_file, count(*) AS checked_rows,
+  count_if(patient_id IS NULL OR admission_date IS NULL OR discharge_date IS NULL OR cost_eur IS NULL
+           OR length_of_stay_days IS NULL OR age_group IS NULL OR cost_per_day IS NULL) AS null_critical,
+  count_if({_RECOMPUTED} IS NULL OR length_of_stay_days IS DISTINCT FROM {_RECOMPUTED}) AS stay_mismatch,
+  count_if(coalesce(abs(cost_per_day - ({_EXPECTED_CPD})) > 0.01, true)) AS cost_per_day_mismatch,
+  count_if(NOT coalesce(age_group IN ('child', 'young_adult', 'adult', 'middle_age', 'senior'), false))
+    AS invalid_age_group,
+  count_if(readmission IS NULL) AS invalid_readmission_type,
+  count_if(length_of_stay_days < 0 OR length_of_stay_days > 365) AS stay_out_of_bounds,
+  count_if(cost_per_day < 0) AS negative_cost_per_day,
+  count_if(cost_eur < 0) AS negative_cost
+FROM ({ADMISSIONS_PROCESSED_SQL}) GROUP BY source_file"""
+_REPEATS = f"""
+SELECT source_file, sum(n - 1) AS remaining_duplicates FROM (
+  SELECT source_file, patient_id, admission_date, discharge_date, count(*) AS n
+  FROM ({ADMISSIONS_PROCESSED_SQL}) GROUP BY ALL) GROUP BY source_file"""
+ADMISSIONS_AUDIT_SQL = f"""
+SELECT source_file, checked_rows, columns_ok, null_critical, row_count_expected, row_count_actual,
+       stay_mismatch, cost_per_day_mismatch, invalid_age_group, invalid_readmission_type,
+       stay_out_of_bounds, negative_cost_per_day, negative_cost, remaining_duplicates,
+       checked_rows > 0 AND columns_ok AND row_count_expected = row_count_actual
+       AND null_critical = 0 AND stay_mismatch = 0 AND cost_per_day_mismatch = 0
+       AND invalid_age_group = 0 AND invalid_readmission_type = 0 AND stay_out_of_bounds = 0
+       AND negative_cost_per_day = 0 AND negative_cost = 0 AND remaining_duplicates = 0 AS passed
+FROM (
+  SELECT v.source_file,
+         CAST(coalesce(a.checked_rows, 0) AS BIGINT) AS checked_rows,
+         true AS columns_ok,
+         CAST(coalesce(a.null_critical, 0) AS BIGINT) AS null_critical,
+         CAST(v.valid_rows - d.duplicates_removed AS BIGINT) AS row_count_expected,
+         CAST(coalesce(a.checked_rows, 0) AS BIGINT) AS row_count_actual,
+         CAST(coalesce(a.stay_mismatch, 0) AS BIGINT) AS stay_mismatch,
+         CAST(coalesce(a.cost_per_day_mismatch, 0) AS BIGINT) AS cost_per_day_mismatch,
+         CAST(coalesce(a.invalid_age_group, 0) AS BIGINT) AS invalid_age_group,
+         CAST(coalesce(a.invalid_readmission_type, 0) AS BIGINT) AS invalid_readmission_type,
+         CAST(coalesce(a.stay_out_of_bounds, 0) AS BIGINT) AS stay_out_of_bounds,
+         CAST(coalesce(a.negative_cost_per_day, 0) AS BIGINT) AS negative_cost_per_day,
+         CAST(coalesce(a.negative_cost, 0) AS BIGINT) AS negative_cost,
+         CAST(coalesce(r.remaining_duplicates, 0) AS BIGINT) AS remaining_duplicates
+  FROM ({VALIDATION_COUNTS_SQL}) v
+  JOIN ({DEDUP_COUNTS_SQL}) d USING (source_file)
+  LEFT JOIN ({_AUDIT_ROWS}) a USING (source_file)
+  LEFT JOIN ({_REPEATS}) r USING (source_file))"""
+AUDIT_OUTPUT_SHAPE_SQL = (
+    f"SELECT source_file, checked_rows, checked_rows > 0 AS has_rows, columns_ok FROM ({ADMISSIONS_AUDIT_SQL})"
+)
+AUDIT_CRITICAL_NULLS_SQL = f"SELECT source_file, null_critical FROM ({ADMISSIONS_AUDIT_SQL})"
+AUDIT_ROW_RECONCILIATION_SQL = (
+    "SELECT source_file, row_count_expected, row_count_actual, "
+    f"row_count_expected = row_count_actual AS matches FROM ({ADMISSIONS_AUDIT_SQL})"
+)
+AUDIT_STAY_RECOMPUTE_SQL = f"SELECT source_file, stay_mismatch FROM ({ADMISSIONS_AUDIT_SQL})"
+AUDIT_COST_RECOMPUTE_SQL = f"SELECT source_file, cost_per_day_mismatch FROM ({ADMISSIONS_AUDIT_SQL})"
+AUDIT_LABEL_DOMAINS_SQL = (
+    f"SELECT source_file, invalid_age_group, invalid_readmission_type FROM ({ADMISSIONS_AUDIT_SQL})"
+)
+AUDIT_DOMAIN_BOUNDS_SQL = (
+    "SELECT source_file, stay_out_of_bounds, negative_cost_per_day, negative_cost "
+    f"FROM ({ADMISSIONS_AUDIT_SQL})"
+)
+AUDIT_KEY_UNIQUENESS_SQL = f"SELECT source_file, remaining_duplicates FROM ({ADMISSIONS_AUDIT_SQL})"
+RUN_SUMMARY_SQL = f"""
+SELECT v.source_file, v.total_rows, v.valid_rows, v.invalid_rows, d.duplicates_removed, d.processed_rows,
+       a.checked_rows AS backup_checked_rows, a.null_critical AS backup_null_critical,
+       a.row_count_expected AS backup_row_count_expected, a.row_count_actual AS backup_row_count_actual,
+       a.stay_mismatch AS backup_stay_mismatch, a.cost_per_day_mismatch AS backup_cost_per_day_mismatch,
+       a.invalid_age_group AS backup_invalid_age_group,
+       a.invalid_readmission_type AS backup_invalid_readmission_type,
+       a.stay_out_of_bounds AS backup_stay_out_of_bounds,
+       a.negative_cost_per_day AS backup_negative_cost_per_day, a.negative_cost AS backup_negative_cost,
+       a.remaining_duplicates AS backup_remaining_duplicates,
+       CAST(CASE WHEN a.passed THEN d.processed_rows ELSE 0 END AS BIGINT) AS output_rows,
+       v.invalid_rows AS invalid_rows_written
+FROM ({VALIDATION_COUNTS_SQL}) v JOIN ({DEDUP_COUNTS_SQL}) d USING (source_file)
+JOIN ({ADMISSIONS_AUDIT_SQL}) a USING (source_file)"""
+ADMISSIONS_DELIVERY_RUN_SQL = (
+    f"SELECT * FROM ({ADMISSIONS_PROCESSED_SQL}) WHERE source_file IN "
+    f"(SELECT source_file FROM ({ADMISSIONS_AUDIT_SQL}) WHERE passed)"
+)
+_RULE_NAMES = [
+    ("patient_id", "patient_ok"), ("name", None), ("age", "age_ok"), ("gender", "gender_ok"),
+    ("dates", "dates_ok"), ("diagnosis", None), ("ward", None), ("doctor_id", "doctor_ok"),
+    ("cost_eur", "cost_ok"), ("insurance", None), ("readmission", "readmission_ok"),
+]
+
+
+def _rule_pass(name: str, flag: str | None) -> str:
+    return flag if flag else f"coalesce({name} IS NOT NULL AND {name} <> '', false)"
+
+
+RULE_FAILURE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT source_file, '{n}' AS rule, CAST(count_if(NOT {_rule_pass(n, f)}) AS BIGINT) AS failed_rows "
+    f"FROM ({_FLAGGED}) GROUP BY source_file"
+    for n, f in _RULE_NAMES
+)
+QUARANTINE_WITH_REASONS_SQL = (
+    "SELECT f.row_id, f.source_file, f.line_no, r.raw_age, r.raw_cost_eur, "
+    "f.age, f.cost_eur, list_filter(["
+    + ", ".join(f"CASE WHEN NOT {_rule_pass(n, fl)} THEN '{n}' END" for n, fl in _RULE_NAMES)
+    + f"], lambda x: x IS NOT NULL) AS failed_rules FROM ({_FLAGGED}) f "
+    "JOIN (SELECT row_id, age AS raw_age, cost_eur AS raw_cost_eur FROM admission_rows) r "
+    "USING (row_id) WHERE NOT f.valid"
+)
+
+REFERENCE_SQL = {
+    "clean_admission_cells": CLEAN_ADMISSION_CELLS_SQL,
+    "coerce_numeric": COERCE_NUMERIC_SQL,
+    "coerce_timestamp": COERCE_TIMESTAMP_SQL,
+    "normalize_text": NORMALIZE_TEXT_SQL,
+    "map_gender_values": MAP_GENDER_VALUES_SQL,
+    "parse_readmission": PARSE_READMISSION_SQL,
+    "format_admission_dates": FORMAT_ADMISSION_DATES_SQL,
+    "rule_allowed_values": RULE_ALLOWED_VALUES_SQL,
+    "rule_id_patterns": RULE_ID_PATTERNS_SQL,
+    "rule_numeric_bounds": RULE_NUMERIC_BOUNDS_SQL,
+    "rule_date_order": RULE_DATE_ORDER_SQL,
+    "rule_required_text": RULE_REQUIRED_TEXT_SQL,
+    "split_valid_invalid": SPLIT_VALID_INVALID_SQL,
+    "validation_counts": VALIDATION_COUNTS_SQL,
+    "rule_failure_counts": RULE_FAILURE_COUNTS_SQL,
+    "quarantine_with_reasons": QUARANTINE_WITH_REASONS_SQL,
+    "length_of_stay_days": LENGTH_OF_STAY_DAYS_SQL,
+    "age_group": AGE_GROUP_SQL,
+    "cost_per_day": COST_PER_DAY_SQL,
+    "dedup_keep_first": DEDUP_KEEP_FIRST_SQL,
+    "dedup_counts": DEDUP_COUNTS_SQL,
+    "admissions_processed": ADMISSIONS_PROCESSED_SQL,
+    "audit_output_shape": AUDIT_OUTPUT_SHAPE_SQL,
+    "audit_critical_nulls": AUDIT_CRITICAL_NULLS_SQL,
+    "audit_row_reconciliation": AUDIT_ROW_RECONCILIATION_SQL,
+    "audit_stay_recompute": AUDIT_STAY_RECOMPUTE_SQL,
+    "audit_cost_recompute": AUDIT_COST_RECOMPUTE_SQL,
+    "audit_label_domains": AUDIT_LABEL_DOMAINS_SQL,
+    "audit_domain_bounds": AUDIT_DOMAIN_BOUNDS_SQL,
+    "audit_key_uniqueness": AUDIT_KEY_UNIQUENESS_SQL,
+    "admissions_audit": ADMISSIONS_AUDIT_SQL,
+    "run_summary": RUN_SUMMARY_SQL,
+    "admissions_delivery_run": ADMISSIONS_DELIVERY_RUN_SQL,
+}
