@@ -104,3 +104,74 @@ def admissions_sweep(
     """Process eligible files not yet succeeded with the same fingerprint; status per file."""
     outputs = runner.DeliveryOutputs(output_root or job_dir(spark, "admissions", "sweep"))
     return plan.sweep(spark, _files(spark, data_dir), _ledger(spark, data_dir), outputs, as_of)
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+# Each statement states what the query of the same name returns, over views
+# ``admission_files`` and ``delivery_ledger``, for the default ``as_of``.
+
+_AS_OF = "TIMESTAMPTZ '2026-01-01 00:00:00+00'"
+_NAME = "regexp_extract(path, '[^/]*$')"
+_EXT = (
+    f"CASE WHEN strpos(substr({_NAME}, 2), '.') > 0 "
+    f"THEN '.' || lower(regexp_extract({_NAME}, '[^.]*$')) ELSE '' END"
+)
+FILE_MANIFEST_SQL = f"""
+SELECT file_id, path, {_NAME} AS name, {_EXT} AS extension, CAST(strlen(content) AS BIGINT) AS size_bytes,
+       modified_at, sha256(content) AS sha256
+FROM admission_files"""
+_CURRENT = f"""
+SELECT * FROM ({FILE_MANIFEST_SQL}) WHERE modified_at <= {_AS_OF}
+QUALIFY row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, file_id DESC) = 1"""
+_ELIGIBLE = f"""
+SELECT * FROM ({_CURRENT})
+WHERE regexp_replace(path, '/[^/]*$', '') = '/landing/admissions/incoming'
+  AND extension = '.csv' AND size_bytes BETWEEN 1 AND 52428800
+  AND epoch({_AS_OF}) - epoch(modified_at) >= 15"""
+ELIGIBLE_FILES_SQL = f"""
+SELECT file_id, path, modified_at, size_bytes,
+       CAST(row_number() OVER (ORDER BY modified_at, path, file_id) AS BIGINT) AS pick_order
+FROM ({_ELIGIBLE})"""
+_FP = "path, modified_at, size_bytes, sha256"
+_LEDGER = "SELECT DISTINCT * FROM delivery_ledger"
+LATEST_DELIVERY_STATE_SQL = f"""
+SELECT l.path, l.modified_at, l.size_bytes, l.sha256, l.status, l.event_at, l.batch_id, l.clean_path,
+       CAST(n.records AS BIGINT) AS records
+FROM (SELECT * FROM ({_LEDGER})
+      QUALIFY row_number() OVER (PARTITION BY {_FP} ORDER BY event_at DESC, entry_id DESC) = 1) l
+JOIN (SELECT {_FP}, count(DISTINCT entry_id) AS records FROM ({_LEDGER}) GROUP BY ALL) n
+USING (path, modified_at, size_bytes, sha256)"""
+STALLED_DELIVERIES_SQL = f"""
+SELECT s.path, s.sha256, s.status, s.event_at, CAST(coalesce(p.picks, 0) AS BIGINT) AS picks
+FROM ({LATEST_DELIVERY_STATE_SQL}) s
+LEFT JOIN (SELECT {_FP}, count(DISTINCT entry_id) AS picks FROM ({_LEDGER})
+           WHERE status = 'picked' GROUP BY ALL) p USING (path, modified_at, size_bytes, sha256)
+WHERE s.status IN ('picked', 'failed')"""
+PENDING_DELIVERIES_SQL = f"""
+SELECT e.file_id, e.path, e.sha256,
+       CASE WHEN fp.any_record THEN 'retry' WHEN ps.path IS NOT NULL THEN 'changed' ELSE 'new' END AS reason
+FROM ({_ELIGIBLE}) e
+LEFT JOIN (SELECT {_FP}, true AS any_record, bool_or(status = 'succeeded') AS done
+           FROM delivery_ledger GROUP BY ALL) fp USING (path, modified_at, size_bytes, sha256)
+LEFT JOIN (SELECT DISTINCT path FROM delivery_ledger WHERE status = 'succeeded') ps ON ps.path = e.path
+WHERE NOT coalesce(fp.done, false)"""
+REDELIVERED_CONTENT_SQL = f"""
+WITH m AS (SELECT * FROM ({FILE_MANIFEST_SQL}) WHERE size_bytes > 0)
+SELECT v.file_id, v.path, 'same_content' AS kind, arg_min(w.file_id, (w.modified_at, w.file_id)) AS earlier_file_id
+FROM m v JOIN m w ON w.sha256 = v.sha256 AND w.path <> v.path
+ AND (w.modified_at < v.modified_at OR (w.modified_at = v.modified_at AND w.file_id < v.file_id))
+GROUP BY v.file_id, v.path
+UNION ALL
+SELECT v.file_id, v.path, 'new_content' AS kind, arg_max(w.file_id, (w.modified_at, w.file_id)) AS earlier_file_id
+FROM m v JOIN m w ON w.path = v.path AND w.sha256 <> v.sha256
+ AND (w.modified_at < v.modified_at OR (w.modified_at = v.modified_at AND w.file_id < v.file_id))
+GROUP BY v.file_id, v.path"""
+
+REFERENCE_SQL = {
+    "file_manifest": FILE_MANIFEST_SQL,
+    "eligible_files": ELIGIBLE_FILES_SQL,
+    "latest_delivery_state": LATEST_DELIVERY_STATE_SQL,
+    "stalled_deliveries": STALLED_DELIVERIES_SQL,
+    "pending_deliveries": PENDING_DELIVERIES_SQL,
+    "redelivered_content": REDELIVERED_CONTENT_SQL,
+}
