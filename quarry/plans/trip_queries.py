@@ -240,6 +240,8 @@ def republish_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = _trips(spark, data_dir)
     out = fresh_dir(spark, "trips", "curated")
     result = job.publish_passing(trips, out, fresh_dir(spark, "trips", "findings"))
+    if not result.passed:
+        raise ValueError("refusing to publish zero rows: no month passed its gate")
     target = fresh_dir(spark, "trips", "published")
     schema = job.enriched_schema(trips)
     return republish(spark, out, target, schema, job.partitions_of(spark, result.passed))
