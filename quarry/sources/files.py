@@ -24,9 +24,10 @@ MIN_AGE_SECONDS = 15
 MAX_COLUMNS = 200
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
 
-# One field: quoted chunks ("" inside is a quote) or runs of plain characters;
-# a stray quote is kept as a character.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]++|")*+'
+# One field. A quote opens a quoted section only at the start of a field; inside
+# it "" is a quote and line breaks and commas are data. Characters after the
+# closing quote, and quotes inside an unquoted field, are kept as they are.
+_FIELD = r'(?:"(?:[^"]++|"")*+"[^,\r\n]*+|[^,\r\n]*+)'
 # One record: fields separated by commas, up to a line break outside quotes.
 _RECORD = _FIELD + r"(?:," + _FIELD + r")*+"
 
@@ -48,9 +49,13 @@ def csv_records(content: Column) -> Column:
     return F.filter(found, lambda r: r != "")
 
 
+_QUOTED = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
+
+
 def _unquote(field: Column) -> Column:
-    unwrapped = F.regexp_replace(field, r'"((?:[^"]|"")*)"', "$1")
-    return F.when(field.contains('"'), F.regexp_replace(unwrapped, '""', '"')).otherwise(field)
+    inner = F.regexp_replace(F.regexp_extract(field, _QUOTED, 1), '""', '"')
+    rest = F.regexp_extract(field, _QUOTED, 2)
+    return F.when(field.rlike(_QUOTED), F.concat(inner, rest)).otherwise(field)
 
 
 def csv_fields(record: Column) -> Column:

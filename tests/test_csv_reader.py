@@ -95,6 +95,8 @@ def test_crafted_files(spark):
         HEADER + '\n"P0002","Smith, ""Jo""\nJr",41,M,2024-01-01,2024-01-02,Flu,A,DR001,100,Plan,false\n',
         HEADER + "\nP0003,Short\n" + ROW + ",extra,cells\n" + " " + ROW + " \n",
         HEADER + "\n" + ROW.replace("Ann", "NA").replace("Plan", "None") + "\n,,,,,,,,,,,\n",
+        HEADER + '\nP0004,"Ann\nP0005,Bo",40,F,2024-01-01,2024-01-02,Flu, said "hi",DR001,1,Plan,true\n',
+        HEADER + '\nP0006,"Ann"ette,40,F,2024-01-01,2024-01-02,Flu,A,DR001,1,Plan,true\r\n',
     ]
     _compare(spark, _files_df(spark, contents))
 
