@@ -243,6 +243,28 @@ class DeliveryFrames:
         joined = self.processed.join(passing, "source_file", "left_semi")
         return joined.select(*self.processed.columns)
 
+    def materialized(self) -> "DeliveryFrames":
+        """The same frames with the processed rows and per-delivery counts checkpointed.
+
+        Every audit counter reads the processed rows; checkpointing them (and the
+        small per-delivery tables) to the shared folder means the input is read and
+        deduplicated once, not once per counter, and a lost executor recomputes
+        nothing upstream of the checkpoint.
+        """
+        processed = self.processed.checkpoint(eager=True)
+        validation = self.validation.checkpoint(eager=True)
+        dedup = dedup_counts(validation, processed)
+        audited = audit(validation, dedup, processed).checkpoint(eager=True)
+        return DeliveryFrames(
+            keep=self.keep,
+            flagged=self.flagged,
+            processed=processed,
+            validation=validation,
+            dedup=dedup,
+            audit=audited,
+            summary=summary(validation, dedup, audited),
+        )
+
     @property
     def quarantine(self) -> DataFrame:
         cols = self.keep + adm.REQUIRED_COLUMNS

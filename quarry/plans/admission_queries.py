@@ -14,7 +14,7 @@ from quarry.operators import deliveries as job
 from quarry.plans import admissions as runner
 from quarry.sinks import deliveries as out
 from quarry.sources.tables import read_table
-from quarry.workspace import fresh_dir, job_dir
+from quarry.workspace import fresh_dir, job_dir, work_root
 
 ROWS = "admission_rows"
 KEEP = ["row_id", "source_file", "line_no"]
@@ -197,7 +197,7 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicates removed and rows kept per delivery."""
-    return delivery_frames(spark, data_dir).dedup
+    return _materialized(spark, data_dir).dedup
 
 
 def admissions_processed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,8 +205,13 @@ def admissions_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_frames(spark, data_dir).processed
 
 
+def _materialized(spark: SparkSession, data_dir: str) -> job.DeliveryFrames:
+    work_root(spark)
+    return delivery_frames(spark, data_dir).materialized()
+
+
 def _audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery_frames(spark, data_dir).audit
+    return _materialized(spark, data_dir).audit
 
 
 def audit_output_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +270,7 @@ def admissions_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nineteen run counters per delivery."""
-    return delivery_frames(spark, data_dir).summary
+    return _materialized(spark, data_dir).summary
 
 
 def admissions_delivery_run(

@@ -15,6 +15,7 @@ one folder per delivery, each replaced on rerun:
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -51,6 +52,13 @@ class DeliveryOutputs:
         return f"{self.root}/ledger"
 
 
+def _run_concurrently(*writes) -> None:
+    """Run independent write jobs from parallel driver threads; re-raise the first error."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for f in [pool.submit(w) for w in writes]:
+            f.result()
+
+
 def _folder(base: str) -> F.Column:
     return F.concat(F.lit(f"{base}/{out.DELIVERY_COLUMN}="), out.delivery_name(F.col("source_file")))
 
@@ -71,30 +79,23 @@ def run(
     work_root(spark)
     frames.flagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        deliveries = frames.validation.select("source_file")
+        done = frames.materialized()
+        audited = done.audit
+        deliveries = done.validation.select("source_file")
         if fingerprints is not None:
             deliveries = deliveries.join(fingerprints, "source_file", "left")
         picked = out.ledger_records(deliveries, F.lit("picked"), batch)
         out.append_ledger(picked, outputs.ledger)
-        processed = frames.processed.checkpoint(eager=True)
-        done = job.DeliveryFrames(
-            keep=frames.keep,
-            flagged=frames.flagged,
-            processed=processed,
-            validation=frames.validation,
-            dedup=job.dedup_counts(frames.validation, processed),
-            audit=frames.audit,
-            summary=frames.summary,
-        )
-        audited = job.audit(done.validation, done.dedup, processed).checkpoint(eager=True)
-        done.audit = audited
-        done.summary = job.summary(done.validation, done.dedup, audited)
 
-        out.write_csv(done.quarantine, outputs.invalid)
-        out.write_summary(done.summary, outputs.summary, job.SUMMARY_COUNTERS)
         published = done.published
-        out.write_csv(published, outputs.clean)
-        out.write_parquet(published, outputs.published)
+        # The four outputs read only checkpointed or cached data and are independent,
+        # so they run as concurrent Spark jobs; their commits overlap too.
+        _run_concurrently(
+            lambda: out.write_csv(done.quarantine, outputs.invalid),
+            lambda: out.write_summary(done.summary, outputs.summary, job.SUMMARY_COUNTERS),
+            lambda: out.write_csv(published, outputs.clean),
+            lambda: out.write_parquet(published, outputs.published),
+        )
 
         verdicts = audited.select("source_file", "passed")
         if fingerprints is not None:

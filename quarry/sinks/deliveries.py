@@ -74,8 +74,14 @@ def escape_text(df: DataFrame) -> DataFrame:
 
 
 def _partitioned_writer(df: DataFrame):
+    """Writer with one folder per delivery.
+
+    The ``rebalance`` hint clusters rows by delivery so each folder gets few files,
+    while AQE splits a delivery that is too big for one task and merges small ones.
+    """
     return (
         df.withColumn(DELIVERY_COLUMN, delivery_name(F.col("source_file")))
+        .hint("rebalance", DELIVERY_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DELIVERY_COLUMN)
@@ -111,6 +117,7 @@ def write_summary(summary: DataFrame, path: str, counters: list[str]) -> None:
     """One JSON object per delivery holding exactly the integer counters."""
     (
         summary.select(delivery_name(F.col("source_file")).alias(DELIVERY_COLUMN), *counters)
+        .hint("rebalance", DELIVERY_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DELIVERY_COLUMN)
