@@ -36,8 +36,12 @@ def publish_snapshot(
     frames = admq.delivery_frames(spark, data_dir)
     outputs = runner.DeliveryOutputs(fresh_dir(spark, "admissions", "rows"))
     runner.run(spark, frames, outputs)
-    clean = snapshot.publish_delivery_csv(spark, outputs.clean, target_root, prefix, "clean")
-    invalid = snapshot.publish_delivery_csv(spark, outputs.invalid, target_root, prefix, "invalid")
+    clean = snapshot.publish_delivery_csv(
+        spark, outputs.clean, target_root, prefix, "clean", frames.processed.columns
+    )
+    invalid = snapshot.publish_delivery_csv(
+        spark, outputs.invalid, target_root, prefix, "invalid", frames.quarantine.columns
+    )
     snapshot.publish_delivery_json(spark, outputs.summary, target_root, prefix, "summary")
     names = frames.validation.select(
         "source_file", out.delivery_name(F.col("source_file")).alias(out.DELIVERY_COLUMN)

@@ -113,6 +113,24 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
+def read_csv_exact(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read written CSV back as text, exactly: NULL stays NULL and '' stays ''.
+
+    Spark's CSV reader turns a quoted empty field into NULL, so the files are read
+    whole and parsed with the library's own RFC 4180 expressions instead.
+    """
+    from quarry.sources.files import csv_fields, csv_records
+
+    files = spark.read.text(path, wholetext=True)
+    records = files.select(DELIVERY_COLUMN, F.posexplode(csv_records(F.col("value"))).alias("_i", "_r"))
+    data = records.where(F.col("_i") > 0).select(
+        DELIVERY_COLUMN, csv_fields(F.col("_r"), empty_as_null=True).alias("_f")
+    )
+    return data.select(
+        DELIVERY_COLUMN, *[F.get(F.col("_f"), i).alias(c) for i, c in enumerate(columns)]
+    )
+
+
 def write_summary(summary: DataFrame, path: str, counters: list[str]) -> None:
     """One JSON object per delivery holding exactly the integer counters."""
     (

@@ -27,10 +27,16 @@ def publish_trips(spark: SparkSession, source: str, schema, root: str, prefix: s
     return target
 
 
-def publish_delivery_csv(spark: SparkSession, source: str, root: str, prefix: str, name: str) -> str:
-    """Copy a per-delivery CSV dataset as text, replacing same-named delivery folders."""
+def publish_delivery_csv(
+    spark: SparkSession, source: str, root: str, prefix: str, name: str, columns: list[str]
+) -> str:
+    """Copy a per-delivery CSV dataset value for value, replacing same-named delivery folders.
+
+    Cells are read back exactly (NULL and '' kept apart) and written with the same
+    CSV options; they are already escaped, so they are not escaped again.
+    """
     target = f"{root.rstrip('/')}/{prefix.strip('/')}/{name}"
-    rows = out.read_csv(spark, source)
+    rows = out.read_csv_exact(spark, source, columns)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

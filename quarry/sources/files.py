@@ -58,9 +58,15 @@ def _unquote(field: Column) -> Column:
     return F.when(field.rlike(_QUOTED), F.concat(inner, rest)).otherwise(field)
 
 
-def csv_fields(record: Column) -> Column:
-    """Array of the unquoted fields of one record."""
+def csv_fields(record: Column, empty_as_null: bool = False) -> Column:
+    """Array of the unquoted fields of one record.
+
+    With ``empty_as_null`` an empty unquoted field is NULL while a quoted empty
+    field ("") stays '', which is how this library's writers tell them apart.
+    """
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit("," + "(" + _FIELD + ")"), 1)
+    if empty_as_null:
+        return F.transform(raw, lambda x: F.when(x == "", F.lit(None).cast("string")).otherwise(_unquote(x)))
     return F.transform(raw, _unquote)
 
 
