@@ -34,10 +34,10 @@ INGEST_COLUMNS = [
 
 def rejections(files: DataFrame, as_of: str = src.DEFAULT_AS_OF) -> DataFrame:
     """Current file versions that cannot be processed, with the first reason that applies."""
-    current = src.current_versions(files, as_of)
-    m = src.manifest(current).join(current.select("file_id", "content"), "file_id")
+    m = src.current_versions(src.manifest(files), as_of)
     listing = src.eligibility_reason(m, as_of)
-    parsed = src.parse_files(m.where(listing.isNull()), adm.REQUIRED_COLUMNS)
+    readable = src.with_content(m.where(listing.isNull()), files)
+    parsed = src.parse_files(readable, adm.REQUIRED_COLUMNS)
     late = parsed.where(F.col("reject").isNotNull()).select(
         "file_id", "path", F.col("reject").alias("reason")
     )

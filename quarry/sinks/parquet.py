@@ -22,13 +22,13 @@ def write_partitioned(df: DataFrame, path: str, file_col: str = "source_file") -
 
     Dynamic partition overwrite stages the new files and swaps each partition in at
     commit, so a failed write leaves earlier output of every partition as it was.
-    The ``rebalance`` hint clusters rows by partition so each partition gets few
-    files; AQE splits a partition too big for one task into several (a huge month
-    is written by many tasks) and merges small ones.
+    There is no shuffle on this data path: each task sorts its rows by partition
+    and writes one file per partition it holds. Input splits of a month file hold
+    that month only, so a huge month is written by as many tasks as it has splits
+    and each task writes about one file.
     """
     (
         df.withColumn(PARTITION_COLUMN, source_partition(F.col(file_col)))
-        .hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")

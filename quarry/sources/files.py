@@ -101,18 +101,19 @@ def manifest(files: DataFrame) -> DataFrame:
     )
 
 
-def current_versions(files: DataFrame, as_of: str) -> DataFrame:
+def current_versions(listing: DataFrame, as_of: str) -> DataFrame:
     """The folder at ``as_of``: per path, its latest version modified by then.
 
     One aggregation keyed by path; ``max_by`` keeps the row, so repeated versions
-    of a path are combined map-side rather than gathered.
+    of a path are combined map-side rather than gathered. Pass a narrow listing
+    (a manifest, not the file text) so only metadata is shuffled.
     """
-    cols = [c for c in files.columns if c != "path"]
-    seen = files.where(F.col("modified_at") <= F.to_timestamp(F.lit(as_of)))
+    cols = [c for c in listing.columns if c != "path"]
+    seen = listing.where(F.col("modified_at") <= F.to_timestamp(F.lit(as_of)))
     latest = seen.groupBy("path").agg(
         F.max_by(F.struct(*cols), F.struct("modified_at", "file_id")).alias("_v")
     )
-    return latest.select("path", "_v.*").select(*files.columns)
+    return latest.select("path", "_v.*").select(*listing.columns)
 
 
 def eligibility_reason(
@@ -148,7 +149,7 @@ def eligible(
 
     The ordering runs on the narrow manifest; use ``with_content`` to add the text.
     """
-    m = manifest(current_versions(files, as_of))
+    m = current_versions(manifest(files), as_of)
     ok = m.where(
         eligibility_reason(m, as_of, folder, ext, max_bytes).isNull()
         & old_enough(as_of, min_age_seconds)
