@@ -25,13 +25,16 @@ def publish_snapshot(
         trips, fresh_dir(spark, "trips", "curated"), fresh_dir(spark, "trips", "findings")
     )
     schema = tripjob.enriched_schema(trips)
-    trip_target = snapshot.publish_trips(spark, result.output, schema, target_root, prefix)
-    trip_counts = (
-        read_partitioned(spark, trip_target, schema)
-        .groupBy("source_file")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit("trips").alias("dataset"), "source_file", "row_count")
-    )
+    if result.passed:
+        trip_target = snapshot.publish_trips(spark, result.output, schema, target_root, prefix)
+        trip_counts = (
+            read_partitioned(spark, trip_target, schema)
+            .groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit("trips").alias("dataset"), "source_file", "row_count")
+        )
+    else:
+        trip_counts = spark.createDataFrame([], "dataset string, source_file string, row_count bigint")
 
     frames = admq.delivery_frames(spark, data_dir)
     outputs = runner.DeliveryOutputs(fresh_dir(spark, "admissions", "rows"))
