@@ -273,6 +273,26 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _materialized(spark, data_dir).summary
 
 
+def delivery_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery date: deliveries, lines, valid and duplicate counts, audit outcomes.
+
+    The date is the YYYYMMDD part of the delivery file name; it watches the feed's
+    quality over time from the per-delivery summaries.
+    """
+    f = _materialized(spark, data_dir)
+    per = f.summary.join(f.audit.select("source_file", "passed"), "source_file")
+    day = F.to_date(F.regexp_extract(F.col("source_file"), r"_([0-9]{8})_", 1), "yyyyMMdd")
+    zero = F.lit(0).cast("long")
+    return per.groupBy(day.alias("delivery_date")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.sum("total_rows").cast("long").alias("total_rows"),
+        F.sum("valid_rows").cast("long").alias("valid_rows"),
+        F.sum("duplicates_removed").cast("long").alias("duplicates_removed"),
+        F.coalesce(F.sum("output_rows"), zero).cast("long").alias("published_rows"),
+        F.count_if(F.col("passed")).cast("long").alias("passed_deliveries"),
+    )
+
+
 def admissions_delivery_run(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
@@ -588,7 +608,18 @@ QUARANTINE_WITH_REASONS_SQL = (
     "USING (row_id) WHERE NOT f.valid"
 )
 
+DELIVERY_QUALITY_TREND_SQL = f"""
+SELECT TRY_CAST(strptime(regexp_extract(s.source_file, '_([0-9]{{8}})_', 1), '%Y%m%d') AS DATE) AS delivery_date,
+       CAST(count(*) AS BIGINT) AS deliveries, CAST(sum(total_rows) AS BIGINT) AS total_rows,
+       CAST(sum(valid_rows) AS BIGINT) AS valid_rows,
+       CAST(sum(duplicates_removed) AS BIGINT) AS duplicates_removed,
+       CAST(sum(output_rows) AS BIGINT) AS published_rows,
+       CAST(count_if(a.passed) AS BIGINT) AS passed_deliveries
+FROM ({RUN_SUMMARY_SQL}) s JOIN ({ADMISSIONS_AUDIT_SQL}) a USING (source_file)
+GROUP BY 1"""
+
 REFERENCE_SQL = {
+    "delivery_quality_trend": DELIVERY_QUALITY_TREND_SQL,
     "clean_admission_cells": CLEAN_ADMISSION_CELLS_SQL,
     "coerce_numeric": COERCE_NUMERIC_SQL,
     "coerce_timestamp": COERCE_TIMESTAMP_SQL,

@@ -264,6 +264,32 @@ def write_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trip_zone_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone and pickup day: trips, suspicious trips and revenue.
+
+    Shows where bad records concentrate. One aggregation with map-side partial
+    aggregation, so a zone holding a large share of all trips is combined before
+    the shuffle instead of gathering in one task.
+    """
+    df = _trips(spark, data_dir)
+    p = trip_enrich.parsed_inputs(df)
+    pickup, dropoff = p["tpep_pickup_datetime"], p["tpep_dropoff_datetime"]
+    dist, total = p["trip_distance"], p["total_amount"]
+
+    def n(c):
+        return F.count_if(F.coalesce(c, F.lit(False))).cast("long")
+
+    return df.groupBy(
+        F.col("PULocationID").alias("pickup_zone"), F.to_date(pickup).alias("pickup_date")
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        n(dist == 0).alias("zero_distance"),
+        n(dropoff < pickup).alias("reversed_times"),
+        n(total < 0).alias("refunds"),
+        F.sum(total).alias("revenue"),
+    )
+
+
 def published_trip_counts(spark: SparkSession, path: str, trips: DataFrame) -> DataFrame:
     return _row_counts(read_partitioned(spark, path, job.enriched_schema(trips)))
 
@@ -351,7 +377,7 @@ def _missing(c: str) -> str:
 
 
 def _n(cond: str) -> str:
-    return f"CAST(count_if({cond}) AS BIGINT)"
+    return f"CAST(count_if(coalesce({cond}, false)) AS BIGINT)"
 
 
 _EXPECTED_YEAR = (
@@ -493,7 +519,18 @@ _PASSING_COUNTS = (
 WRITE_TRIP_PARQUET_SQL = _PASSING_COUNTS
 REPUBLISH_PARQUET_SQL = _PASSING_COUNTS
 
+TRIP_ZONE_DAILY_QUALITY_SQL = """
+SELECT PULocationID AS pickup_zone, CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
+       CAST(count(*) AS BIGINT) AS trips,
+       CAST(count_if(coalesce(trip_distance = 0, false)) AS BIGINT) AS zero_distance,
+       CAST(count_if(coalesce(tpep_dropoff_datetime < tpep_pickup_datetime, false)) AS BIGINT)
+         AS reversed_times,
+       CAST(count_if(coalesce(total_amount < 0, false)) AS BIGINT) AS refunds,
+       sum(total_amount) AS revenue
+FROM taxi_trips GROUP BY ALL"""
+
 REFERENCE_SQL = {
+    "trip_zone_daily_quality": TRIP_ZONE_DAILY_QUALITY_SQL,
     "trip_duration_minutes": TRIP_DURATION_MINUTES_SQL,
     "average_speed_mph": AVERAGE_SPEED_MPH_SQL,
     "revenue_per_mile": REVENUE_PER_MILE_SQL,
