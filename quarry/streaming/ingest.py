@@ -9,7 +9,11 @@ inside ``foreachBatch``:
   and files already present are taken first, oldest first;
 * each file's outputs are replaced by dynamic partition overwrite, so a replayed
   batch (``foreachBatch`` is at-least-once) adds nothing;
-* consumed files are moved to the archive folder only after their batch commits;
+* consumed files are moved to the archive folder (keeping their full path below
+  it) only after the batch's outputs and ledger records are committed; the
+  source ignores missing files, so a batch replayed after a crash between the
+  move and the checkpoint commit skips them instead of failing - their outputs
+  are already in place;
 * the ledger gets ``picked`` first and ``succeeded`` or ``failed`` last.
 
 Like every Spark file source it skips names starting with '_' or '.', and it
@@ -19,6 +23,7 @@ remembers paths, not contents: new bytes under a path already taken are ignored
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,6 +45,7 @@ def landing_stream(
     reader = (
         spark.readStream.format("text")
         .option("wholetext", "true")
+        .option("ignoreMissingFiles", "true")
         .option("maxFileAge", REMEMBER_FILES_FOR)
         .option("latestFirst", "false")
     )
@@ -80,18 +86,42 @@ def start(
     stream = landing_stream(spark, landing_dir, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        if not batch.isEmpty():
-            process_arrivals(batch.sparkSession, batch, outputs, epoch)
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            consumed = [r.path for r in batch.select("path").collect()]
+            if consumed:
+                process_arrivals(batch.sparkSession, batch, outputs, epoch)
+                if archive_dir:
+                    move_files(batch.sparkSession, consumed, archive_dir)
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
-    if archive_dir:
-        writer = writer.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="5 seconds"
     )
     return writer.start()
 
 
+def move_files(spark: SparkSession, paths: list[str], archive_dir: str) -> None:
+    """Move files below ``archive_dir``, keeping each one's full path, on any Hadoop file system.
+
+    Only the names of one micro-batch's files reach the driver; the moves are
+    metadata operations of the file system.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    base = archive_dir.rstrip("/")
+    for p in paths:
+        src_path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = src_path.getFileSystem(conf)
+        dst_path = jvm.org.apache.hadoop.fs.Path(base + src_path.toUri().getPath())
+        if fs.exists(src_path):
+            fs.mkdirs(dst_path.getParent())
+            if not fs.rename(src_path, dst_path):
+                raise OSError(f"could not archive {p} to {dst_path.toString()}")
+
+
 def published(spark: SparkSession, outputs: runner.DeliveryOutputs, schema) -> DataFrame:
     """Clean rows the stream has published so far, typed."""
     from quarry.sinks.deliveries import read_parquet

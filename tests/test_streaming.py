@@ -101,3 +101,20 @@ def test_repeat_suppression_keeps_first_trigger(spark, scratch):
                    "/landing/admissions/incoming/b.csv"]
     arrivals.start(spark, spark.readStream.schema(schema).parquet(src_dir), sink, ckpt).awaitTermination()
     assert spark.read.parquet(sink).count() == 3
+
+
+def test_consumed_files_are_archived_after_commit(spark, scratch):
+    landing = os.path.join(scratch, "landing", "incoming")
+    os.makedirs(landing)
+    archive = os.path.join(scratch, "landing", "archive")
+    t0 = dt.datetime(2025, 1, 1, 12)
+    _put(landing, "a.csv", _csv(range(0, 3)), t0)
+    outputs = runner.DeliveryOutputs(os.path.join(scratch, "out"))
+    ckpt = os.path.join(scratch, "ckpt")
+    ingest.start(spark, landing, outputs, ckpt, archive_dir=archive).awaitTermination()
+    _put(landing, "b.csv", _csv(range(3, 5)), t0 + dt.timedelta(minutes=1))
+    ingest.start(spark, landing, outputs, ckpt, archive_dir=archive).awaitTermination()
+    assert _published(spark, outputs).count() == 5
+    archived = [f for _, _, fs in os.walk(archive) for f in fs if f.endswith(".csv")]
+    assert "a.csv" in archived
+    assert not os.path.exists(os.path.join(landing, "a.csv"))
