@@ -43,6 +43,11 @@ REJECTION_ORDER = [
 ]
 
 
+def first_record(content: Column) -> Column:
+    """The first non-blank record of CSV text, found without splitting the rest."""
+    return F.regexp_extract(content, r"^[\r\n]*(" + _RECORD + ")", 1)
+
+
 def csv_records(content: Column) -> Column:
     """Array of the non-blank records of CSV text (blank lines skipped)."""
     found = F.regexp_extract_all(content, F.lit(_RECORD), 0)
@@ -225,9 +230,9 @@ def csv_rows(parsed: DataFrame, required: list[str], keep: list[str]) -> DataFra
 
 def header_names(files: DataFrame) -> DataFrame:
     """Header of every non-empty file: position, raw and normalised name, collisions."""
-    recs = csv_records(F.col("content"))
+    first = first_record(F.col("content"))
     head = files.where(F.octet_length("content") > 0).select(
-        "file_id", csv_fields(F.get(recs, 0)).alias("_h")
+        "file_id", F.when(first != "", csv_fields(first)).alias("_h")
     )
     pos = head.where(F.col("_h").isNotNull()).select(
         "file_id", F.posexplode("_h").alias("_p", "raw_name")

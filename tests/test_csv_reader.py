@@ -134,3 +134,19 @@ def test_pick_order_matches_row_number(spark, n):
     got = [(r.file_id, r.pick_order) for r in src.eligible(df).orderBy("pick_order").collect()]
     want = sorted(rows, key=lambda r: (r[2], r[1], r[0]))
     assert got == [(r[0], i + 1) for i, r in enumerate(want)]
+
+
+def test_landed_headers_match_csv_module(spark, sf001):
+    files = fq._files(spark, sf001)
+    got = sorted(tuple(r) for r in src.header_names(files).collect())
+    want = []
+    for f in files.collect():
+        if not f.content:
+            continue
+        records = [r for r in csv.reader(io.StringIO(f.content, newline="")) if r != []]
+        if not records:
+            continue
+        names = [_norm(n) for n in records[0]]
+        for i, raw in enumerate(records[0]):
+            want.append((f.file_id, i + 1, raw, names[i], names.count(names[i]) > 1))
+    assert got == sorted(want)
