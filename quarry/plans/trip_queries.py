@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.operators import trip_enrich, trip_rules
 from quarry.plans import trips as job
 from quarry.sinks.findings import read_findings, store_failures
-from quarry.sinks.parquet import read_partitioned, republish
+from quarry.sinks.parquet import republish
 from quarry.sources.tables import read_table
 from quarry.workspace import fresh_dir
 
@@ -290,10 +290,6 @@ def trip_zone_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def published_trip_counts(spark: SparkSession, path: str, trips: DataFrame) -> DataFrame:
-    return _row_counts(read_partitioned(spark, path, job.enriched_schema(trips)))
-
-
 # ---- reference SQL (DuckDB) -------------------------------------------------------
 # Each statement states what the query of the same name returns, over a view
 # ``taxi_trips``. Tests run them in DuckDB and compare the results with Spark's.
