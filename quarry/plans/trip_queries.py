@@ -218,7 +218,10 @@ def trip_backfill(
     dirs = job.default_dirs(spark)
     trips = _trips(spark, data_dir)
     result = job.publish_passing(
-        trips, output_dir or dirs["output_dir"], findings_dir or dirs["findings_dir"]
+        trips,
+        output_dir or dirs["output_dir"],
+        findings_dir or dirs["findings_dir"],
+        store_all_findings=True,
     )
     return job.read_published(spark, trips, result)
 

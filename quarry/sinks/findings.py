@@ -21,15 +21,16 @@ VERDICT_SCHEMA = T.StructType(
 )
 
 
-def store_failures(found: DataFrame, verdict: DataFrame, root: str) -> None:
-    """Write every finding (warnings included) and the verdict of each failing file.
+def store_failures(found: DataFrame, verdict: DataFrame, root: str, failing_only: bool = True) -> None:
+    """Write every finding (warnings included) and the verdict of each failing file,
+    or of every file when ``failing_only`` is false.
 
     Each file's partition is replaced, so a rerun stores its latest result once.
     """
-    failing = verdict.where(~F.col("passed"))
-    rows = found.join(failing.select("source_file"), "source_file", "left_semi")
+    chosen = verdict.where(~F.col("passed")) if failing_only else verdict
+    rows = found.join(chosen.select("source_file"), "source_file", "left_semi")
     write_partitioned(rows.select(*[f.name for f in FINDINGS_SCHEMA.fields]), f"{root}/findings")
-    stamped = failing.withColumn("recorded_at", F.current_timestamp())
+    stamped = chosen.withColumn("recorded_at", F.current_timestamp())
     write_partitioned(stamped.select(*[f.name for f in VERDICT_SCHEMA.fields]), f"{root}/verdicts")
 
 
