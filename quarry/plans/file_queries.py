@@ -16,7 +16,7 @@ from quarry.plans import files as plan
 from quarry.sources import files as src
 from quarry.sources import ledger as led
 from quarry.sources.tables import read_table
-from quarry.workspace import job_dir
+from quarry.workspace import job_dir, work_root
 
 FILES = "admission_files"
 LEDGER = "delivery_ledger"
@@ -55,9 +55,23 @@ def read_admission_csv(spark: SparkSession, data_dir: str, as_of: str = src.DEFA
     )
 
 
-def file_rejections(spark: SparkSession, data_dir: str, as_of: str = src.DEFAULT_AS_OF) -> DataFrame:
-    """Current file versions that cannot be processed, with the first reason."""
-    return plan.rejections(_files(spark, data_dir), as_of)
+def file_rejections(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str = src.DEFAULT_AS_OF,
+    ledger_dir: str | None = None,
+) -> DataFrame:
+    """Current file versions that cannot be processed, with the first reason.
+
+    Each one is also recorded as ``failed`` in the ledger; the list is checkpointed
+    first, so the records and the result are the same rows.
+    """
+    work_root(spark)
+    files = _files(spark, data_dir)
+    rejected = plan.rejections(files, as_of).checkpoint(eager=True)
+    ledger = ledger_dir or job_dir(spark, "admissions", "files", "ledger")
+    plan.record_rejections(files, rejected, ledger)
+    return rejected
 
 
 def pending_deliveries(spark: SparkSession, data_dir: str, as_of: str = src.DEFAULT_AS_OF) -> DataFrame:
@@ -90,6 +104,9 @@ def admissions_file_ingest(
     """Read eligible files by their own headers, run the delivery job, return published rows."""
     outputs = runner.DeliveryOutputs(output_root or job_dir(spark, "admissions", "files"))
     files = _files(spark, data_dir)
+    m = src.current_versions(src.manifest(files), as_of)
+    not_listed = m.where(src.eligibility_reason(m, as_of).isNotNull()).select("file_id", "path")
+    plan.record_rejections(files, not_listed, outputs.ledger)
     e = src.with_content(src.eligible(files, as_of), files)
     published, _ = plan.ingest(spark, e, outputs)
     return published

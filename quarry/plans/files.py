@@ -45,6 +45,18 @@ def rejections(files: DataFrame, as_of: str = src.DEFAULT_AS_OF) -> DataFrame:
     return early.unionByName(late)
 
 
+def record_rejections(
+    files: DataFrame, rejected: DataFrame, ledger_path: str, batch_id: int | None = None
+) -> None:
+    """Append a ``failed`` ledger record, with its fingerprint, for each rejected file version."""
+    batch = batch_id if batch_id is not None else time.time_ns() // 1000
+    fp = src.manifest(files).select("file_id", "size_bytes", "modified_at", "sha256")
+    rows = rejected.join(fp, "file_id").select(
+        F.col("path").alias("source_file"), "size_bytes", "modified_at", "sha256"
+    )
+    out.append_ledger(out.ledger_records(rows, F.lit("failed"), batch), ledger_path)
+
+
 def read_rows(eligible_files: DataFrame) -> DataFrame:
     """Records of readable files as text cells, with ``record_ok`` for over-long records."""
     parsed = src.parse_files(eligible_files, adm.REQUIRED_COLUMNS)
