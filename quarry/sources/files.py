@@ -106,6 +106,14 @@ def manifest(files: DataFrame) -> DataFrame:
     )
 
 
+def utc_instant(text: str):
+    """A 'YYYY-MM-DD HH:MM:SS' time read as UTC, whatever the session time zone."""
+    t = text.strip().replace(" ", "T")
+    if not (t.endswith("Z") or "+" in t[10:] or "-" in t[10:]):
+        t += "Z"
+    return F.lit(t).cast("timestamp")
+
+
 def current_versions(listing: DataFrame, as_of: str) -> DataFrame:
     """The folder at ``as_of``: per path, its latest version modified by then.
 
@@ -114,7 +122,7 @@ def current_versions(listing: DataFrame, as_of: str) -> DataFrame:
     (a manifest, not the file text) so only metadata is shuffled.
     """
     cols = [c for c in listing.columns if c != "path"]
-    seen = listing.where(F.col("modified_at") <= F.to_timestamp(F.lit(as_of)))
+    seen = listing.where(F.col("modified_at") <= utc_instant(as_of))
     latest = seen.groupBy("path").agg(
         F.max_by(F.struct(*cols), F.struct("modified_at", "file_id")).alias("_v")
     )
@@ -138,7 +146,7 @@ def eligibility_reason(
 
 
 def old_enough(as_of: str, min_age_seconds: int = MIN_AGE_SECONDS) -> Column:
-    age = F.unix_timestamp(F.to_timestamp(F.lit(as_of))) - F.unix_timestamp(F.col("modified_at"))
+    age = F.unix_timestamp(utc_instant(as_of)) - F.unix_timestamp(F.col("modified_at"))
     return age >= min_age_seconds
 
 
