@@ -49,7 +49,7 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_admission_csv(spark: SparkSession, data_dir: str, as_of: str = src.DEFAULT_AS_OF) -> DataFrame:
     """Records of readable eligible files, cells bound by header name; over-long records left out."""
     files = _files(spark, data_dir)
-    rows = plan.read_rows(src.with_content(src.eligible(files, as_of), files))
+    rows = plan.read_rows(src.with_content(src.eligible(files, as_of, ordered=False), files))
     return rows.where(F.col("record_ok")).select(
         "file_id", "source_file", "line_no", *adm.REQUIRED_COLUMNS
     )
@@ -76,7 +76,7 @@ def file_rejections(
 
 def pending_deliveries(spark: SparkSession, data_dir: str, as_of: str = src.DEFAULT_AS_OF) -> DataFrame:
     """Eligible files whose fingerprint has no successful run, with the reason."""
-    e = src.eligible(_files(spark, data_dir), as_of)
+    e = src.eligible(_files(spark, data_dir), as_of, ordered=False)
     return led.pending(e, _ledger(spark, data_dir)).select("file_id", "path", "sha256", "reason")
 
 
@@ -107,7 +107,7 @@ def admissions_file_ingest(
     m = src.current_versions(src.manifest(files), as_of)
     not_listed = m.where(src.eligibility_reason(m, as_of).isNotNull()).select("file_id", "path")
     plan.record_rejections(files, not_listed, outputs.ledger)
-    e = src.with_content(src.eligible(files, as_of), files)
+    e = src.with_content(src.eligible(files, as_of, ordered=False), files)
     published, _ = plan.ingest(spark, e, outputs)
     return published
 

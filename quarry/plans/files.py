@@ -113,7 +113,7 @@ def sweep(
     as_of: str = src.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Process eligible files not yet succeeded with the same fingerprint; status per file."""
-    candidates = src.eligible(files, as_of)
+    candidates = src.eligible(files, as_of, ordered=False)
     todo = led.pending(candidates, ledger).drop("reason")
     _, status = ingest(spark, src.with_content(todo, files), outputs)
     return todo.join(status.withColumnRenamed("source_file", "path"), "path").select(

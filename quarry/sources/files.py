@@ -157,16 +157,20 @@ def eligible(
     ext: str = DEFAULT_EXTENSION,
     max_bytes: int = MAX_FILE_BYTES,
     min_age_seconds: int = MIN_AGE_SECONDS,
+    ordered: bool = True,
 ) -> DataFrame:
     """Files ready at ``as_of``: their manifest and ``pick_order`` (1 = oldest).
 
     The ordering runs on the narrow manifest; use ``with_content`` to add the text.
+    Jobs that process every eligible file anyway pass ``ordered=False`` and skip it.
     """
     m = current_versions(manifest(files), as_of)
     ok = m.where(
         eligibility_reason(m, as_of, folder, ext, max_bytes).isNull()
         & old_enough(as_of, min_age_seconds)
     )
+    if not ordered:
+        return ok
     return with_ordinal(ok, [F.col("modified_at"), F.col("path"), F.col("file_id")], "pick_order")
 
 
