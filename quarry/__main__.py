@@ -1,4 +1,4 @@
-"""Command line: run the jobs on a cluster with ``spark-submit -m quarry`` or ``python -m quarry``.
+"""Command line: ``python -m quarry`` locally, or ``spark-submit quarry/__main__.py`` on a cluster.
 
 Examples::
 
