@@ -34,10 +34,6 @@ def is_floating(dt: T.DataType) -> bool:
     return isinstance(dt, (T.FloatType, T.DoubleType))
 
 
-def is_timestamp(dt: T.DataType) -> bool:
-    return isinstance(dt, (T.TimestampType, T.TimestampNTZType))
-
-
 def raw_missing(c: Column, dt: T.DataType) -> Column:
     """True when the raw value is NULL or a floating NaN."""
     if is_floating(dt):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.buckets import bucketize
 from quarry.functions.parse import DATE_OR_DATETIME_PATTERN, text_to_double, text_to_timestamp
-from quarry.functions.text import clean_text, escape_formula, null_tokens_to_null
+from quarry.functions.text import clean_text, null_tokens_to_null
 
 # The twelve columns every admission delivery must carry, in file order.
 REQUIRED_COLUMNS = [
@@ -217,9 +217,3 @@ def readmission_flag(text: Column) -> Column:
 
 def date_text(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd")
-
-
-def escape_text_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Defuse spreadsheet formulas in the given (default: all string) columns."""
-    names = columns or [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    return df.select(*[escape_formula(F.col(c)).alias(c) if c in names else F.col(c) for c in df.columns])

@@ -60,6 +60,11 @@ def test_rerun_replaces_one_month_and_failures_keep_output(spark, sf0001, scratc
     assert after == first
     stored = spark.read.parquet(os.path.join(findings, "findings"))
     assert stored.where(F.col("check") == "mandatory_null_check").count() >= 1
+    from quarry.sinks.findings import read_verdicts
+
+    verdicts = read_verdicts(spark, findings).collect()
+    assert [(v.source_file, v.passed) for v in verdicts] == [(job.month_file("2025-01"), False)]
+    assert verdicts[0].error_findings >= 1 and verdicts[0].recorded_at is not None
 
 
 def test_republish_guards(spark, sf0001, scratch):
