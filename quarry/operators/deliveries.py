@@ -14,7 +14,7 @@ delivery's result never depends on another delivery or on how rows are placed:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -225,17 +225,36 @@ def summary(validation: DataFrame, dedup: DataFrame, audited: DataFrame) -> Data
     )
 
 
-@dataclass
 class DeliveryFrames:
-    """Every frame of one run of the delivery job, built lazily."""
+    """Every frame of one run of the delivery job.
 
-    keep: list[str]
-    flagged: DataFrame
-    processed: DataFrame
-    validation: DataFrame
-    dedup: DataFrame
-    audit: DataFrame
-    summary: DataFrame
+    Only the flagged and processed rows are wired up front; the per-delivery
+    tables are built on first use, so a query that needs one frame does not pay
+    for planning the others.
+    """
+
+    def __init__(self, keep: list[str], flagged: DataFrame, processed: DataFrame,
+                 validation: DataFrame | None = None) -> None:
+        self.keep = keep
+        self.flagged = flagged
+        self.processed = processed
+        self._validation = validation
+
+    @cached_property
+    def validation(self) -> DataFrame:
+        return self._validation if self._validation is not None else validation_counts(self.flagged)
+
+    @cached_property
+    def dedup(self) -> DataFrame:
+        return dedup_counts(self.validation, self.processed)
+
+    @cached_property
+    def audit(self) -> DataFrame:
+        return audit(self.validation, self.dedup, self.processed)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return summary(self.validation, self.dedup, self.audit)
 
     @property
     def published(self) -> DataFrame:
@@ -253,17 +272,9 @@ class DeliveryFrames:
         """
         processed = self.processed.checkpoint(eager=True)
         validation = self.validation.checkpoint(eager=True)
-        dedup = dedup_counts(validation, processed)
-        audited = audit(validation, dedup, processed).checkpoint(eager=True)
-        return DeliveryFrames(
-            keep=self.keep,
-            flagged=self.flagged,
-            processed=processed,
-            validation=validation,
-            dedup=dedup,
-            audit=audited,
-            summary=summary(validation, dedup, audited),
-        )
+        done = DeliveryFrames(self.keep, self.flagged, processed, validation)
+        done.__dict__["audit"] = done.audit.checkpoint(eager=True)
+        return done
 
     @property
     def quarantine(self) -> DataFrame:
@@ -284,15 +295,4 @@ def build(
     flagged = flag(landed, keep, record_ok)
     valid = flagged.where(F.col("valid")).select(*keep, *adm.REQUIRED_COLUMNS)
     processed = enrich(survivors(valid, order), keep)
-    validation = validation_counts(flagged)
-    dedup = dedup_counts(validation, processed)
-    audited = audit(validation, dedup, processed)
-    return DeliveryFrames(
-        keep=keep,
-        flagged=flagged,
-        processed=processed,
-        validation=validation,
-        dedup=dedup,
-        audit=audited,
-        summary=summary(validation, dedup, audited),
-    )
+    return DeliveryFrames(keep, flagged, processed)
