@@ -166,6 +166,19 @@ class TripSchema:
         return raw_missing(F.col(name), self.types[name])
 
 
+# Column expressions are unresolved trees that any DataFrame can reuse; building
+# the rule set once per schema saves thousands of calls into the JVM per query.
+_BUILT: dict = {}
+
+
+def _memo(kind: str, df: DataFrame, file_col: str, build):
+    key = (kind, df.sparkSession.sparkContext.applicationId, file_col,
+           tuple((f.name, f.dataType.simpleString()) for f in df.schema.fields))
+    if key not in _BUILT:
+        _BUILT[key] = build()
+    return _BUILT[key]
+
+
 def rule_counts(df: DataFrame, file_col: str = "source_file") -> DataFrame:
     """Every rule counter of every file in one aggregation: one row per file.
 
@@ -175,6 +188,17 @@ def rule_counts(df: DataFrame, file_col: str = "source_file") -> DataFrame:
     computed, because no other rule may run.
     """
     s = TripSchema.of(df)
+    aggs = _memo("counts", df, file_col, lambda: _rule_aggregates(s, file_col))
+    counts = df.groupBy(file_col).agg(*aggs)
+    if not s.missing_mandatory:
+        expected = expected_year_from_name(F.col(file_col))
+        counts = counts.withColumn("expected_year", expected).withColumn(
+            "wrong_year", F.when(F.col("expected_year").isNotNull(), F.col("wrong_year"))
+        )
+    return counts
+
+
+def _rule_aggregates(s: TripSchema, file_col: str) -> list[Column]:
     aggs: list[Column] = [F.count(F.lit(1)).alias("rows")]
     if not s.missing_mandatory:
         for c in MANDATORY_COLUMNS:
@@ -238,13 +262,7 @@ def rule_counts(df: DataFrame, file_col: str = "source_file") -> DataFrame:
                     _count_if(~s.missing(c) & v.isNull()).alias(f"opt_unparseable__{c}")
                 )
                 aggs.append(_count_if(v < 0).alias(f"negative__{c}"))
-    counts = df.groupBy(file_col).agg(*aggs)
-    if not s.missing_mandatory:
-        expected = expected_year_from_name(F.col(file_col))
-        counts = counts.withColumn("expected_year", expected).withColumn(
-            "wrong_year", F.when(F.col("expected_year").isNotNull(), F.col("wrong_year"))
-        )
-    return counts
+    return aggs
 
 
 def _unpivot(wide: DataFrame, keep: list[str], entries: list[dict]) -> DataFrame:
@@ -369,6 +387,25 @@ def findings(wide: DataFrame, schema: TripSchema, file_col: str = "source_file")
     ``affected_rows`` is NULL where a finding concerns the whole file (a missing
     mandatory column or a column of the wrong type).
     """
+    sig = tuple(sorted((k, v.simpleString()) for k, v in schema.types.items()))
+    key = ("findings", wide.sparkSession.sparkContext.applicationId, file_col, sig)
+    if key not in _BUILT:
+        _BUILT[key] = _finding_rows(schema)
+    generator = _BUILT[key]
+    rows = wide.select(file_col, generator)
+    return rows.where(F.col("affected_rows").isNull() | (F.col("affected_rows") > 0)).select(
+        F.col(file_col).alias("source_file"),
+        "severity",
+        "check",
+        "column_name",
+        "condition",
+        "detail",
+        "affected_rows",
+    )
+
+
+def _finding_rows(schema: TripSchema) -> Column:
+    """The generator expression turning a file's counter row into its finding rows."""
     entries: list[dict] = []
     missing = schema.missing_mandatory
     if missing:
@@ -466,16 +503,8 @@ def findings(wide: DataFrame, schema: TripSchema, file_col: str = "source_file")
                 _finding("warning", "optional_amount_check", c, "negative",
                          f"negative {c} values", F.col(f"negative__{c}"))
             )
-    rows = _unpivot(wide, [file_col], entries)
-    return rows.where(F.col("affected_rows").isNull() | (F.col("affected_rows") > 0)).select(
-        F.col(file_col).alias("source_file"),
-        "severity",
-        "check",
-        "column_name",
-        "condition",
-        "detail",
-        "affected_rows",
-    )
+    structs = [F.struct(*[v.alias(k) for k, v in e.items()]) for e in entries]
+    return F.inline(F.array(*structs))
 
 
 def gate(files: DataFrame, found: DataFrame, file_col: str = "source_file") -> DataFrame:
