@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.buckets import bucketize
+from quarry.functions.memo import per_application
 from quarry.functions.parse import DATE_OR_DATETIME_PATTERN, text_to_double, text_to_timestamp
 from quarry.functions.text import clean_text, null_tokens_to_null
 
@@ -104,6 +105,7 @@ def parsed_date(raw: Column) -> Column:
     return text_to_timestamp(null_tokens_to_null(raw), DATE_OR_DATETIME_PATTERN)
 
 
+@per_application
 def cleaned_columns() -> dict[str, Column]:
     """Typed, trimmed and normalised value of each required column from its raw text."""
     out: dict[str, Column] = {}
@@ -135,6 +137,7 @@ def _never_null(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
+@per_application
 def rule_columns() -> dict[str, Column]:
     """Each rule as a boolean that is never NULL: a missing value fails."""
     text_ok = F.lit(True)
@@ -153,6 +156,7 @@ def rule_columns() -> dict[str, Column]:
     }
 
 
+@per_application
 def rule_by_name() -> dict[str, Column]:
     """Each named rule of ``RULE_ORDER`` as a never-NULL pass flag."""
     r = rule_columns()
