@@ -14,6 +14,7 @@ delivery's result never depends on another delivery or on how rows are placed:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -268,10 +269,13 @@ class DeliveryFrames:
         Every audit counter reads the processed rows; checkpointing them (and the
         small per-delivery tables) to the shared folder means the input is read and
         deduplicated once, not once per counter, and a lost executor recomputes
-        nothing upstream of the checkpoint.
+        nothing upstream of the checkpoint. The two independent checkpoints run as
+        concurrent jobs.
         """
-        processed = self.processed.checkpoint(eager=True)
-        validation = self.validation.checkpoint(eager=True)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            p = pool.submit(self.processed.checkpoint, True)
+            v = pool.submit(self.validation.checkpoint, True)
+            processed, validation = p.result(), v.result()
         done = DeliveryFrames(self.keep, self.flagged, processed, validation)
         done.__dict__["audit"] = done.audit.checkpoint(eager=True)
         return done
