@@ -18,6 +18,7 @@ from quarry.operators import admissions as adm
 from quarry.operators import deliveries as job
 from quarry.plans import admissions as runner
 from quarry.sinks import deliveries as out
+from quarry.sinks.archive import move_files
 from quarry.sources import files as src
 from quarry.sources import ledger as led
 
@@ -111,11 +112,22 @@ def sweep(
     ledger: DataFrame,
     outputs: runner.DeliveryOutputs,
     as_of: str = src.DEFAULT_AS_OF,
+    archive_dir: str | None = None,
+    folder: str = src.DEFAULT_FOLDER,
 ) -> DataFrame:
-    """Process eligible files not yet succeeded with the same fingerprint; status per file."""
-    candidates = src.eligible(files, as_of, ordered=False)
+    """Process eligible files not yet succeeded with the same fingerprint; status per file.
+
+    With ``archive_dir`` (for files listed from a real folder) each file whose run
+    succeeded is moved below it after its outputs and ledger records are written.
+    """
+    candidates = src.eligible(files, as_of, folder=folder, ordered=False)
     todo = led.pending(candidates, ledger).drop("reason")
     _, status = ingest(spark, src.with_content(todo, files), outputs)
-    return todo.join(status.withColumnRenamed("source_file", "path"), "path").select(
+    result = todo.join(status.withColumnRenamed("source_file", "path"), "path").select(
         "path", "modified_at", "size_bytes", "sha256", "status"
     )
+    if archive_dir:
+        result = result.checkpoint(eager=True)
+        done = [r.path for r in result.where(F.col("status") == "succeeded").select("path").collect()]
+        move_files(spark, done, archive_dir)
+    return result

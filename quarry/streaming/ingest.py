@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans import admissions as runner
 from quarry.plans import files as plan
+from quarry.sinks.archive import move_files
 from quarry.sources import files as src
 
 # Only direct children of the landing folder whose extension is .csv in any case.
@@ -103,25 +104,6 @@ def start(
     return writer.start()
 
 
-def move_files(spark: SparkSession, paths: list[str], archive_dir: str) -> None:
-    """Move files below ``archive_dir``, keeping each one's full path, on any Hadoop file system.
-
-    Only the names of one micro-batch's files reach the driver; the moves are
-    metadata operations of the file system.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = archive_dir.rstrip("/")
-    for p in paths:
-        src_path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = src_path.getFileSystem(conf)
-        dst_path = jvm.org.apache.hadoop.fs.Path(base + src_path.toUri().getPath())
-        if fs.exists(src_path):
-            fs.mkdirs(dst_path.getParent())
-            if not fs.rename(src_path, dst_path):
-                raise OSError(f"could not archive {p} to {dst_path.toString()}")
-
-
 def published(spark: SparkSession, outputs: runner.DeliveryOutputs, schema) -> DataFrame:
     """Clean rows the stream has published so far, typed."""
     from quarry.sinks.deliveries import read_parquet

@@ -60,3 +60,28 @@ def test_sweep_skips_succeeded_and_redoes_the_rest(spark, scratch):
     written = out.read_ledger(spark, outputs.ledger)
     assert written.where(F.col("status") == "picked").count() == 4
     assert written.where(F.col("status").isin("succeeded", "failed")).count() == 4
+
+
+def test_sweep_of_a_real_folder_archives_successes(spark, scratch):
+    landing = os.path.join(scratch, "landing", "incoming")
+    os.makedirs(landing)
+    for name, text in (("good.csv", _csv(10, 2)), ("bad.csv", HEADER + "\n")):
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    raw = spark.read.text(landing, wholetext=True)
+    files = raw.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("content"),
+    )
+    empty_ledger = spark.createDataFrame([], out.LEDGER_SCHEMA)
+    outputs = runner.DeliveryOutputs(os.path.join(scratch, "out"))
+    archive = os.path.join(scratch, "landing", "archive")
+    res = plan.sweep(spark, files, empty_ledger, outputs, as_of="2100-01-01 00:00:00",
+                     archive_dir=archive, folder="file:" + landing)
+    got_status = {os.path.basename(r.path): r.status for r in res.collect()}
+    assert got_status == {"good.csv": "succeeded", "bad.csv": "failed"}
+    assert not os.path.exists(os.path.join(landing, "good.csv"))
+    assert os.path.exists(os.path.join(landing, "bad.csv"))
+    assert any(f == "good.csv" for _, _, fs in os.walk(archive) for f in fs)
