@@ -157,12 +157,16 @@ def with_components(docs: DataFrame, shared_of_100: int = SHARED_OF_100) -> Data
         .join(table.select(F.col("id").alias("b"), F.col(value).alias("of_b")), "b")
     )
 
+    sets: list[DataFrame] = []
+
     def confirm(pairs: DataFrame) -> DataFrame:
-        close = sides(pairs, classes, "sketch").where(near("of_a", "of_b")).select("a", "b").checkpoint()
-        ids = close.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        texts = docs.withColumnRenamed("doc_id", "id").join(ids, "id", "left_semi")
-        sets = texts.mapInPandas(_members, "id long, members binary").dropDuplicates(["id"]).checkpoint()
-        return sides(close, sets, "members").where(linked("of_a", "of_b")).select("a", "b")
+        if not sets:
+            # The first pairs hold every id that shares a bucket, so texts are read once.
+            ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+            texts = docs.withColumnRenamed("doc_id", "id").join(ids, "id", "left_semi")
+            sets.append(texts.mapInPandas(_members, "id long, members binary").checkpoint())
+        close = sides(pairs, classes, "sketch").where(near("of_a", "of_b")).select("a", "b")
+        return sides(close, sets[0], "members").where(linked("of_a", "of_b")).select("a", "b").distinct()
 
     found = connect(classes.select("id", F.explode("keys").alias("key")), confirm)
     own = classes.select(*marks, "id")
