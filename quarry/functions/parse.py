@@ -78,3 +78,12 @@ def to_timestamp(c: Column, dt: T.DataType, pattern: str = ISO_DATETIME_PATTERN)
     if isinstance(dt, T.StringType):
         return text_to_timestamp(c, pattern)
     return F.lit(None).cast("timestamp_ntz")
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one timestamp to another, whatever the session's time zone.
+
+    Subtracting wall-clock timestamps knows no daylight saving; ``timestamp_diff`` does.
+    """
+    seconds = (end - start).cast(T.DayTimeIntervalType(3, 3)).cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("long")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.buckets import bucketize
 from quarry.functions.memo import per_application
-from quarry.functions.parse import DATE_OR_DATETIME_PATTERN, text_to_double, text_to_timestamp
+from quarry.functions.parse import DATE_OR_DATETIME_PATTERN, micros_between, text_to_double, text_to_timestamp
 from quarry.functions.text import clean_text, null_tokens_to_null
 
 # The twelve columns every admission delivery must carry, in file order.
@@ -195,8 +195,7 @@ def failed_rules() -> Column:
 
 def length_of_stay(adm: Column, dis: Column) -> Column:
     """Complete 24-hour periods from admission to discharge, rounded down."""
-    micros = F.timestamp_diff("MICROSECOND", adm, dis)
-    return F.floor(micros / F.lit(float(MICROS_PER_DAY))).cast("long")
+    return F.floor(micros_between(adm, dis) / F.lit(float(MICROS_PER_DAY))).cast("long")
 
 
 def age_group(age: Column) -> Column:

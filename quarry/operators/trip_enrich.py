@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.buckets import bucketize
-from quarry.functions.parse import to_double, to_timestamp
+from quarry.functions.parse import micros_between, to_double, to_timestamp
 
 DROPPED_COLUMNS = ["VendorID", "store_and_fwd_flag", "RatecodeID"]
 
@@ -48,7 +48,7 @@ HOUR_LABELS = ["Night", "Morning", "Afternoon", "Evening"]
 
 def duration_minutes(pickup: Column, dropoff: Column) -> Column:
     """Dropoff minus pickup in fractional minutes; zero and negative values kept."""
-    return F.timestamp_diff("MICROSECOND", pickup, dropoff).cast("double") / F.lit(60_000_000.0)
+    return micros_between(pickup, dropoff).cast("double") / F.lit(60_000_000.0)
 
 
 def average_speed(distance: Column, minutes: Column) -> Column:
@@ -78,14 +78,16 @@ def _typed(df: DataFrame) -> dict:
 
 
 def parsed_inputs(df: DataFrame) -> dict[str, Column]:
-    """Pickup and dropoff as timestamps and the amounts as doubles, whatever their stored type."""
+    """Pickup and dropoff as timestamps and the amounts as doubles, whatever their stored type.
+
+    A missing column is all NULL, so a file that lacks one still has a result schema.
+    """
     types = _typed(df)
     out = {}
     for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime"):
-        out[c] = to_timestamp(F.col(c), types[c])
+        out[c] = to_timestamp(F.col(c), types[c]) if c in types else F.lit(None).cast("timestamp_ntz")
     for c in ("trip_distance", "fare_amount", "total_amount", "passenger_count"):
-        if c in types:
-            out[c] = to_double(F.col(c), types[c])
+        out[c] = to_double(F.col(c), types[c]) if c in types else F.lit(None).cast("double")
     return out
 
 

@@ -88,10 +88,9 @@ def ingest(
         rejected = parsed.where(F.col("reject").isNotNull()).select(
             F.col("path").alias("source_file"), "size_bytes", "modified_at", "sha256"
         )
-        records = out.ledger_records(rejected, F.lit("picked"), batch).unionByName(
-            out.ledger_records(rejected, F.lit("failed"), batch)
-        )
-        out.append_ledger(records, outputs.ledger)
+        # One after the other, so that the failure is the later record.
+        for state in ("picked", "failed"):
+            out.append_ledger(out.ledger_records(rejected, F.lit(state), batch), outputs.ledger)
         named = parsed.withColumn("source_file", F.col("path"))
         rows = src.csv_rows(named, adm.REQUIRED_COLUMNS, ["file_id", "source_file"])
         frames = job.build(rows, KEEP, ORDER, record_ok="record_ok")

@@ -108,6 +108,13 @@ def _counts(spark: SparkSession, data_dir: str):
     return trip_rules.TripSchema.of(df), trip_rules.rule_counts(df)
 
 
+def _view(counts: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Counters under new names; no rows if a counter's trip column is missing."""
+    known = all(name in counts.columns for name in columns)
+    picked = [(F.col(name) if name in counts.columns else F.lit(None).cast("long")).alias(new) for name, new in columns.items()]
+    return counts.where(F.lit(known)).select("source_file", *picked)
+
+
 def check_mandatory_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null (or NaN) count of each mandatory column per file."""
     s, wide = _counts(spark, data_dir)
@@ -135,33 +142,26 @@ def check_code_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_timestamp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unparseable pickup and dropoff cells per file."""
     _, wide = _counts(spark, data_dir)
-    return wide.select("source_file", F.col("ts_unparseable").alias("unparseable_cells"))
+    return _view(wide, {"ts_unparseable": "unparseable_cells"})
 
 
 def check_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dropoffs before or equal to the pickup, per file."""
     _, wide = _counts(spark, data_dir)
-    return wide.select(
-        "source_file",
-        F.col("reversed").alias("dropoff_before_pickup"),
-        F.col("equal").alias("dropoff_equals_pickup"),
-    )
+    return _view(wide, {"reversed": "dropoff_before_pickup", "equal": "dropoff_equals_pickup"})
 
 
 def check_source_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups whose year differs from the year in the file name, per file."""
     _, wide = _counts(spark, data_dir)
-    return wide.select(
-        "source_file",
-        F.col("expected_year").cast("int").alias("expected_year"),
-        F.col("wrong_year").alias("wrong_year_rows"),
-    )
+    view = _view(wide, {"expected_year": "expected_year", "wrong_year": "wrong_year_rows"})
+    return view.withColumn("expected_year", F.col("expected_year").cast("int"))
 
 
 def check_total_vs_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals below the fare among non-negative pairs, per file."""
     _, wide = _counts(spark, data_dir)
-    return wide.select("source_file", "total_below_fare")
+    return _view(wide, {"total_below_fare": "total_below_fare"})
 
 
 def check_optional_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

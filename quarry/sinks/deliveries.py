@@ -56,9 +56,8 @@ LEDGER_SCHEMA = T.StructType(
 
 
 def delivery_name(source_file: Column) -> Column:
-    """Folder value of a delivery: the base name of its file, made path-safe."""
-    name = F.substring_index(source_file, "/", -1)
-    return F.regexp_replace(name, r"[^A-Za-z0-9_.-]", "_")
+    """Folder value of a delivery: its file's base name, encoded so that no two names clash."""
+    return F.url_encode(F.substring_index(source_file, "/", -1))
 
 
 def escape_text(df: DataFrame) -> DataFrame:

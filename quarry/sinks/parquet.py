@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PARTITION_COLUMN = "source_month"
+#: Below the month: the file's encoded name, so that files of one month never clash.
+NAME_COLUMN = "source_name"
 
 
 def source_partition(file_col: Column) -> Column:
@@ -29,10 +31,11 @@ def write_partitioned(df: DataFrame, path: str, file_col: str = "source_file") -
     """
     (
         df.withColumn(PARTITION_COLUMN, source_partition(F.col(file_col)))
+        .withColumn(NAME_COLUMN, F.url_encode(F.substring_index(F.col(file_col), "/", -1)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
-        .partitionBy(PARTITION_COLUMN)
+        .partitionBy(PARTITION_COLUMN, NAME_COLUMN)
         .parquet(path)
     )
 
@@ -41,7 +44,8 @@ def read_partitioned(
     spark: SparkSession, path: str, schema: T.StructType, partitions: list[str] | None = None
 ) -> DataFrame:
     """Read back a partitioned output with a fixed schema, optionally only some partitions."""
-    full = T.StructType(list(schema.fields) + [T.StructField(PARTITION_COLUMN, T.StringType())])
+    folders = [T.StructField(c, T.StringType()) for c in (PARTITION_COLUMN, NAME_COLUMN)]
+    full = T.StructType(list(schema.fields) + folders)
     df = spark.read.schema(full).parquet(path)
     if partitions is not None:
         df = df.where(F.col(PARTITION_COLUMN).isin(partitions))

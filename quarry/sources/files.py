@@ -146,8 +146,8 @@ def eligibility_reason(
 
 
 def old_enough(as_of: str, min_age_seconds: int = MIN_AGE_SECONDS) -> Column:
-    age = F.unix_timestamp(utc_instant(as_of)) - F.unix_timestamp(F.col("modified_at"))
-    return age >= min_age_seconds
+    ready_at = F.col("modified_at") + F.make_dt_interval(secs=F.lit(min_age_seconds))
+    return ready_at <= utc_instant(as_of)
 
 
 def eligible(
