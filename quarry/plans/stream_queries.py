@@ -13,17 +13,14 @@ def arrival_repeat_suppression(
     data_dir: str,
     sink_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    window: str = arrivals.DEFAULT_WINDOW,
+    window_seconds: float = arrivals.WINDOW_SECONDS,
 ) -> DataFrame:
-    """Stream ``admission_files`` as arrivals; keep the events that trigger a run.
+    """Stream the watcher's ``arrival_events``; return the sightings that trigger a run.
 
     Drains what is available and stops; run again with the same checkpoint and
     sink to continue where it left off.
     """
-    sink = sink_dir or fresh_dir(spark, "arrivals", "triggers")
+    sink = sink_dir or fresh_dir(spark, "arrivals", "sightings")
     ckpt = checkpoint_dir or fresh_dir(spark, "arrivals", "checkpoint")
-    stream = arrivals.table_stream(spark, data_dir, "admission_files")
-    q = arrivals.start(spark, stream, sink, ckpt, window)
-    q.awaitTermination()
-    schema = "file_id bigint, path string, sha256 string, modified_at timestamp"
-    return spark.read.schema(schema).parquet(sink).select("file_id", "path", "sha256")
+    arrivals.start(arrivals.table_stream(spark, data_dir, "arrival_events"), sink, ckpt).awaitTermination()
+    return arrivals.triggers(spark.read.schema(arrivals.SIGHTING).parquet(sink), window_seconds)

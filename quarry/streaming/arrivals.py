@@ -1,14 +1,18 @@
 """Suppress repeated triggers of an unchanged file within a time window.
 
-A trigger is an arrival event with its fingerprint (path, modification time, size,
-digest). ``dropDuplicatesWithinWatermark`` keeps the first event of a fingerprint
-and drops repeats until the event time passes the first one plus the window; a
-dropped repeat does not extend it. The state lives in the checkpoint, so triggers
-are remembered across restarts, and the watermark expires it.
+The folder watcher logs sightings, some late, some twice. A sighting triggers a run
+unless the last trigger of the same fingerprint (path, modification time, size, digest)
+was less than the window before it. A late sighting can change which later ones trigger,
+so the stream keeps every sighting it has taken, exactly once, and triggers are judged
+over all that are kept: the answer depends neither on arrival order nor on batches or
+restarts, and no watermark drops anything.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,52 +20,58 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.sources import files as src
 from quarry.sources.ledger import FINGERPRINT
 
-DEFAULT_WINDOW = "30 seconds"
+WINDOW_SECONDS = 30
+SIGHTING = "event_id long, seen_at timestamp, path string, modified_at timestamp, size_bytes long, sha256 string"
 
 
-def arrival_events(files: DataFrame, folder: str = src.DEFAULT_FOLDER, ext: str = src.DEFAULT_EXTENSION) -> DataFrame:
-    """Fingerprinted arrivals of files in ``folder`` with extension ``ext`` (stateless)."""
-    m = src.manifest(files)
-    in_folder = src.folder_of(F.col("path")) == F.lit(folder.rstrip("/"))
-    return m.where(in_folder & (F.col("extension") == F.lit(ext)))
+def table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A Parquet table, one file or a folder of parts, read as a stream of its rows."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    # As a pattern, the path may name a single file as well as a folder.
+    pattern = f"{folder.rstrip('/')}/{table[:-1]}[{table[-1]}].parquet"
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(pattern)
 
 
-def suppress_repeats(events: DataFrame, window: str = DEFAULT_WINDOW) -> DataFrame:
-    """Events that trigger a run: the first of each fingerprint within ``window``."""
-    timed = events.withColumn("_event_time", F.col("modified_at").cast("timestamp"))
-    kept = timed.withWatermark("_event_time", window).dropDuplicatesWithinWatermark(FINGERPRINT)
-    return kept.drop("_event_time")
+def watched(sightings: DataFrame, folder: str = src.DEFAULT_FOLDER, ext: str = src.DEFAULT_EXTENSION) -> DataFrame:
+    """Sightings of files directly in ``folder`` with extension ``ext``."""
+    here = src.folder_of(F.col("path")) == F.lit(folder.rstrip("/"))
+    columns = [c.split()[0] for c in SIGHTING.split(", ")]
+    return sightings.where(here & (src.extension(F.substring_index("path", "/", -1)) == F.lit(ext))).select(*columns)
 
 
-def start(
-    spark: SparkSession,
-    files_stream: DataFrame,
-    sink_dir: str,
-    checkpoint_dir: str,
-    window: str = DEFAULT_WINDOW,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Write triggering events (file_id, path, sha256) to Parquet, exactly once per event."""
-    triggers = suppress_repeats(arrival_events(files_stream), window).select(
-        "file_id", "path", "sha256", "modified_at"
-    )
+def start(sightings: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the watched sightings of a stream as Parquet, each taken row exactly once."""
     writer = (
-        triggers.writeStream.format("parquet")
-        .option("path", sink_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="5 seconds"
+        watched(sightings).writeStream.format("parquet")
+        .option("path", sink_dir).option("checkpointLocation", checkpoint_dir).outputMode("append")
     )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
 
 
-def table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A Parquet table file in ``folder`` read as a stream of its rows."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .parquet(folder)
+def triggers(sightings: DataFrame, window_seconds: float = WINDOW_SECONDS) -> DataFrame:
+    """The sightings that trigger a run: event_id, seen_at, path, sha256.
+
+    Rows are scanned in order with the last trigger as only state, so a file that is
+    touched all the time needs no memory.
+    """
+    window = int(window_seconds * 1_000_000)
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, last = None, 0
+        for batch in batches:
+            fires = []
+            for mark, at in zip(batch["mark"], batch["at"]):
+                fires.append(mark != current or at - last >= window)
+                if fires[-1]:
+                    current, last = mark, at
+            yield batch.loc[fires, ["event_id", "seen_at", "path", "sha256"]]
+
+    once = sightings.dropDuplicates(["event_id"])
+    marked = once.select(
+        "event_id", "seen_at", "path", "sha256",
+        F.to_json(F.struct(*FINGERPRINT), {"ignoreNullFields": "false"}).alias("mark"),
+        F.unix_micros("seen_at").alias("at"),
     )
+    ordered = marked.repartition("mark").sortWithinPartitions("mark", "at", "event_id")
+    return ordered.mapInPandas(scan, "event_id long, seen_at timestamp, path string, sha256 string")

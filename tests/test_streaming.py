@@ -11,6 +11,7 @@ from quarry.operators.admissions import REQUIRED_COLUMNS
 from quarry.plans import admissions as runner
 from quarry.plans import files as plan
 from quarry.sinks import deliveries as out
+from quarry.plans import stream_queries
 from quarry.streaming import arrivals, ingest
 
 HEADER = ",".join(REQUIRED_COLUMNS)
@@ -79,28 +80,28 @@ def test_stream_equals_batch_and_restarts_add_nothing(spark, scratch):
     assert ledger.where(F.col("status") == "succeeded").count() == 3
 
 
-def test_repeat_suppression_keeps_first_trigger(spark, scratch):
+def test_repeats_within_the_window_do_not_trigger(spark, scratch):
+    """Late records, a restart and a table of several parts change nothing."""
     t0 = dt.datetime(2025, 3, 1, 8)
-    rows = [
-        (1, "/landing/admissions/incoming/a.csv", t0, "x,y\n1,2\n"),
-        (2, "/landing/admissions/incoming/a.csv", t0, "x,y\n1,2\n"),  # the same fingerprint again
-        (3, "/landing/admissions/incoming/b.csv", t0, "x,y\n1,2\n"),  # same bytes, other path
-        (4, "/landing/admissions/incoming/a.csv", t0 + dt.timedelta(minutes=5), "x,y\n3,4\n"),
-        (5, "/landing/admissions/incoming/sub/c.csv", t0, "x\n"),
-        (6, "/landing/admissions/incoming/d.txt", t0, "x\n"),
-    ]
-    src_dir = os.path.join(scratch, "events")
-    spark.createDataFrame(rows, "file_id bigint, path string, modified_at timestamp, content string") \
-        .coalesce(1).write.parquet(src_dir)
-    schema = spark.read.parquet(src_dir).schema
-    stream = spark.readStream.schema(schema).parquet(src_dir)
-    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
-    arrivals.start(spark, stream, sink, ckpt).awaitTermination()
-    got = sorted(r.path for r in spark.read.parquet(sink).collect())
-    assert got == ["/landing/admissions/incoming/a.csv", "/landing/admissions/incoming/a.csv",
-                   "/landing/admissions/incoming/b.csv"]
-    arrivals.start(spark, spark.readStream.schema(schema).parquet(src_dir), sink, ckpt).awaitTermination()
-    assert spark.read.parquet(sink).count() == 3
+    a, b = "/landing/admissions/incoming/_a.csv", "/landing/admissions/incoming/b.csv"
+
+    def seen(event_id, seconds, path=a, digest="x"):
+        return event_id, t0 + dt.timedelta(seconds=seconds), path, t0, 5, digest
+
+    def land(rows):
+        data = spark.createDataFrame(rows, arrivals.SIGHTING).repartition(2)
+        data.write.mode("append").parquet(f"{scratch}/arrival_events.parquet")
+
+    def run():
+        found = stream_queries.arrival_repeat_suppression(spark, scratch, f"{scratch}/sink", f"{scratch}/ckpt")
+        return sorted(r.event_id for r in found.collect())
+
+    land([seen(3, 20), seen(4, 40), seen(6, 70), seen(7, 21, b), seen(8, 22, a, "y"), seen(4, 40),
+          seen(9, 0, "/landing/admissions/incoming/sub/c.csv"), seen(10, 0, "/landing/admissions/incoming/d.txt")])
+    assert run() == [3, 6, 7, 8]
+    land([seen(1, 0)])  # late: now 0, 40 and 70 trigger
+    assert run() == [1, 4, 6, 7, 8]
+    assert run() == [1, 4, 6, 7, 8]
 
 
 def test_consumed_files_are_archived_after_commit(spark, scratch):
