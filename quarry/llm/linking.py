@@ -6,6 +6,9 @@ within each bucket, every member is first compared with one centre. Members that
 in the centre's component need no further comparison; the others try other centres. What
 is still apart after a few rounds is compared pair by pair, but only across components.
 So every pair that shares a bucket is either compared or already connected.
+
+Between rounds a cheap label is enough: two members with one label are connected, though
+connected members may have two. Components proper are worked out once, at the end.
 """
 
 from __future__ import annotations
@@ -46,6 +49,14 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
+def shared_labels(links: DataFrame) -> DataFrame:
+    """``id`` and ``component`` for the ends of ``links``: some node that the id is connected to."""
+    both = links.select("a", "b").union(links.select("b", "a")).toDF("id", "other")
+    nearest = both.groupBy("id").agg(F.least(F.min("other"), F.col("id")).alias("component")).checkpoint()
+    further = nearest.toDF("component", "next")
+    return nearest.join(further, "component").select("id", F.col("next").alias("component"))
+
+
 def connect(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
     """Components of the links that ``confirm`` finds among pairs that share a bucket.
 
@@ -85,7 +96,7 @@ def connect(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> Da
         found = confirm(pairs).checkpoint()
         if not found.isEmpty():
             links = found if links is None else links.union(found)
-            labels = components(links)
+            labels = None if last else shared_labels(links).checkpoint()
         if last:
             break
-    return labels
+    return None if links is None else components(links)
