@@ -183,8 +183,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     around = docs.join(wanted, "doc_id", "left").mapInPandas(
         _surroundings, "anchor long, doc_id long, place long, first long, count long, around binary"
     )
+    # Rows without bytes are decided already; they go anywhere, not to their anchor's task.
+    elsewhere = F.when(F.col("around").isNull(), F.xxhash64("doc_id", "place"))
     runs = (
-        around.repartition("anchor").sortWithinPartitions("anchor")
+        around.repartition("anchor", elsewhere).sortWithinPartitions("anchor")
         .mapInPandas(_sort_blocks, "doc_id long, start long, count long")
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
     )
