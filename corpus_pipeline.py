@@ -14,6 +14,9 @@ from quarry.llm import decontaminate, kd_shards, minhash_dedup, mixing, quality
 from quarry.sources.tables import read_table
 from quarry.workspace import fresh_dir
 
+#: Word runs that near-duplicates share, of 100 that either text has.
+SHARED_OF_100 = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -23,7 +26,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    groups = minhash_dedup.with_components(docs)
+    groups = minhash_dedup.with_components(docs, SHARED_OF_100)
     kept = groups.where("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
