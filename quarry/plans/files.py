@@ -65,9 +65,9 @@ def read_rows(eligible_files: DataFrame) -> DataFrame:
     return src.csv_rows(named, adm.REQUIRED_COLUMNS, ["file_id", "source_file"])
 
 
-def fingerprints(eligible_files: DataFrame) -> DataFrame:
+def fingerprints(eligible_files: DataFrame, delivery: str = "path") -> DataFrame:
     return eligible_files.select(
-        F.col("path").alias("source_file"), "size_bytes", "modified_at", "sha256"
+        F.col(delivery).alias("source_file"), "path", "size_bytes", "modified_at", "sha256"
     )
 
 
@@ -76,25 +76,28 @@ def ingest(
     eligible_files: DataFrame,
     outputs: runner.DeliveryOutputs,
     batch_id: int | None = None,
+    delivery: str = "path",
 ) -> tuple[DataFrame, DataFrame]:
     """Run the delivery job on eligible files; returns (published rows, per-file status).
 
     Rejected files are recorded as ``failed`` in the ledger and produce no rows.
+    ``delivery`` is the column that names a file's run and its outputs; it must differ
+    between versions of a path that are to be kept apart.
     """
     batch = batch_id if batch_id is not None else time.time_ns() // 1000
     parsed = src.parse_files(eligible_files, adm.REQUIRED_COLUMNS)
     parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejected = parsed.where(F.col("reject").isNotNull()).select(
-            F.col("path").alias("source_file"), "size_bytes", "modified_at", "sha256"
+            F.col(delivery).alias("source_file"), "path", "size_bytes", "modified_at", "sha256"
         )
         # One after the other, so that the failure is the later record.
         for state in ("picked", "failed"):
             out.append_ledger(out.ledger_records(rejected, F.lit(state), batch), outputs.ledger)
-        named = parsed.withColumn("source_file", F.col("path"))
+        named = parsed.withColumn("source_file", F.col(delivery))
         rows = src.csv_rows(named, adm.REQUIRED_COLUMNS, ["file_id", "source_file"])
         frames = job.build(rows, KEEP, ORDER, record_ok="record_ok")
-        published = runner.run(spark, frames, outputs, fingerprints(eligible_files), batch)
+        published = runner.run(spark, frames, outputs, fingerprints(eligible_files, delivery), batch)
         status = frames.audit.select(
             "source_file",
             F.when(F.col("passed"), F.lit("succeeded")).otherwise(F.lit("failed")).alias("status"),

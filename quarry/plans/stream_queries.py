@@ -4,9 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.streaming import arrivals
+from quarry.operators.admissions import REQUIRED_COLUMNS
+from quarry.operators.deliveries import DERIVED_OUTPUT
+from quarry.plans.admissions import DeliveryOutputs
+from quarry.streaming import arrivals, versions
 from quarry.workspace import fresh_dir
 
+PUBLISHED = (
+    "source_file string, line_no bigint, patient_id string, name string, "
+    "age double, gender string, admission_date string, discharge_date string, "
+    "diagnosis string, ward string, doctor_id string, cost_eur double, insurance string, "
+    "readmission boolean, length_of_stay_days bigint, age_group string, cost_per_day double"
+)
+
 
 def arrival_repeat_suppression(
     spark: SparkSession,
@@ -24,3 +34,21 @@ def arrival_repeat_suppression(
     ckpt = checkpoint_dir or fresh_dir(spark, "arrivals", "checkpoint")
     arrivals.start(arrivals.table_stream(spark, data_dir, "arrival_events"), sink, ckpt).awaitTermination()
     return arrivals.triggers(spark.read.schema(arrivals.SIGHTING).parquet(sink), window_seconds)
+
+
+def admissions_stream_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    checkpoint_dir: str | None = None,
+) -> DataFrame:
+    """Stream ``admission_files``, one run per file version; return each path's latest clean rows.
+
+    Drains what is available and stops; run again with the same checkpoint and
+    output folder to continue where it left off.
+    """
+    outputs = DeliveryOutputs(output_root or fresh_dir(spark, "stream", "out"))
+    ckpt = checkpoint_dir or fresh_dir(spark, "stream", "checkpoint")
+    versions.start(arrivals.table_stream(spark, data_dir, "admission_files"), outputs, ckpt).awaitTermination()
+    rows = versions.published(spark, outputs, PUBLISHED)
+    return rows.select("source_file", "line_no", *REQUIRED_COLUMNS, *DERIVED_OUTPUT)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
-def move_files(spark: SparkSession, paths: list[str], archive_dir: str) -> None:
+def move_files(spark: SparkSession, paths: Iterable[str], archive_dir: str) -> None:
     """Move files below ``archive_dir``, keeping each one's full path, on any Hadoop file system.
 
-    Only the names of one batch of files reach the driver; the moves are
+    Only the names of files reach the driver; the moves are
     metadata operations of the file system.
     """
     jvm = spark.sparkContext._jvm

@@ -156,16 +156,20 @@ def ledger_records(
     batch_id: int,
     paths: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Ledger rows for deliveries (``source_file`` plus optional fingerprint columns)."""
+    """Ledger rows for deliveries (``source_file`` plus optional fingerprint columns).
+
+    A ``path`` column names the file where ``source_file`` names one version of it.
+    """
     cols = set(deliveries.columns)
+    path = F.coalesce("path", "source_file") if "path" in cols else F.col("source_file")
 
     def col_or_null(name: str, dtype: str) -> Column:
         return F.col(name).cast(dtype) if name in cols else F.lit(None).cast(dtype)
 
     paths = paths or {}
     rec = deliveries.select(
-        F.col("source_file").alias("path"),
-        F.substring_index(F.col("source_file"), "/", -1).alias("name"),
+        path.alias("path"),
+        F.substring_index(path, "/", -1).alias("name"),
         col_or_null("size_bytes", "long").alias("size_bytes"),
         col_or_null("modified_at", "timestamp").alias("modified_at"),
         col_or_null("sha256", "string").alias("sha256"),

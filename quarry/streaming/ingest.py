@@ -18,7 +18,7 @@ inside ``foreachBatch``:
 
 Like every Spark file source it skips names starting with '_' or '.', and it
 remembers paths, not contents: new bytes under a path already taken are ignored
-(the batch sweep handles that case).
+(the batch sweep and ``quarry.streaming.versions`` handle that case).
 """
 
 from __future__ import annotations
@@ -89,10 +89,10 @@ def start(
     def each_batch(batch: DataFrame, epoch: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            consumed = [r.path for r in batch.select("path").collect()]
-            if consumed:
+            if not batch.isEmpty():
                 process_arrivals(batch.sparkSession, batch, outputs, epoch)
                 if archive_dir:
+                    consumed = (r.path for r in batch.select("path").toLocalIterator())
                     move_files(batch.sparkSession, consumed, archive_dir)
         finally:
             batch.unpersist()

@@ -119,3 +119,27 @@ def test_consumed_files_are_archived_after_commit(spark, scratch):
     archived = [f for _, _, fs in os.walk(archive) for f in fs if f.endswith(".csv")]
     assert "a.csv" in archived
     assert not os.path.exists(os.path.join(landing, "a.csv"))
+
+
+def test_latest_version_of_each_path_counts(spark, scratch):
+    """New content, late old versions, hidden names, a rejected version and restarts."""
+    t0 = dt.datetime(2025, 1, 1, 12)
+
+    def land(*rows):
+        data = [(i, f"/landing/admissions/incoming/{name}", t0 + dt.timedelta(hours=h), text) for i, name, h, text in rows]
+        files = spark.createDataFrame(data, "file_id long, path string, modified_at timestamp, content string")
+        files.repartition(2).write.mode("append").parquet(f"{scratch}/admission_files.parquet")
+
+    def run():
+        rows = stream_queries.admissions_stream_ingest(spark, scratch, f"{scratch}/out", f"{scratch}/ckpt")
+        return {r.source_file.split("incoming/")[1]: r["count"] for r in rows.groupBy("source_file").count().collect()}
+
+    land((1, "a.csv", 0, _csv(range(2))), (2, "a.csv", 2, _csv(range(3))), (3, "_b.csv", 0, _csv(range(4))),
+         (4, "c.csv", 0, _csv(range(5))), (5, "sub/d.csv", 0, _csv(range(5))), (6, "d.txt", 0, _csv(range(5))))
+    assert run() == {"a.csv": 3, "_b.csv": 4, "c.csv": 5}
+    land((7, "a.csv", 1, _csv(range(6))), (8, "_b.csv", 1, _csv(range(7))), (9, "c.csv", 1, HEADER))
+    assert run() == {"a.csv": 3, "_b.csv": 7}
+    assert run() == {"a.csv": 3, "_b.csv": 7}
+    ledger = out.read_ledger(spark, f"{scratch}/out/ledger")
+    done = ledger.where(F.col("status") == "succeeded").select("path", "modified_at").distinct()
+    assert done.where(F.col("path").endswith("incoming/a.csv")).count() == 3
