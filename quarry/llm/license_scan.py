@@ -1,13 +1,14 @@
 """Find license notices in texts.
 
 Two searches run over every whole text. Fixed phrases are matched word by word. And a
-set-similarity join finds every line that holds at least nine tenths of the words of a
-known notice, whatever their order and punctuation:
+set-similarity join finds every block that holds at least nine tenths of the words of a
+known notice, whatever their order and punctuation. Blocks are lines, however long, and
+overlapping windows of words that run on over line ends, as notices are often wrapped:
 
 * words of the notices are ordered by how many documents have them, rarest first;
-* a line that shares enough words with a notice must share one of the notice's first
+* a block that shares enough words with a notice must share one of the notice's first
   few (prefix filter), so candidates come from an equi-join on those words;
-* lines with too few of the words are dropped (length filter), and so are pairs whose
+* blocks with too few of the words are dropped (length filter), and so are pairs whose
   remaining words could not make up the rest (position filter);
 * the candidates left are compared in full.
 
@@ -40,7 +41,7 @@ NOTICES = {
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted.",
 }
 
-#: Share of a notice's distinct words that a line must hold.
+#: Share of a notice's distinct words that a block must hold.
 CONTAINMENT = 0.9
 
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -80,8 +81,15 @@ def with_phrases(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFram
     }).drop(*places)
 
 
-def matching_lines(docs: DataFrame, notices: dict[str, str] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
-    """``doc_id``, ``line``, ``label`` and ``share`` of the notice's words, for every match."""
+def windows(words: Column, step: int) -> Column:
+    """Runs of twice ``step`` words, one from every ``step``-th word on."""
+    cut = lambda w: F.transform(F.sequence(F.lit(0), F.size(w) - 1, F.lit(step)), lambda i: F.slice(w, i + 1, 2 * step))
+    # As the element of an array, the words are worked out once and not for each window.
+    return F.get(F.transform(F.array(words), cut), 0)
+
+
+def matching_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
+    """``doc_id``, ``label`` and ``share`` of the notice's words, for every match."""
     sets = {label: set(_words_of(notice)) for label, notice in notices.items()}
     vocabulary = sorted(set().union(*sets.values()))
     words = lambda text: F.split(F.lower(text), f"{_GAP}+")
@@ -102,14 +110,15 @@ def matching_lines(docs: DataFrame, notices: dict[str, str] = NOTICES, containme
     )
     # The prefix filter again, on whole texts and lines, before they are cut into words.
     holds_prefix = lambda text: reduce(lambda a, b: a | b, [F.contains(F.lower(text), F.lit(w)) for w in sorted({p[0] for p in prefixes})])
-    lines = (
-        docs.where(holds_prefix(F.col("text")))
-        .select("doc_id", F.posexplode(F.split("text", r"\n")).alias("line", "content"))
-        .where(holds_prefix(F.col("content")))
-    )
+    texts = docs.where(holds_prefix(F.col("text")))
+    lines = texts.select("doc_id", F.explode(F.split("text", r"\n")).alias("content")).where(holds_prefix(F.col("content")))
+    # Every run of words as long as the longest notice lies within one window.
+    longest = max(len(_words_of(notice)) for notice in notices.values())
+    runs = texts.select("doc_id", F.explode(windows(words(F.col("text")), longest)).alias("content"))
+    blocks = lines.select("doc_id", words(F.col("content")).alias("content")).union(runs)
     # array_intersect keeps the order of its first argument: rarest words first.
     ordered = F.array(*[F.lit(w) for w in order])
-    held = lines.select("doc_id", "line", F.array_intersect(ordered, words(F.col("content"))).alias("held"))
+    held = blocks.select("doc_id", F.array_intersect(ordered, F.col("content")).alias("held"))
     held = held.where(F.size("held") >= min(needed.values()))
     pairs = held.select("*", F.posexplode("held").alias("place", "word")).join(F.broadcast(notice_prefixes), "word")
     reachable = F.least("at", "place") + 1 + F.least(F.size("notice") - F.col("at"), F.size("held") - F.col("place")) - 1
@@ -117,7 +126,7 @@ def matching_lines(docs: DataFrame, notices: dict[str, str] = NOTICES, containme
     return (
         pairs.where((F.size("held") >= F.col("need")) & (reachable >= F.col("need")))
         .where(shared >= F.col("need"))
-        .select("doc_id", "line", "label", (shared / F.size("notice")).alias("share"))
+        .select("doc_id", "label", (shared / F.size("notice")).alias("share"))
         .distinct()
     )
 
@@ -125,9 +134,9 @@ def matching_lines(docs: DataFrame, notices: dict[str, str] = NOTICES, containme
 def scan(docs: DataFrame) -> DataFrame:
     """One row per document id with phrase places, labels of both searches and a score.
 
-    ``score`` is the largest share of a notice found in one line, 1 where a phrase stands.
+    ``score`` is the largest share of a notice found in one block, 1 where a phrase stands.
     """
-    found = matching_lines(docs).groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
+    found = matching_notices(docs).groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
     both = with_phrases(docs).drop("text").join(found, "doc_id", "left")
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     none = F.array().cast("array<string>")

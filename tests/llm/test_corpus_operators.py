@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -181,6 +182,15 @@ def test_license_phrases_and_notices(spark):
     assert got[6] == got[7] == (0, 0, None, None, "", "", 0.0)
 
 
+def test_wrapped_notices_are_found(spark):
+    labels, notices = zip(*license_scan.NOTICES.items())
+    lead = "Some words that stand before it. "
+    wrapped = [textwrap.fill(lead * n + notice, 70, initial_indent="# ", subsequent_indent="# ") for n in (0, 1, 3, 5) for notice in notices]
+    data = spark.createDataFrame(list(enumerate(wrapped)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in license_scan.scan(data).collect()}
+    assert [got[i] for i in range(len(wrapped))] == list(labels) * 4
+
+
 def test_leaks_are_found_through_edits(spark):
     rng = random.Random(9)
     items = [(i, prose(rng, 40)) for i in range(5)] + [(7, None), (8, "too short")]
