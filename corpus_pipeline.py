@@ -25,10 +25,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    groups = minhash_dedup.with_components(docs, SHARED_OF_100)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near-duplicates, and one of rows that are there twice.
+
+    Rows without an id are told apart by their text, and give way to copies that have one.
+    """
+    by_text = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    named = docs.withColumn("_row", F.coalesce(F.col("doc_id").cast("long"), by_text))
+    groups = minhash_dedup.with_components(named.select(F.col("_row").alias("doc_id"), "text"), SHARED_OF_100)
+    first = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_row")).count().checkpoint()
+    kept = named.join(first, "_row", "left_semi")
+    if not first.where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["_row", "text"])
+    return kept.select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

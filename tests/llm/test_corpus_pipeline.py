@@ -13,7 +13,7 @@ def numbered(name: str, n: int = 55) -> list[str]:
 
 def kept(spark, rows):
     docs = spark.createDataFrame(rows, DOCS)
-    return sorted(tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect())
+    return sorted((tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()), key=str)
 
 
 def test_texts_that_share_four_fifths_are_near_duplicates(spark):
@@ -22,3 +22,9 @@ def test_texts_that_share_four_fifths_are_near_duplicates(spark):
     apart = [*further[:18], "changed", *further[19:36], "changed", *further[37:]]  # 41 of 61: 0.67
     texts = [" ".join(words) for words in (first, near, further, apart)]
     assert [i for i, _ in kept(spark, list(enumerate(texts)))] == [0, 2, 3]
+
+
+def test_rows_without_id_and_repeated_rows(spark):
+    one, two, three = (" ".join(numbered(name)) for name in "abc")
+    rows = [(None, one), (None, one), (None, two), (5, two), (6, three), (6, three)]
+    assert kept(spark, rows) == [(5, two), (6, three), (None, one)]
