@@ -6,8 +6,8 @@ least one piece must stand in the text unchanged. All pieces of all items are se
 in one pass over each whole text; where a piece is found, the stretch around it is
 compared with the item by Myers' bit-parallel edit distance.
 
-Items under 40 characters after reduction are left out, as they occur by chance. Null
-texts and items match nothing. Items that are equal are each reported. Texts are searched
+Items under 40 characters after reduction must stand in the text unchanged and as whole
+words, as they would resemble much by chance. Null texts and items match nothing. Items that are equal are each reported. Texts are searched
 one by one, so copies and very long texts need no more than their own length.
 """
 
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 #: Edits allowed for each character of an item.
 ERROR_RATE = 0.05
-SHORTEST_ITEM = 40
+#: Shorter items are searched for word by word, without edits.
+SHORTEST_EDITED = 40
 #: Characters of items that one pass searches for; larger benchmarks take several passes.
 PASS_CHARACTERS = 4_000_000
 
@@ -40,6 +41,12 @@ def pieces(item: str, budget: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(ends, ends[1:])]
 
 
+def stands_at(item: str, text: str, begin: int) -> bool:
+    """Whether the item that begins there starts and ends between words."""
+    end = begin + len(item)
+    return (not begin or text[begin - 1] == " ") and text[end : end + 1] in ("", " ")
+
+
 def nearest(item: str, text: str) -> int:
     """Smallest edit distance between the item and any stretch of the text."""
     places: dict[str, int] = {}
@@ -64,7 +71,8 @@ class Searcher:
     """Pieces of a set of items, ready to be searched for."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float = ERROR_RATE):
-        self.items = [(key, item, int(len(item) * error_rate)) for key, item in items]
+        budget = lambda item: int(len(item) * error_rate) if len(item) >= SHORTEST_EDITED else 0
+        self.items = [(key, item, budget(item)) for key, item in items]
         owners: dict[str, list[tuple[int, int]]] = {}
         for number, (_, item, budget) in enumerate(self.items):
             for at, piece in pieces(item, budget):
@@ -84,6 +92,10 @@ class Searcher:
         out = []
         for number, begins in sorted(starts.items()):
             key, item, budget = self.items[number]
+            if len(item) < SHORTEST_EDITED:
+                if any(stands_at(item, text, begin) for begin in begins):
+                    out.append({"item_id": key, "distance": 0})
+                continue
             best, done = budget + 1, -1
             for begin in sorted(begins):
                 # Pieces of one copy suggest nearly the same start: compare the stretch once.
@@ -103,7 +115,7 @@ def leaked_items(text: Column, benchmark: DataFrame, error_rate: float = ERROR_R
     items = [(r["item_id"], plain(r["text"])) for r in benchmark.select("item_id", "text").toLocalIterator()]
     blocks: list[list[tuple[int, str]]] = [[]]
     size = 0
-    for key, item in sorted((i for i in items if len(i[1]) >= SHORTEST_ITEM), key=lambda i: i[1]):
+    for key, item in sorted((i for i in items if i[1]), key=lambda i: i[1]):
         if size > PASS_CHARACTERS:
             blocks, size = [*blocks, []], 0
         blocks[-1].append((key, item))

@@ -199,7 +199,15 @@ def test_leaks_are_found_through_edits(spark):
     data = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = decontaminate.leaked_items(F.col("text"), spark.createDataFrame(items, "item_id long, text string"))
     got = {r.doc_id: [tuple(x) for x in r.found] for r in data.select("doc_id", found.alias("found")).collect()}
-    assert got == {0: [(0, 0)], 1: [(1, 1)], 2: [], 3: [], 4: [], 5: []}
+    assert got == {0: [(0, 0)], 1: [(1, 1)], 2: [], 3: [], 4: [], 5: [(8, 0)]}
+
+
+def test_short_items_are_found_as_whole_words():
+    search = decontaminate.Searcher([(1, "who is it"), (2, "今天天气怎么样")])
+    found = lambda text: [(x["item_id"], x["distance"]) for x in search.find(text)]
+    assert found("Who is  it?") == found("somewho is it, who is it") == [(1, 0)]
+    assert found("who is its") == found("somewho is it") == found("who as it") == []
+    assert found("好。今天天气怎么样?") == [(2, 0)]
 
 
 def test_bit_parallel_distance_matches_the_table():
