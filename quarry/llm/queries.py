@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, embedding_dedup, kd_shards, language_id, license_scan, minhash_dedup, mixing, quality, repeats
+from quarry.llm import decontaminate, embedding_dedup, kd_shards, language_id, license_scan, minhash_dedup, mixing, quality, repeats, word_pieces
 from quarry.llm.sampling import remainder
 from quarry.sources.tables import read_table
 
@@ -80,3 +82,14 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = decontaminate.leaked_items(F.col("text"), read_table(spark, data_dir, "benchmark"))
     return docs.select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.item_id", "leak.distance")
+
+
+def token_ids(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Token ids of every document, decoded again. ``vocabulary`` is a file, by default in ``TOKENIZER_DIR``."""
+    words = word_pieces.load(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encode, decode = word_pieces.encoder(spark, words), word_pieces.decoder(spark, words)
+    ids = read_table(spark, data_dir, "documents").select("doc_id", encode("text").alias("ids"))
+    return ids.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+    )
