@@ -87,9 +87,5 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_ids(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Token ids of every document, decoded again. ``vocabulary`` is a file, by default in ``TOKENIZER_DIR``."""
     words = word_pieces.load(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encode, decode = word_pieces.encoder(spark, words), word_pieces.decoder(spark, words)
-    ids = read_table(spark, data_dir, "documents").select("doc_id", encode("text").alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
-    )
+    digest = word_pieces.digests(spark, words)
+    return read_table(spark, data_dir, "documents").select("doc_id", digest("text").alias("d")).select("doc_id", "d.*")

@@ -20,9 +20,10 @@ libraries' Unicode versions does not know yet may be cut into other words than t
 
 from __future__ import annotations
 
+import hashlib
 import json
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
 import ahocorasick
@@ -32,9 +33,11 @@ import regex
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-#: Encoded words that a Python worker remembers, and the longest word that it does remember.
-WORDS_KEPT = 200_000
-WORD_KEPT = 40
+#: Encoded stretches of text without spaces that a Python worker remembers, and their greatest length.
+STRETCHES_KEPT = 400_000
+LENGTH_KEPT = 40
+#: Pairs of tokens in the table of those that may follow one another.
+PAIRS_KEPT = 200_000
 #: Tokens decoded at once, which bounds the memory of decoding a very long text.
 IDS_AT_ONCE = 1 << 16
 
@@ -52,20 +55,40 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Words(dict):
-    """Encodings of recent words."""
+class Memo(dict):
+    """Recent results of a function; starts anew when it holds ``size`` of them."""
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, function: Callable, size: int):
         super().__init__()
-        self.encode = encode
+        self.function, self.size = function, size
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = self.encode(word)
-        if len(word) <= WORD_KEPT:
-            if len(self) >= WORDS_KEPT:
+    def __missing__(self, argument):
+        result = self.function(argument)
+        if len(argument) <= LENGTH_KEPT:
+            if len(self) >= self.size:
                 self.clear()
-            self[word] = ids
-        return ids
+            self[argument] = result
+        return result
+
+
+class Tokens:
+    """The text of every token: one block of bytes, and where in it each token starts."""
+
+    def __init__(self, definition: str):
+        file = json.loads(definition)
+        names = {i: token for token, i in file["model"]["vocab"].items()} | {t["id"]: t["content"] for t in file["added_tokens"]}
+        entries = [f"{names[i]} ".encode() if i in names else b"" for i in range(max(names) + 1)]
+        self.offsets = np.concatenate([[0], np.cumsum([len(e) for e in entries])])
+        self.block = np.frombuffer(b"".join(entries), dtype=np.uint8)
+
+    def decode(self, ids: Sequence[int]) -> str:
+        pieces = []
+        for first in range(0, len(ids), IDS_AT_ONCE):
+            some = np.asarray(ids[first : first + IDS_AT_ONCE], dtype=np.int64)
+            starts, sizes = self.offsets[some], self.offsets[some + 1] - self.offsets[some]
+            shift = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+            pieces.append(self.block[shift + np.arange(len(shift))].tobytes())
+        return b"".join(pieces)[:-1].decode()
 
 
 class Vocabulary:
@@ -97,8 +120,8 @@ class Vocabulary:
             self.merges[pair] = rank
             if whole not in self.halves:
                 self.made[whole], self.halves[whole] = rank, pair
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.words = Words(self.encode_word)
+        self.pairs = Memo(lambda pair: self.unjoined(*pair), PAIRS_KEPT)
+        self.memo = Memo(self.encode_stretch, STRETCHES_KEPT)
 
         self.ids = {}
         for token, number in sorted(ids.items(), key=lambda item: self.made[item[1]]):
@@ -117,11 +140,6 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.marks = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.pattern = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-
-        names = {number: token for token, number in (ids | self.special).items()}
-        entries = [f"{names[i]} ".encode() if i in names else b"" for i in range(max(names) + 1)]
-        self.offsets = np.concatenate([[0], np.cumsum([len(e) for e in entries])])
-        self.block = np.frombuffer(b"".join(entries), dtype=np.uint8)
         self.built = True
 
     def unjoined(self, left: int, right: int, until: float = float("inf")) -> bool:
@@ -139,41 +157,36 @@ class Vocabulary:
                 return True
         return False
 
-    def may_follow(self, left: int, right: int) -> bool:
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= WORDS_KEPT:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self.unjoined(left, right)
-        return known
-
     def encode_word(self, word: str) -> list[int]:
         codes = word.encode("utf-8", "replace")
         text = codes[:-1].decode("latin-1") + chr(codes[-1] + _END)
         whole = self.ids.get(text)
         if whole is not None:
             return [whole]
-        longest = [0] * len(text)
+        lengths, shorter, pairs = self.lengths, self.shorter, self.pairs
+        size = len(text)
+        longest = [0] * size
         for end, token in self.automaton.iter(text):  # ends ascend, so longer tokens come later
-            longest[end - self.lengths[token] + 1] = token
+            longest[end - lengths[token] + 1] = token
         taken: list[int] = []
-        place, failed = 0, bytearray(len(text) + 1)
+        before = None
+        place, failed = 0, bytearray(size + 1)
         token: int | None = longest[0]
-        while place < len(text):
-            if token is None:
+        while True:
+            end = place + lengths[token]
+            if not failed[end] and (before is None or pairs[before, token]):
+                taken.append(token)
+                if end == size:
+                    return taken
+                before, place, token = token, end, longest[end]
+                continue
+            token = shorter[token]
+            while token is None:
                 failed[place] = 1
                 token = taken.pop()
-                place -= self.lengths[token]
-                token = self.shorter[token]
-                continue
-            end = place + self.lengths[token]
-            if failed[end] or (taken and not self.may_follow(taken[-1], token)):
-                token = self.shorter[token]
-                continue
-            taken.append(token)
-            place = end
-            token = longest[place] if place < len(text) else None
-        return taken
+                place -= lengths[token]
+                before = taken[-1] if taken else None
+                token = shorter[token]
 
     def encode(self, text: str | None) -> list[int]:
         if not self.built:
@@ -190,18 +203,15 @@ class Vocabulary:
     def _encode_plain(self, text: str, out: list[int]) -> None:
         # Letters are lowered one by one, so a final capital sigma is no special case.
         lowered = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        out.extend(chain.from_iterable(map(self.words.__getitem__, self.pattern.findall(lowered))))
+        # No word holds a space or line end, so what stands between them is encoded on its own.
+        stretches = lowered.replace("\n", " ").split(" ")
+        out.extend(chain.from_iterable(map(self.memo.__getitem__, stretches)))
 
-    def decode(self, ids: np.ndarray) -> str:
-        if not self.built:
-            self.build()
-        pieces = []
-        for first in range(0, len(ids), IDS_AT_ONCE):
-            some = np.asarray(ids[first : first + IDS_AT_ONCE], dtype=np.int64)
-            starts, sizes = self.offsets[some], self.offsets[some + 1] - self.offsets[some]
-            shift = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-            pieces.append(self.block[shift + np.arange(len(shift))].tobytes())
-        return b"".join(pieces)[:-1].decode()
+    def encode_stretch(self, stretch: str) -> list[int]:
+        words = self.pattern.findall(stretch)
+        if len(words) == 1:
+            return self.encode_word(words[0])
+        return [token for word in words for token in self.memo[word]]
 
 
 def load(path: str) -> Vocabulary:
@@ -224,7 +234,7 @@ def encoder(spark: SparkSession, vocabulary: Vocabulary):
 
 def decoder(spark: SparkSession, vocabulary: Vocabulary):
     """A function from a column of token ids to a column of texts."""
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = spark.sparkContext.broadcast(Tokens(vocabulary.definition))
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -232,3 +242,28 @@ def decoder(spark: SparkSession, vocabulary: Vocabulary):
             yield pd.Series([None if ids is None else shared.value.decode(ids) for ids in rows], dtype=object)
 
     return decode
+
+
+def digests(spark: SparkSession, vocabulary: Vocabulary):
+    """A function from a text column to the number of its tokens and two digests.
+
+    ``ids_sha256`` covers the ids, joined by spaces, ``decoded_sha256`` the text that they
+    decode to. Ids and texts stay in the Python worker, one document at a time.
+    """
+    encoding, tokens = spark.sparkContext.broadcast(vocabulary), spark.sparkContext.broadcast(Tokens(vocabulary.definition))
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            rows = []
+            for text in texts:
+                ids = encoding.value.encode(text)
+                decoded = tokens.value.decode(ids)
+                rows.append((len(ids), _sha256(" ".join(map(str, ids))), _sha256(decoded)))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digest
+
+
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -44,6 +45,19 @@ def test_ids_and_texts_equal_the_library(spark, given):
         assert got[i] == (want, given.decode(want, skip_special_tokens=False)), text[:50]
 
 
+def test_digests_cover_ids_and_texts(spark, given):
+    digest = word_pieces.digests(spark, word_pieces.load(FILE))
+    rows = list(enumerate(texts(given)[-60:]))
+    found = spark.createDataFrame([*rows, (-1, None)], "id long, text string").select("id", digest("text").alias("d"))
+    got = {r.id: tuple(r.d) for r in found.collect()}
+    assert got.pop(-1) == (0, hashlib.sha256().hexdigest(), hashlib.sha256().hexdigest())
+    for i, text in rows:
+        ids = given.encode(text, add_special_tokens=False).ids
+        decoded = given.decode(ids, skip_special_tokens=False)
+        want = [hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), decoded)]
+        assert got[i] == (len(ids), *want), text[:50]
+
+
 def test_null_ids_stay_null(spark):
     decode = word_pieces.decoder(spark, word_pieces.load(FILE))
     assert spark.range(1).select(decode(F.lit(None).cast("array<int>"))).first()[0] is None
