@@ -208,6 +208,18 @@ def audit(validation: DataFrame, dedup: DataFrame, processed: DataFrame) -> Data
     return out.withColumn("passed", passed)
 
 
+def failure_reason() -> Column:
+    """The first audit counter that fails a delivery, NULL when it passes."""
+    exact = ("checked_rows", "row_count_expected", "row_count_actual")
+    reason = F.when(F.col("checked_rows") == 0, F.lit("checked_rows"))
+    for c in AUDIT_COUNTERS:
+        if c == "row_count_actual":
+            reason = reason.when(F.col("row_count_expected") != F.col(c), F.lit(c))
+        elif c not in exact:
+            reason = reason.when(F.col(c) > 0, F.lit(c))
+    return reason
+
+
 def summary(validation: DataFrame, dedup: DataFrame, audited: DataFrame) -> DataFrame:
     """Nineteen counters per delivery, as written beside its outputs."""
     j = validation.join(dedup, "source_file").join(audited, "source_file")

@@ -309,10 +309,11 @@ def write_clean_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     names = frames.validation.select(
         "source_file", out.delivery_name(F.col("source_file")).alias(out.DELIVERY_COLUMN)
     )
-    clean = out.read_csv(spark, outputs.clean).groupBy(out.DELIVERY_COLUMN).agg(
+    live = out.live(spark, outputs.ledger)
+    clean = out.read_csv(spark, outputs.clean, frames.processed.columns, live).groupBy(out.DELIVERY_COLUMN).agg(
         F.count(F.lit(1)).alias("clean_rows")
     )
-    invalid = out.read_csv(spark, outputs.invalid).groupBy(out.DELIVERY_COLUMN).agg(
+    invalid = out.read_csv(spark, outputs.invalid, frames.quarantine.columns, live).groupBy(out.DELIVERY_COLUMN).agg(
         F.count(F.lit(1)).alias("invalid_rows")
     )
     zero = F.lit(0).cast("long")
@@ -335,7 +336,7 @@ def write_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     names = frames.validation.select(
         "source_file", out.delivery_name(F.col("source_file")).alias(out.DELIVERY_COLUMN)
     )
-    text = out.read_summary_text(spark, outputs.summary)
+    text = out.read_summary_text(spark, outputs.summary, out.live(spark, outputs.ledger))
     parsed = text.select(
         out.DELIVERY_COLUMN,
         F.size(F.json_object_keys("value")).cast("int").alias("counters"),

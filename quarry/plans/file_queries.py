@@ -16,7 +16,7 @@ from quarry.plans import files as plan
 from quarry.sources import files as src
 from quarry.sources import ledger as led
 from quarry.sources.tables import read_table
-from quarry.workspace import job_dir, work_root
+from quarry.workspace import fresh_dir, job_dir, work_root
 
 FILES = "admission_files"
 LEDGER = "delivery_ledger"
@@ -105,7 +105,8 @@ def admissions_file_ingest(
     outputs = runner.DeliveryOutputs(output_root or job_dir(spark, "admissions", "files"))
     files = _files(spark, data_dir)
     m = src.current_versions(src.manifest(files), as_of)
-    not_listed = m.where(src.eligibility_reason(m, as_of).isNotNull()).select("file_id", "path")
+    reason = src.eligibility_reason(m, as_of)
+    not_listed = m.where(reason.isNotNull()).select("file_id", "path", reason.alias("reason"))
     plan.record_rejections(files, not_listed, outputs.ledger)
     e = src.with_content(src.eligible(files, as_of, ordered=False), files)
     published, _ = plan.ingest(spark, e, outputs)
@@ -123,6 +124,28 @@ def admissions_sweep(
     return plan.sweep(spark, _files(spark, data_dir), _ledger(spark, data_dir), outputs, as_of)
 
 
+def admissions_redelivery_run(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Process every version of each landed file, later ones replacing the outputs of earlier ones."""
+    outputs = runner.DeliveryOutputs(output_root or fresh_dir(spark, "admissions", "redeliveries"))
+    return plan.redeliveries(spark, _files(spark, data_dir), outputs)
+
+
+#: The first instant of each month after the first deliveries.
+MONTHLY = [f"{2025 + month // 12}-{month % 12 + 1:02d}-01 00:00:00" for month in range(1, 13)]
+
+
+def admissions_repeated_sweeps(
+    spark: SparkSession,
+    data_dir: str,
+    sweeps: list[str] | None = None,
+    output_root: str | None = None,
+    archive: str = "/landing/admissions/archive",
+) -> DataFrame:
+    """Sweep the landing folder time after time; each sweep remembers what earlier ones processed."""
+    outputs = runner.DeliveryOutputs(output_root or fresh_dir(spark, "admissions", "sweeps"))
+    return plan.sweeps(spark, _files(spark, data_dir), _ledger(spark, data_dir), outputs, sweeps or MONTHLY, archive)
+
+
 # ---- reference SQL (DuckDB) -------------------------------------------------------
 # Each statement states what the query of the same name returns, over views
 # ``admission_files`` and ``delivery_ledger``, for the default ``as_of``.

@@ -9,9 +9,10 @@ fingerprint already succeeded in the ledger.
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import admissions as adm
@@ -49,12 +50,10 @@ def rejections(files: DataFrame, as_of: str = src.DEFAULT_AS_OF) -> DataFrame:
 def record_rejections(
     files: DataFrame, rejected: DataFrame, ledger_path: str, batch_id: int | None = None
 ) -> None:
-    """Append a ``failed`` ledger record, with its fingerprint, for each rejected file version."""
+    """Append a ``failed`` ledger record, with fingerprint and reason, for each rejected file version."""
     batch = batch_id if batch_id is not None else time.time_ns() // 1000
     fp = src.manifest(files).select("file_id", "size_bytes", "modified_at", "sha256")
-    rows = rejected.join(fp, "file_id").select(
-        F.col("path").alias("source_file"), "size_bytes", "modified_at", "sha256"
-    )
+    rows = rejected.withColumnRenamed("path", "source_file").join(fp, "file_id")
     out.append_ledger(out.ledger_records(rows, F.lit("failed"), batch), ledger_path)
 
 
@@ -67,7 +66,7 @@ def read_rows(eligible_files: DataFrame) -> DataFrame:
 
 def fingerprints(eligible_files: DataFrame, delivery: str = "path") -> DataFrame:
     return eligible_files.select(
-        F.col(delivery).alias("source_file"), "path", "size_bytes", "modified_at", "sha256"
+        F.col(delivery).alias("source_file"), "path", "file_id", "size_bytes", "modified_at", "sha256"
     )
 
 
@@ -77,35 +76,129 @@ def ingest(
     outputs: runner.DeliveryOutputs,
     batch_id: int | None = None,
     delivery: str = "path",
+    archive: F.Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Run the delivery job on eligible files; returns (published rows, per-file status).
 
     Rejected files are recorded as ``failed`` in the ledger and produce no rows.
     ``delivery`` is the column that names a file's run and its outputs; it must differ
-    between versions of a path that are to be kept apart.
+    between versions of a path that are to be kept apart. ``archive`` is where a file goes
+    if its run succeeds; the ledger records it.
     """
     batch = batch_id if batch_id is not None else time.time_ns() // 1000
     parsed = src.parse_files(eligible_files, adm.REQUIRED_COLUMNS)
     parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejected = parsed.where(F.col("reject").isNotNull()).select(
-            F.col(delivery).alias("source_file"), "path", "size_bytes", "modified_at", "sha256"
+            F.col(delivery).alias("source_file"), "path", "file_id", "size_bytes", "modified_at", "sha256",
+            F.col("reject").alias("reason"),
         )
         # One after the other, so that the failure is the later record.
         for state in ("picked", "failed"):
-            out.append_ledger(out.ledger_records(rejected, F.lit(state), batch), outputs.ledger)
+            told = rejected if state == "failed" else rejected.drop("reason")
+            out.append_ledger(out.ledger_records(told, F.lit(state), batch), outputs.ledger)
         named = parsed.withColumn("source_file", F.col(delivery))
         rows = src.csv_rows(named, adm.REQUIRED_COLUMNS, ["file_id", "source_file"])
         frames = job.build(rows, KEEP, ORDER, record_ok="record_ok")
-        published = runner.run(spark, frames, outputs, fingerprints(eligible_files, delivery), batch)
-        status = frames.audit.select(
+        done = runner.execute(spark, frames, outputs, fingerprints(eligible_files, delivery), batch, archive)
+        status = done.audit.select(
             "source_file",
             F.when(F.col("passed"), F.lit("succeeded")).otherwise(F.lit("failed")).alias("status"),
         ).unionByName(rejected.select("source_file", F.lit("failed").alias("status")))
         status = status.checkpoint(eager=True)
     finally:
         parsed.unpersist()
-    return published.select(*INGEST_COLUMNS), status
+    return done.published.select(*INGEST_COLUMNS), status
+
+
+def ingest_versions(
+    spark: SparkSession, files: DataFrame, outputs: runner.DeliveryOutputs, batch_id: int | None = None
+) -> None:
+    """Process file versions whatever their age, each as a delivery with outputs of its own.
+
+    The outputs in force of a path are those of its latest version, so this gives what
+    processing one version after the other would, without waiting for each.
+    """
+    batch = batch_id if batch_id is not None else time.time_ns() // 1000
+    listed = src.manifest(files)
+    unfit = src.size_reason()
+    rejected = listed.where(unfit.isNotNull()).select("file_id", "path", unfit.alias("reason"))
+    record_rejections(files, rejected, outputs.ledger, batch)
+    fit = src.with_content(listed.where(unfit.isNull()), files).withColumn("version", src.version_name())
+    ingest(spark, fit, outputs, batch, delivery="version")
+
+
+def redeliveries(
+    spark: SparkSession, files: DataFrame, outputs: runner.DeliveryOutputs, folder: str = src.DEFAULT_FOLDER
+) -> DataFrame:
+    """Process all versions of the files in ``folder``; what is left of each path, read back.
+
+    Rows of ``path``, ``file_id`` of its last version, ``runs``, ``status`` and the rows
+    found in its clean and quarantine outputs.
+    """
+    listed = src.manifest(files)
+    taken = listed.where((src.folder_of(F.col("path")) == folder) & (F.col("extension") == src.DEFAULT_EXTENSION))
+    ingest_versions(spark, src.with_content(taken.select("file_id", "path", "modified_at"), files), outputs)
+    live = out.live(spark, outputs.ledger).checkpoint(eager=True)
+    result = live.join(taken.groupBy("path").agg(F.count("*").alias("runs")), "path")
+    columns = ["file_id", "source_file", "line_no", *adm.REQUIRED_COLUMNS]
+    for name, path, extra in (("clean", outputs.clean, job.DERIVED_OUTPUT), ("quarantined", outputs.invalid, [])):
+        rows = out.read_csv(spark, path, columns + extra, live)
+        result = result.join(rows.groupBy("delivery").agg(F.count("*").alias(f"{name}_rows")), "delivery", "left")
+    counts = [F.coalesce(f"{name}_rows", F.lit(0)).alias(f"{name}_rows") for name in ("clean", "quarantined")]
+    return result.select("path", F.col("version").alias("file_id"), "runs", "status", *counts)
+
+
+def archive_name(path: F.Column, as_of: str, archive: str) -> F.Column:
+    """Where a file goes after a run: its name and the time of the run, so that no two runs clash."""
+    stamp = F.date_format(F.to_utc_timestamp(src.utc_instant(as_of), F.current_timezone()), "yyyyMMdd'T'HHmmss'Z'")
+    parts = r"^(.*/)?([^/]*?)(\.[^./]*)?$"
+    return F.concat(
+        F.lit(archive.rstrip("/") + "/"), F.regexp_extract(path, parts, 2), F.lit("_"), stamp, F.regexp_extract(path, parts, 3)
+    )
+
+
+def sweeps(
+    spark: SparkSession,
+    files: DataFrame,
+    earlier: DataFrame,
+    outputs: runner.DeliveryOutputs,
+    times: list[str],
+    archive: str,
+    folder: str = src.DEFAULT_FOLDER,
+) -> DataFrame:
+    """Sweep the folder at each of ``times``, oldest first, each sweep minding what came before.
+
+    A sweep skips fingerprints that succeeded in ``earlier`` records, as far as written by
+    then, or in a sweep of this job, whose records it reads back from the ledger. Returns
+    one row for each sweep and file: its status, how often this job has processed it so
+    far, and its archived location, which the ledger records as well.
+    """
+    listed = src.manifest(files).checkpoint(eager=True)
+    swept = []
+    for as_of in times:
+        known = earlier.where(F.col("event_at") <= src.utc_instant(as_of)).select(*led.FINGERPRINT, "status")
+        if swept:
+            known = known.union(out.read_ledger(spark, outputs.ledger).select(*led.FINGERPRINT, "status"))
+        ready = src.eligible_versions(listed, as_of, folder=folder)
+        todo = led.pending(ready, known).drop("reason").checkpoint(eager=True)
+        if todo.isEmpty():
+            continue
+        goes_to = archive_name(F.col("path"), as_of, archive)
+        _, status = ingest(spark, src.with_content(todo, files), outputs, archive=goes_to)
+        found = todo.join(status.withColumnRenamed("source_file", "path"), "path").select(
+            src.utc_instant(as_of).alias("as_of"), *led.FINGERPRINT, "status",
+            F.when(F.col("status") == "succeeded", goes_to).alias("archive_path"),
+        )
+        swept.append(found)
+    if not swept:
+        schema = "as_of timestamp, path string, modified_at timestamp, size_bytes long, sha256 string, status string, attempt long, archive_path string"
+        return spark.createDataFrame([], schema)
+    runs = reduce(DataFrame.unionByName, swept)
+    so_far = Window.partitionBy(*led.FINGERPRINT).orderBy("as_of")
+    return runs.withColumn("attempt", F.row_number().over(so_far).cast("long")).select(
+        "as_of", *led.FINGERPRINT, "status", "attempt", "archive_path"
+    )
 
 
 def sweep(

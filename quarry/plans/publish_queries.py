@@ -39,22 +39,21 @@ def publish_snapshot(
     frames = admq.delivery_frames(spark, data_dir)
     outputs = runner.DeliveryOutputs(fresh_dir(spark, "admissions", "rows"))
     runner.run(spark, frames, outputs)
-    clean = snapshot.publish_delivery_csv(
-        spark, outputs.clean, target_root, prefix, "clean", frames.processed.columns
-    )
-    invalid = snapshot.publish_delivery_csv(
-        spark, outputs.invalid, target_root, prefix, "invalid", frames.quarantine.columns
-    )
-    snapshot.publish_delivery_json(spark, outputs.summary, target_root, prefix, "summary")
+    target = runner.DeliveryOutputs(f"{target_root.rstrip('/')}/{prefix.strip('/')}")
+    columns = {"clean": frames.processed.columns, "invalid": frames.quarantine.columns}
+    snapshot.publish_deliveries(spark, outputs, target, columns)
     names = frames.validation.select(
         "source_file", out.delivery_name(F.col("source_file")).alias(out.DELIVERY_COLUMN)
     )
+    live = out.live(spark, target.ledger)
     parts = []
-    for dataset, path in (("admissions_clean", clean), ("admissions_invalid", invalid)):
-        counts = snapshot.delivery_counts(spark, path)
+    for name in ("clean", "invalid"):
+        counts = out.read_csv(spark, getattr(target, name), columns[name], live).groupBy(out.DELIVERY_COLUMN).agg(
+            F.count(F.lit(1)).alias("row_count")
+        )
         parts.append(
             names.join(counts, out.DELIVERY_COLUMN).select(
-                F.lit(dataset).alias("dataset"), "source_file", "row_count"
+                F.lit(f"admissions_{name}").alias("dataset"), "source_file", "row_count"
             )
         )
     return trip_counts.unionByName(parts[0]).unionByName(parts[1])

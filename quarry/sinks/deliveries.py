@@ -1,8 +1,10 @@
 """Per-delivery outputs: clean and quarantine CSV, JSON run summary, ledger records.
 
-Each output is one dataset partitioned by delivery (``delivery=<file name>``) and
-written with dynamic partition overwrite, so rerunning a delivery replaces its own
-folder and nothing else, and a replayed micro-batch adds nothing.
+Each output is one dataset partitioned by delivery and run
+(``delivery=<file name>/run=<run id>``). A run only writes folders of its own, and its
+last ledger records say that it counts. Readers follow the ledger (``live``), so a rerun
+replaces all outputs of a delivery at once, also those that it no longer has, and until
+then the earlier run stays in force. A replayed micro-batch writes the same folders again.
 """
 
 from __future__ import annotations
@@ -12,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import escape_formula
+from quarry.sources.ledger import last_finished
 
 DELIVERY_COLUMN = "delivery"
+RUN_COLUMN = "run"
 
 # CSV as RFC 4180 expects it: quotes doubled, white space kept, NULL as an empty
 # field and the empty string as "".
@@ -53,6 +57,15 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("summary_path", T.StringType()),
     ]
 )
+#: Records of this library also tell why a run failed, and name its folders and file version.
+RECORD_SCHEMA = T.StructType(
+    [
+        *LEDGER_SCHEMA.fields,
+        T.StructField("reason", T.StringType()),
+        T.StructField(DELIVERY_COLUMN, T.StringType()),
+        T.StructField("version", T.LongType()),
+    ]
+)
 
 
 def delivery_name(source_file: Column) -> Column:
@@ -72,47 +85,67 @@ def escape_text(df: DataFrame) -> DataFrame:
     )
 
 
-def _partitioned_writer(df: DataFrame):
-    """Writer with one folder per delivery.
+def _partitioned_writer(df: DataFrame, run: int):
+    """Writer with one folder per delivery and run.
 
     The ``rebalance`` hint clusters rows by delivery so each folder gets few files,
     while AQE splits a delivery that is too big for one task and merges small ones.
     """
     return (
-        df.withColumn(DELIVERY_COLUMN, delivery_name(F.col("source_file")))
+        df.withColumn(RUN_COLUMN, F.lit(run).cast("long"))
         .hint("rebalance", DELIVERY_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DELIVERY_COLUMN)
+        .partitionBy(DELIVERY_COLUMN, RUN_COLUMN)
     )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV, formula-escaped, one folder per delivery."""
-    _partitioned_writer(escape_text(df)).options(**CSV_WRITE_OPTIONS).csv(path)
+def _named(df: DataFrame) -> DataFrame:
+    return df.withColumn(DELIVERY_COLUMN, delivery_name(F.col("source_file")))
+
+
+def write_csv(df: DataFrame, path: str, run: int = 0) -> None:
+    """Headed CSV, formula-escaped."""
+    _partitioned_writer(_named(escape_text(df)), run).options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def write_parquet(df: DataFrame, path: str, run: int = 0) -> None:
+    """Typed rows, Snappy Parquet."""
+    _partitioned_writer(_named(df), run).option("compression", "snappy").parquet(path)
+
+
+def write_summary(summary: DataFrame, path: str, counters: list[str], run: int = 0) -> None:
+    """One JSON object per delivery holding exactly the integer counters."""
+    _partitioned_writer(_named(summary).select(DELIVERY_COLUMN, *counters), run).json(path)
+
+
+def _in_force(df: DataFrame, live: DataFrame | None) -> DataFrame:
+    """Rows of the runs in force; of every run if ``live`` is not given."""
+    if live is not None:
+        df = df.withColumn(RUN_COLUMN, F.col(RUN_COLUMN).cast("long")).join(
+            live.select(DELIVERY_COLUMN, RUN_COLUMN), [DELIVERY_COLUMN, RUN_COLUMN], "left_semi"
+        )
+    return df.drop(RUN_COLUMN)
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Typed rows, Snappy Parquet, one folder per delivery."""
-    _partitioned_writer(df).option("compression", "snappy").parquet(path)
+def _with_folders(fields: list[T.StructField]) -> T.StructType:
+    """A dataset's own columns and those of its folders; naming all lets an empty dataset be read."""
+    return T.StructType([*fields, *[T.StructField(c, T.StringType()) for c in (DELIVERY_COLUMN, RUN_COLUMN)]])
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read typed rows back with their own schema (the delivery folder column dropped)."""
-    full = T.StructType(list(schema.fields) + [T.StructField(DELIVERY_COLUMN, T.StringType())])
-    return spark.read.schema(full).parquet(path).select(*[f.name for f in schema.fields])
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType, live: DataFrame | None = None) -> DataFrame:
+    """Read typed rows back with their own schema."""
+    rows = spark.read.schema(_with_folders(schema.fields)).parquet(path)
+    return _in_force(rows, live).select(*[f.name for f in schema.fields])
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read written CSV back; with no schema every column is text."""
-    reader = spark.read.options(**CSV_READ_OPTIONS)
-    if schema is not None:
-        full = T.StructType(list(schema.fields) + [T.StructField(DELIVERY_COLUMN, T.StringType())])
-        reader = reader.schema(full)
-    return reader.csv(path)
+def read_csv(spark: SparkSession, path: str, columns: list[str], live: DataFrame | None = None) -> DataFrame:
+    """Read written CSV back as text, with the folder of each row's delivery."""
+    schema = _with_folders([T.StructField(c, T.StringType()) for c in columns])
+    return _in_force(spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path), live)
 
 
-def read_csv_exact(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_csv_exact(spark: SparkSession, path: str, columns: list[str], live: DataFrame | None = None) -> DataFrame:
     """Read written CSV back as text, exactly: NULL stays NULL and '' stays ''.
 
     Spark's CSV reader turns a quoted empty field into NULL, so the files are read
@@ -120,8 +153,8 @@ def read_csv_exact(spark: SparkSession, path: str, columns: list[str]) -> DataFr
     """
     from quarry.sources.files import csv_fields, csv_records
 
-    files = spark.read.text(path, wholetext=True)
-    records = files.select(DELIVERY_COLUMN, F.posexplode(csv_records(F.col("value"))).alias("_i", "_r"))
+    text = spark.read.schema(_with_folders([T.StructField("value", T.StringType())])).text(path, wholetext=True)
+    records = _in_force(text, live).select(DELIVERY_COLUMN, F.posexplode(csv_records(F.col("value"))).alias("_i", "_r"))
     data = records.where(F.col("_i") > 0).select(
         DELIVERY_COLUMN, csv_fields(F.col("_r"), empty_as_null=True).alias("_f")
     )
@@ -130,24 +163,10 @@ def read_csv_exact(spark: SparkSession, path: str, columns: list[str]) -> DataFr
     )
 
 
-def write_summary(summary: DataFrame, path: str, counters: list[str]) -> None:
-    """One JSON object per delivery holding exactly the integer counters."""
-    (
-        summary.select(delivery_name(F.col("source_file")).alias(DELIVERY_COLUMN), *counters)
-        .hint("rebalance", DELIVERY_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DELIVERY_COLUMN)
-        .json(path)
-    )
-
-
-def read_summary_text(spark: SparkSession, path: str) -> DataFrame:
-    """Written summaries as (delivery, JSON text) lines."""
-    schema = T.StructType(
-        [T.StructField("value", T.StringType()), T.StructField(DELIVERY_COLUMN, T.StringType())]
-    )
-    return spark.read.schema(schema).text(path)
+def read_summary_text(spark: SparkSession, path: str, live: DataFrame | None = None) -> DataFrame:
+    """Written summaries as (JSON text, delivery) lines."""
+    text = spark.read.schema(_with_folders([T.StructField("value", T.StringType())])).text(path)
+    return _in_force(text, live)
 
 
 def ledger_records(
@@ -158,7 +177,8 @@ def ledger_records(
 ) -> DataFrame:
     """Ledger rows for deliveries (``source_file`` plus optional fingerprint columns).
 
-    A ``path`` column names the file where ``source_file`` names one version of it.
+    A ``path`` column names the file where ``source_file`` names one version of it, and
+    ``file_id`` the version. ``reason`` tells why a run failed.
     """
     cols = set(deliveries.columns)
     path = F.coalesce("path", "source_file") if "path" in cols else F.col("source_file")
@@ -179,19 +199,27 @@ def ledger_records(
             (paths[k] if k in paths else F.lit(None).cast("string")).alias(k)
             for k in ("archive_path", "clean_path", "quarantine_path", "summary_path")
         ],
+        col_or_null("reason", "string").alias("reason"),
+        delivery_name(F.col("source_file")).alias("delivery"),
+        col_or_null("file_id", "long").alias("version"),
     )
-    entry = F.xxhash64(F.lit(batch_id), F.col("path"), F.col("status"), F.col("sha256"))
+    entry = F.xxhash64(F.lit(batch_id), F.col("path"), F.col("status"), F.col("sha256"), F.col("version"))
     return rec.select(
         entry.alias("entry_id"),
         F.lit(batch_id).cast("long").alias("batch_id"),
-        *[f.name for f in LEDGER_SCHEMA.fields[2:]],
+        *[f.name for f in RECORD_SCHEMA.fields[2:]],
     )
 
 
 def append_ledger(records: DataFrame, path: str) -> None:
     """Append records; readers take the latest state per fingerprint."""
-    records.select(*[f.name for f in LEDGER_SCHEMA.fields]).write.mode("append").parquet(path)
+    records.select(*[f.name for f in RECORD_SCHEMA.fields]).write.mode("append").parquet(path)
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    return spark.read.schema(RECORD_SCHEMA).parquet(path)
+
+
+def live(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """The run in force for each path: its last finished one, with ``delivery`` and ``run``."""
+    return last_finished(read_ledger(spark, ledger_path)).withColumnRenamed("batch_id", RUN_COLUMN)

@@ -1,7 +1,7 @@
 """Publish outputs to a storage location: any file system Spark can write to.
 
 Trip output goes under ``<root>/<prefix>/<UTC run time>/``; delivery outputs go
-under ``<root>/<prefix>/`` and replace folders of the same delivery. Writes go
+under ``<root>/<prefix>/`` and take the place of earlier ones. Writes go
 through Spark's committers, so an upload error fails the job instead of being
 swallowed.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sinks import deliveries as out
+from quarry.sinks.layout import DeliveryOutputs
 from quarry.sinks.parquet import read_partitioned, write_partitioned
 
 
@@ -27,39 +28,28 @@ def publish_trips(spark: SparkSession, source: str, schema, root: str, prefix: s
     return target
 
 
-def publish_delivery_csv(
-    spark: SparkSession, source: str, root: str, prefix: str, name: str, columns: list[str]
-) -> str:
-    """Copy a per-delivery CSV dataset value for value, replacing same-named delivery folders.
+def publish_deliveries(spark: SparkSession, outputs: DeliveryOutputs, target: DeliveryOutputs, columns: dict[str, list[str]]) -> None:
+    """Copy the outputs in force of every delivery, value for value, and the ledger records that name them.
 
-    Cells are read back exactly (NULL and '' kept apart) and written with the same
-    CSV options; they are already escaped, so they are not escaped again.
+    ``columns`` names the columns of ``clean`` and ``invalid``. The copy can be read like the
+    original: what an earlier copy held of a delivery is out of force, also if nothing replaces it.
     """
-    target = f"{root.rstrip('/')}/{prefix.strip('/')}/{name}"
-    rows = out.read_csv_exact(spark, source, columns)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(out.DELIVERY_COLUMN)
-        .options(**out.CSV_WRITE_OPTIONS)
-        .csv(target)
-    )
-    return target
-
-
-def publish_delivery_json(spark: SparkSession, source: str, root: str, prefix: str, name: str) -> str:
-    target = f"{root.rstrip('/')}/{prefix.strip('/')}/{name}"
-    text = out.read_summary_text(spark, source)
-    (
-        text.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(out.DELIVERY_COLUMN)
-        .text(target)
-    )
-    return target
-
-
-def delivery_counts(spark: SparkSession, path: str) -> DataFrame:
-    return out.read_csv(spark, path).groupBy(out.DELIVERY_COLUMN).agg(
-        F.count(F.lit(1)).alias("row_count")
+    ledger = out.read_ledger(spark, outputs.ledger)
+    last = out.live(spark, outputs.ledger).checkpoint(eager=True)
+    for name in ("clean", "invalid"):
+        # Cells are escaped already, so they are not escaped again.
+        rows = out.read_csv_exact(spark, getattr(outputs, name), columns[name], last)
+        _copy(rows, last).options(**out.CSV_WRITE_OPTIONS).csv(getattr(target, name))
+    _copy(out.read_summary_text(spark, outputs.summary, last), last).text(target.summary)
+    records = ledger.withColumnRenamed("batch_id", out.RUN_COLUMN).where(F.col("status") != "picked")
+    in_force = records.join(last.select("path", out.RUN_COLUMN, "version"), ["path", out.RUN_COLUMN], "left_semi")
+    stamped = in_force.withColumnRenamed(out.RUN_COLUMN, "batch_id").withColumn("event_at", F.current_timestamp())
+    out.append_ledger(stamped, target.ledger)
+
+
+def _copy(rows: DataFrame, live: DataFrame):
+    runs = live.select(out.DELIVERY_COLUMN, out.RUN_COLUMN)
+    return (
+        rows.join(runs, out.DELIVERY_COLUMN).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy(out.DELIVERY_COLUMN, out.RUN_COLUMN)
     )

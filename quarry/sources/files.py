@@ -114,6 +114,11 @@ def utc_instant(text: str):
     return F.lit(t).cast("timestamp")
 
 
+def version_name() -> Column:
+    """A name for one version of a path."""
+    return F.concat_ws("@", "path", F.unix_micros("modified_at").cast("string"), F.col("file_id").cast("string"))
+
+
 def current_versions(listing: DataFrame, as_of: str) -> DataFrame:
     """The folder at ``as_of``: per path, its latest version modified by then.
 
@@ -129,6 +134,11 @@ def current_versions(listing: DataFrame, as_of: str) -> DataFrame:
     return latest.select("path", "_v.*").select(*listing.columns)
 
 
+def size_reason(max_bytes: int = MAX_FILE_BYTES) -> Column:
+    """``empty`` or ``too_large`` for files whose size keeps them from being read, else NULL."""
+    return F.when(F.col("size_bytes") < 1, F.lit("empty")).when(F.col("size_bytes") > max_bytes, F.lit("too_large"))
+
+
 def eligibility_reason(
     m: DataFrame,
     as_of: str,
@@ -140,8 +150,7 @@ def eligibility_reason(
     return (
         F.when(folder_of(F.col("path")) != F.lit(folder.rstrip("/")), F.lit("not_in_folder"))
         .when(F.col("extension") != F.lit(ext), F.lit("extension"))
-        .when(F.col("size_bytes") < 1, F.lit("empty"))
-        .when(F.col("size_bytes") > max_bytes, F.lit("too_large"))
+        .otherwise(size_reason(max_bytes))
     )
 
 
@@ -150,6 +159,21 @@ def old_enough(as_of: str, min_age_seconds: int = MIN_AGE_SECONDS) -> Column:
     return ready_at <= utc_instant(as_of)
 
 
+def eligible_versions(
+    listed: DataFrame,
+    as_of: str,
+    folder: str = DEFAULT_FOLDER,
+    ext: str = DEFAULT_EXTENSION,
+    max_bytes: int = MAX_FILE_BYTES,
+    min_age_seconds: int = MIN_AGE_SECONDS,
+) -> DataFrame:
+    """Rows of a manifest that are ready at ``as_of``: the current version of each path."""
+    m = current_versions(listed, as_of)
+    return m.where(
+        eligibility_reason(m, as_of, folder, ext, max_bytes).isNull() & old_enough(as_of, min_age_seconds)
+    )
+
+
 def eligible(
     files: DataFrame,
     as_of: str = DEFAULT_AS_OF,
@@ -164,11 +188,7 @@ def eligible(
     The ordering runs on the narrow manifest; use ``with_content`` to add the text.
     Jobs that process every eligible file anyway pass ``ordered=False`` and skip it.
     """
-    m = current_versions(manifest(files), as_of)
-    ok = m.where(
-        eligibility_reason(m, as_of, folder, ext, max_bytes).isNull()
-        & old_enough(as_of, min_age_seconds)
-    )
+    ok = eligible_versions(manifest(files), as_of, folder, ext, max_bytes, min_age_seconds)
     if not ordered:
         return ok
     return with_ordinal(ok, [F.col("modified_at"), F.col("path"), F.col("file_id")], "pick_order")

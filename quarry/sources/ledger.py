@@ -35,6 +35,18 @@ def latest_state(ledger: DataFrame) -> DataFrame:
     )
 
 
+def last_finished(ledger: DataFrame) -> DataFrame:
+    """The last run of each path that succeeded or failed: its outputs are those in force.
+
+    Run ids must grow. Of versions of a path that one run processed together, the latest counts.
+    """
+    done = ledger.where(F.col("status").isin("succeeded", "failed"))
+    last = F.max_by(
+        F.struct("delivery", "batch_id", "status", "reason", "version"), F.struct("batch_id", "modified_at", "version", "event_at")
+    )
+    return done.groupBy("path").agg(last.alias("_l")).select("path", "_l.*")
+
+
 def stalled(ledger: DataFrame) -> DataFrame:
     """Fingerprints whose latest state is ``picked`` or ``failed``: a rerun must redo them."""
     s = latest_state(ledger)

@@ -70,7 +70,11 @@ def triggers(sightings: DataFrame, window_seconds: float = WINDOW_SECONDS) -> Da
     once = sightings.dropDuplicates(["event_id"])
     marked = once.select(
         "event_id", "seen_at", "path", "sha256",
-        F.to_json(F.struct(*FINGERPRINT), {"ignoreNullFields": "false"}).alias("mark"),
+        # As a number, the time keeps its microseconds, which JSON text would drop.
+        F.to_json(
+            F.struct(*[F.unix_micros(c).alias(c) if c == "modified_at" else c for c in FINGERPRINT]),
+            {"ignoreNullFields": "false"},
+        ).alias("mark"),
         F.unix_micros("seen_at").alias("at"),
     )
     ordered = marked.repartition("mark").sortWithinPartitions("mark", "at", "event_id")

@@ -7,8 +7,8 @@ inside ``foreachBatch``:
 
 * the checkpoint remembers which paths were taken, so a restart repeats no file,
   and files already present are taken first, oldest first;
-* each file's outputs are replaced by dynamic partition overwrite, so a replayed
-  batch (``foreachBatch`` is at-least-once) adds nothing;
+* only the outputs of a file's last run are in force, so a replayed batch
+  (``foreachBatch`` is at-least-once) adds nothing;
 * consumed files are moved to the archive folder (keeping their full path below
   it) only after the batch's outputs and ledger records are committed; the
   source ignores missing files, so a batch replayed after a crash between the
@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans import admissions as runner
 from quarry.plans import files as plan
+from quarry.sinks import deliveries as out
 from quarry.sinks.archive import move_files
 from quarry.sources import files as src
 
@@ -61,7 +62,7 @@ def landing_stream(
 
 
 def process_arrivals(
-    spark: SparkSession, arrivals: DataFrame, outputs: runner.DeliveryOutputs, batch_id: int
+    spark: SparkSession, arrivals: DataFrame, outputs: runner.DeliveryOutputs
 ) -> None:
     """Run the delivery job on one micro-batch of arrived files."""
     files = arrivals.select(
@@ -71,7 +72,7 @@ def process_arrivals(
     ok = m.where(F.col("size_bytes").between(1, src.MAX_FILE_BYTES)).join(
         files.select("file_id", "content"), "file_id"
     )
-    plan.ingest(spark, ok, outputs, batch_id)
+    plan.ingest(spark, ok, outputs)
 
 
 def start(
@@ -90,7 +91,7 @@ def start(
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if not batch.isEmpty():
-                process_arrivals(batch.sparkSession, batch, outputs, epoch)
+                process_arrivals(batch.sparkSession, batch, outputs)
                 if archive_dir:
                     consumed = (r.path for r in batch.select("path").toLocalIterator())
                     move_files(batch.sparkSession, consumed, archive_dir)
@@ -106,6 +107,4 @@ def start(
 
 def published(spark: SparkSession, outputs: runner.DeliveryOutputs, schema) -> DataFrame:
     """Clean rows the stream has published so far, typed."""
-    from quarry.sinks.deliveries import read_parquet
-
-    return read_parquet(spark, outputs.published, schema)
+    return out.read_parquet(spark, outputs.published, schema, out.live(spark, outputs.ledger))

@@ -12,7 +12,7 @@ A replayed batch replaces its own list and outputs, so it adds nothing.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,22 +23,13 @@ from quarry.sources import files as src
 ARRIVAL = "file_id long, path string, modified_at timestamp, batch long"
 
 
-def _version() -> Column:
-    """Name of one version of a path."""
-    return F.concat_ws("@", "path", F.unix_micros("modified_at").cast("string"), F.col("file_id").cast("string"))
-
-
 def _arrivals(outputs: runner.DeliveryOutputs) -> str:
     return f"{outputs.root}/arrivals"
 
 
 def process(spark: SparkSession, arrived: DataFrame, outputs: runner.DeliveryOutputs, batch_id: int) -> None:
     """Run the delivery job on every version that arrived in one batch."""
-    listed = src.manifest(arrived)
-    unfit = (F.col("size_bytes") < 1) | (F.col("size_bytes") > src.MAX_FILE_BYTES)
-    plan.record_rejections(arrived, listed.where(unfit).select("file_id", "path"), outputs.ledger, batch_id)
-    fit = src.with_content(listed.where(~unfit), arrived).withColumn("version", _version())
-    plan.ingest(spark, fit, outputs, batch_id, delivery="version")
+    plan.ingest_versions(spark, arrived, outputs, batch_id)
     (
         arrived.select("file_id", "path", "modified_at", F.lit(batch_id).cast("long").alias("batch"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
@@ -75,6 +66,6 @@ def published(spark: SparkSession, outputs: runner.DeliveryOutputs, schema: str)
     """Clean rows of each path's latest version; ``schema`` is that of the published rows."""
     arrived = spark.read.schema(ARRIVAL).parquet(_arrivals(outputs))
     latest = arrived.groupBy("path").agg(F.max(F.struct("modified_at", "file_id")).alias("last"))
-    latest = latest.select("path", "last.*").select("path", _version().alias("source_file"))
+    latest = latest.select("path", "last.*").select("path", src.version_name().alias("source_file"))
     rows = spark.read.schema(schema).parquet(outputs.published)
     return rows.join(latest, "source_file").withColumn("source_file", F.col("path")).drop("path")
