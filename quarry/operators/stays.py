@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.admissions import date_text
+
 STAY = ["patient_id", "admission_date", "discharge_date"]
 READMISSION_DAYS = 30
 
@@ -49,3 +51,30 @@ def ward_census(stays: DataFrame) -> DataFrame:
     return present.groupBy("ward", "day").agg(
         F.count(F.lit(1)).alias("patients"), F.sum("admissions").alias("admissions"), F.sum("discharges").alias("discharges")
     )
+
+
+def line_fate(flagged: DataFrame, order: list[str], audit: DataFrame, register: DataFrame) -> DataFrame:
+    """The end of every delivered line: quarantined, duplicate, withheld, superseded or current.
+
+    ``successor_row_id`` is the line that was kept for a duplicate, or that the register has
+    for a superseded one. ``flagged`` holds all lines, ``register`` one row per stay.
+    """
+    lines = flagged.select("row_id", "source_file", "line_no", "valid", *STAY)
+    nothing = F.lit(None).cast("long")
+    invalid = lines.where(~F.col("valid")).select(
+        "row_id", "source_file", "line_no", F.lit("quarantined").alias("fate"), nothing.alias("successor_row_id")
+    )
+    valid = lines.where("valid")
+    key = ["source_file", *STAY]
+    first = valid.groupBy(*key).agg(F.min_by("row_id", F.struct(*order)).alias("kept"))
+    days = [date_text(F.col(c)).alias(c) if c != "patient_id" else c for c in STAY]
+    traced = (
+        valid.join(first, key)
+        .select("row_id", "source_file", "line_no", "kept", *days)
+        .join(audit.select("source_file", "passed"), "source_file")
+        .join(register.select(*STAY, F.col("row_id").alias("now")), STAY, "left")
+    )
+    repeated, replaced = F.col("kept") != F.col("row_id"), F.col("passed") & (F.col("now") != F.col("row_id"))
+    fate = F.when(repeated, "duplicate").when(~F.col("passed"), "withheld").when(replaced, "superseded").otherwise("current")
+    successor = F.when(repeated, F.col("kept")).when(replaced, F.col("now"))
+    return invalid.union(traced.select("row_id", "source_file", "line_no", fate, successor))

@@ -417,7 +417,7 @@ _RULES = {
     ) + ", false)",
 }
 _VALID = " AND ".join(_RULES.values())
-_FLAGGED = (
+FLAGGED_SQL = (
     "SELECT *, " + ", ".join(f"{v} AS {k}" for k, v in _RULES.items())
     + f", {_VALID} AS valid FROM ({CLEAN_ADMISSION_CELLS_SQL})"
 )
@@ -444,16 +444,16 @@ FORMAT_ADMISSION_DATES_SQL = (
     f"SELECT row_id, strftime({_ts('admission_date')}, '%Y-%m-%d') AS admission_date, "
     f"strftime({_ts('discharge_date')}, '%Y-%m-%d') AS discharge_date FROM admission_rows"
 )
-RULE_ALLOWED_VALUES_SQL = f"SELECT row_id, gender_ok, readmission_ok FROM ({_FLAGGED})"
-RULE_ID_PATTERNS_SQL = f"SELECT row_id, patient_ok, doctor_ok FROM ({_FLAGGED})"
-RULE_NUMERIC_BOUNDS_SQL = f"SELECT row_id, age_ok, cost_ok FROM ({_FLAGGED})"
-RULE_DATE_ORDER_SQL = f"SELECT row_id, dates_ok FROM ({_FLAGGED})"
-RULE_REQUIRED_TEXT_SQL = f"SELECT row_id, text_ok FROM ({_FLAGGED})"
-SPLIT_VALID_INVALID_SQL = f"SELECT row_id, source_file, valid FROM ({_FLAGGED})"
+RULE_ALLOWED_VALUES_SQL = f"SELECT row_id, gender_ok, readmission_ok FROM ({FLAGGED_SQL})"
+RULE_ID_PATTERNS_SQL = f"SELECT row_id, patient_ok, doctor_ok FROM ({FLAGGED_SQL})"
+RULE_NUMERIC_BOUNDS_SQL = f"SELECT row_id, age_ok, cost_ok FROM ({FLAGGED_SQL})"
+RULE_DATE_ORDER_SQL = f"SELECT row_id, dates_ok FROM ({FLAGGED_SQL})"
+RULE_REQUIRED_TEXT_SQL = f"SELECT row_id, text_ok FROM ({FLAGGED_SQL})"
+SPLIT_VALID_INVALID_SQL = f"SELECT row_id, source_file, valid FROM ({FLAGGED_SQL})"
 VALIDATION_COUNTS_SQL = (
     "SELECT source_file, CAST(count(*) AS BIGINT) AS total_rows, "
     "CAST(count_if(valid) AS BIGINT) AS valid_rows, CAST(count_if(NOT valid) AS BIGINT) AS invalid_rows "
-    f"FROM ({_FLAGGED}) GROUP BY source_file"
+    f"FROM ({FLAGGED_SQL}) GROUP BY source_file"
 )
 
 _STAY = (
@@ -474,14 +474,14 @@ def _cpd(cost: str, stay: str) -> str:
     )
 
 
-LENGTH_OF_STAY_DAYS_SQL = f"SELECT row_id, {_STAY} AS length_of_stay_days FROM ({_FLAGGED}) WHERE valid"
-AGE_GROUP_SQL = f"SELECT row_id, {_AGE_GROUP} AS age_group FROM ({_FLAGGED}) WHERE valid"
+LENGTH_OF_STAY_DAYS_SQL = f"SELECT row_id, {_STAY} AS length_of_stay_days FROM ({FLAGGED_SQL}) WHERE valid"
+AGE_GROUP_SQL = f"SELECT row_id, {_AGE_GROUP} AS age_group FROM ({FLAGGED_SQL}) WHERE valid"
 COST_PER_DAY_SQL = (
-    f"SELECT row_id, {_cpd('cost_eur', _STAY)} AS cost_per_day FROM ({_FLAGGED}) WHERE valid"
+    f"SELECT row_id, {_cpd('cost_eur', _STAY)} AS cost_per_day FROM ({FLAGGED_SQL}) WHERE valid"
 )
 _RANKED = (
     f"SELECT *, row_number() OVER (PARTITION BY source_file, patient_id, admission_date, "
-    f"discharge_date ORDER BY line_no, row_id) AS rk FROM ({_FLAGGED}) WHERE valid"
+    f"discharge_date ORDER BY line_no, row_id) AS rk FROM ({FLAGGED_SQL}) WHERE valid"
 )
 DEDUP_KEEP_FIRST_SQL = f"SELECT row_id, source_file, line_no FROM ({_RANKED}) WHERE rk = 1"
 ADMISSIONS_PROCESSED_SQL = f"""
@@ -597,14 +597,14 @@ def _rule_pass(name: str, flag: str | None) -> str:
 
 RULE_FAILURE_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT source_file, '{n}' AS rule, CAST(count_if(NOT {_rule_pass(n, f)}) AS BIGINT) AS failed_rows "
-    f"FROM ({_FLAGGED}) GROUP BY source_file"
+    f"FROM ({FLAGGED_SQL}) GROUP BY source_file"
     for n, f in _RULE_NAMES
 )
 QUARANTINE_WITH_REASONS_SQL = (
     "SELECT f.row_id, f.source_file, f.line_no, r.raw_age, r.raw_cost_eur, "
     "f.age, f.cost_eur, list_filter(["
     + ", ".join(f"CASE WHEN NOT {_rule_pass(n, fl)} THEN '{n}' END" for n, fl in _RULE_NAMES)
-    + f"], lambda x: x IS NOT NULL) AS failed_rules FROM ({_FLAGGED}) f "
+    + f"], lambda x: x IS NOT NULL) AS failed_rules FROM ({FLAGGED_SQL}) f "
     "JOIN (SELECT row_id, age AS raw_age, cost_eur AS raw_cost_eur FROM admission_rows) r "
     "USING (row_id) WHERE NOT f.valid"
 )

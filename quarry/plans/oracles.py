@@ -9,9 +9,9 @@ from __future__ import annotations
 
 
 def oracle_sql() -> dict[str, str]:
-    from quarry.plans import admission_queries, file_queries, trip_queries
+    from quarry.plans import admission_queries, file_queries, stay_queries, trip_queries
 
     out: dict[str, str] = {}
-    for module in (trip_queries, admission_queries, file_queries):
+    for module in (trip_queries, admission_queries, file_queries, stay_queries):
         out.update(getattr(module, "REFERENCE_SQL", {}))
     return out

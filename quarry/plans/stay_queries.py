@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import stays
+from quarry.operators.deliveries import DeliveryFrames
+from quarry.plans import admission_queries as admissions
 from quarry.plans.admission_queries import delivery_frames
-from quarry.workspace import work_root
+from quarry.sinks import register
+from quarry.workspace import fresh_dir, work_root
 
 
 def _stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,3 +25,55 @@ def readmissions_within_30_days(spark: SparkSession, data_dir: str) -> DataFrame
 def ward_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients present, admitted and discharged per ward and day."""
     return stays.ward_census(_stays(spark, data_dir))
+
+
+def _registered(spark: SparkSession, done: DeliveryFrames, root: str | None) -> DataFrame:
+    """Merge all deliveries into a register and read its current records."""
+    at = root or fresh_dir(spark, "admissions", "register")
+    register.create(spark, at)
+    register.merge(spark, at, done.validation.select("source_file"), done.published)
+    return register.current(register.stored(spark, at))
+
+
+def admission_register(spark: SparkSession, data_dir: str, register_root: str | None = None) -> DataFrame:
+    """The current record of every stay, from the register that all deliveries are merged into."""
+    work_root(spark)
+    return _registered(spark, delivery_frames(spark, data_dir).materialized(), register_root)
+
+
+def admission_line_fate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every delivered line, and which line took its place."""
+    work_root(spark)
+    frames = delivery_frames(spark, data_dir)
+    done = frames.materialized()
+    return stays.line_fate(frames.flagged, admissions.ORDER, done.audit, _registered(spark, done, None))
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+# Each statement states what the query of the same name returns, over a view ``admission_rows``.
+
+ADMISSION_REGISTER_SQL = f"""
+SELECT patient_id, admission_date, discharge_date, arg_max(row_id, source_file) AS row_id, max(source_file) AS source_file,
+       arg_max(diagnosis, source_file) AS diagnosis, arg_max(ward, source_file) AS ward,
+       arg_max(doctor_id, source_file) AS doctor_id, arg_max(cost_eur, source_file) AS cost_eur,
+       arg_max(readmission, source_file) AS readmission, count(DISTINCT source_file) AS deliveries,
+       count(DISTINCT (diagnosis, ward, doctor_id, cost_eur)) > 1 AS corrected
+FROM ({admissions.ADMISSIONS_DELIVERY_RUN_SQL}) GROUP BY ALL"""
+ADMISSION_LINE_FATE_SQL = f"""
+WITH ranked AS (
+  SELECT *, first_value(row_id) OVER (PARTITION BY valid, source_file, patient_id, admission_date, discharge_date
+                                      ORDER BY line_no, row_id) AS kept
+  FROM ({admissions.FLAGGED_SQL})),
+now AS (
+  SELECT f.*, a.passed, r.row_id AS current_id
+  FROM ranked f JOIN ({admissions.ADMISSIONS_AUDIT_SQL}) a USING (source_file)
+  LEFT JOIN ({ADMISSION_REGISTER_SQL}) r ON r.patient_id = f.patient_id
+   AND r.admission_date = strftime(f.admission_date, '%Y-%m-%d') AND r.discharge_date = strftime(f.discharge_date, '%Y-%m-%d'))
+SELECT row_id, source_file, line_no,
+       CASE WHEN NOT valid THEN 'quarantined' WHEN kept <> row_id THEN 'duplicate' WHEN NOT passed THEN 'withheld'
+            WHEN current_id <> row_id THEN 'superseded' ELSE 'current' END AS fate,
+       CASE WHEN NOT valid THEN NULL WHEN kept <> row_id THEN kept WHEN passed AND current_id <> row_id THEN current_id END
+         AS successor_row_id
+FROM now"""
+
+REFERENCE_SQL = {"admission_register": ADMISSION_REGISTER_SQL, "admission_line_fate": ADMISSION_LINE_FATE_SQL}

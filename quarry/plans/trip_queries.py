@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import trip_enrich, trip_rules
+from quarry.operators import trip_enrich, trip_fares, trip_months, trip_rules
 from quarry.plans import trips as job
 from quarry.sinks.findings import read_findings, store_failures
 from quarry.sinks.parquet import republish
@@ -293,6 +293,37 @@ def trip_zone_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trip_late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How trips that arrive in later month files change months that were reported already."""
+    return trip_months.restatement(job.passing(_trips(spark, data_dir))[0])
+
+
+def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, bounds and quantiles of every numeric column per month file."""
+    return trip_months.column_profile(_trips(spark, data_dir))
+
+
+def trip_fare_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fares of the newest passing month beside what earlier months lead one to expect.
+
+    The model and its errors are stored under ``model_dir``, for months to come.
+    """
+    trips, files = job.passing(_trips(spark, data_dir))
+    columns = ["trip_id", "fare_amount", "trip_distance", "trip_duration_minutes", "tpep_pickup_datetime", *trip_fares.ZONES]
+    rides = trip_enrich.enrich(trips)
+    newest = F.col("source_file") == (files[-1] if files else "")
+    model = None
+    if len(files) > 1:
+        model = trip_fares.learn(trip_fares.usable(rides.where(~newest)).select(columns).checkpoint(eager=True))
+    if model is None:
+        return spark.createDataFrame([], "trip_id long, fare_amount float, expected_fare double")
+    root = model_dir or fresh_dir(spark, "trips", "fare_model")
+    model.save(root)
+    judged = trip_fares.expected(trip_fares.usable(rides.where(newest)), model).checkpoint(eager=True)
+    trip_fares.errors(judged, model).write.mode("overwrite").parquet(f"{root}/errors")
+    return judged
+
+
 # ---- reference SQL (DuckDB) -------------------------------------------------------
 # Each statement states what the query of the same name returns, over a view
 # ``taxi_trips``. Tests run them in DuckDB and compare the results with Spark's.
@@ -528,7 +559,20 @@ SELECT PULocationID AS pickup_zone, CAST(tpep_pickup_datetime AS DATE) AS pickup
        sum(total_amount) AS revenue
 FROM taxi_trips GROUP BY ALL"""
 
+TRIP_LATE_RESTATEMENT_SQL = f"""
+WITH once AS (
+  SELECT trip_id, any_value(source_file) AS source_file, any_value(total_amount) AS total_amount,
+         any_value(year(tpep_pickup_datetime)) AS py, any_value(month(tpep_pickup_datetime)) AS pm
+  FROM taxi_trips WHERE source_file IN (SELECT source_file FROM ({QUALITY_GATE_SQL}) WHERE passed) GROUP BY trip_id),
+added AS (SELECT py, pm, source_file, count(*) AS trips, coalesce(sum(total_amount), 0) AS revenue FROM once GROUP BY ALL)
+SELECT CAST(py AS SMALLINT) AS pickup_year, CAST(pm AS TINYINT) AS pickup_month, source_file, trips, revenue,
+       CAST(sum(trips) OVER w AS BIGINT) AS trips_to_date, sum(revenue) OVER w AS revenue_to_date,
+       TRY_CAST(regexp_extract(source_file, '_([0-9]{{4}})-([0-9]{{2}})[.]parquet$', 1) AS INT) * 12
+         + TRY_CAST(regexp_extract(source_file, '_([0-9]{{4}})-([0-9]{{2}})[.]parquet$', 2) AS INT) - py * 12 - pm AS months_late
+FROM added WINDOW w AS (PARTITION BY py, pm ORDER BY source_file)"""
+
 REFERENCE_SQL = {
+    "trip_late_restatement": TRIP_LATE_RESTATEMENT_SQL,
     "trip_zone_daily_quality": TRIP_ZONE_DAILY_QUALITY_SQL,
     "trip_duration_minutes": TRIP_DURATION_MINUTES_SQL,
     "average_speed_mph": AVERAGE_SPEED_MPH_SQL,

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import admission_queries, file_queries, trip_queries
+from quarry.plans import admission_queries, file_queries, stay_queries, trip_queries
 from tests.compare import assert_same, duck
 
-CASES = [(m, name) for m in (trip_queries, admission_queries, file_queries) for name in getattr(m, "REFERENCE_SQL", {})]
+CASES = [(m, name) for m in (trip_queries, admission_queries, file_queries, stay_queries) for name in getattr(m, "REFERENCE_SQL", {})]
 
 
 @pytest.fixture(scope="module")
