@@ -68,16 +68,19 @@ def connect(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> Da
     shared = members.join(crowded, "key", "left_semi").withColumn("label", F.col("id")).checkpoint()
     links = tested = labels = None
     for turn in range(CENTRE_ROUNDS + 1):
-        now = shared
         if labels is not None:
-            now = shared.join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("label"))
-        alike = now.groupBy("key", "label").agg(F.count(F.lit(1)).cast("double").alias("n"))
+            renamed = shared.select("key", "id").join(labels, "id", "left")
+            shared = renamed.select("key", "id", F.coalesce("component", "id").alias("label"))
+        alike = shared.groupBy("key", "label").agg(F.count(F.lit(1)).cast("double").alias("n"))
         apart = alike.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") ** 2).alias("joined"))
-        members_left, pairs_left = apart.where("n * n > joined").agg(
-            F.sum("n"), F.sum((F.col("n") ** 2 - F.col("joined")) / 2)
-        ).first()
+        apart = apart.where("n * n > joined").checkpoint()
+        members_left, pairs_left = apart.agg(F.sum("n"), F.sum((F.col("n") ** 2 - F.col("joined")) / 2)).first()
         if not pairs_left:
             break
+        if labels is not None:
+            # Buckets whose members are all connected need no further look.
+            shared = shared.join(apart, "key", "left_semi").checkpoint()
+        now = shared
         last = turn == CENTRE_ROUNDS or pairs_left <= PAIRS_PER_MEMBER * members_left
         if last:
             left = now.toDF("key", "a", "label_a")

@@ -32,17 +32,18 @@ from quarry.workspace import work_root
 SHINGLE_WORDS = 5
 #: Members shared, of 100 that either set has.
 SHARED_OF_100 = 85
-BUCKETS = 128
-BAND = 5
+#: Of texts that share 85 of 100 members, 0.9998 meet in a band; of those that share 80, 0.98; 60, 0.15.
+BUCKETS = 512
+BAND = 11
 MANTISSA = 10
 
 _EMPTY = np.uint16(0xFFFF)
-_TAIL = 57  # hash bits below the seven that choose a bucket
+_TAIL = 55  # hash bits below the nine that choose a bucket
 _random = np.random.default_rng(11)
 _BYTES = _random.integers(1, 2**63, 256, np.uint64) | np.uint64(1)
 _PLACES = _random.integers(1, 2**63, SHINGLE_WORDS, np.uint64) | np.uint64(1)
 _BANDS = _random.integers(1, 2**63, BAND, np.uint64) | np.uint64(1)
-_BORROW = np.stack([_random.permutation(BUCKETS) for _ in range(64)])
+_BORROW = np.stack([_random.permutation(BUCKETS) for _ in range(256)])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 
@@ -106,10 +107,9 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             members = shingle_set(text)
             # Order does not matter to a sum, so equal sets get equal marks.
             marks = [int((_mix(members ^ np.uint64(s)).sum(dtype=np.uint64)).view(np.int64)) for s in (1, 2)]
-            sketch = registers(members)
-            keys = band_keys(sketch).view(np.int64) if len(members) else None
-            rows.append((doc_id, len(members), *marks, sketch.tobytes(), keys))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "mark1", "mark2", "sketch", "keys"])
+            keys = band_keys(registers(members)).view(np.int64) if len(members) else None
+            rows.append((doc_id, len(members), *marks, keys))
+        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "mark1", "mark2", "keys"])
 
 
 def could_reach(a: pd.Series, b: pd.Series, threshold: float) -> pd.Series:
@@ -124,7 +124,10 @@ def could_reach(a: pd.Series, b: pd.Series, threshold: float) -> pd.Series:
 
 def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"id": batch["id"], "members": [shingle_set(t).tobytes() for t in batch["text"]]})
+        sets = [shingle_set(t) for t in batch["text"]]
+        yield pd.DataFrame({
+            "id": batch["id"], "sketch": [registers(s).tobytes() for s in sets], "members": [s.tobytes() for s in sets]
+        })
 
 
 def with_components(docs: DataFrame, shared_of_100: int = SHARED_OF_100) -> DataFrame:
@@ -132,11 +135,11 @@ def with_components(docs: DataFrame, shared_of_100: int = SHARED_OF_100) -> Data
     work_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketched = docs.mapInPandas(
-        _sketch, "doc_id long, n_shingles long, mark1 long, mark2 long, sketch binary, keys array<long>"
+        _sketch, "doc_id long, n_shingles long, mark1 long, mark2 long, keys array<long>"
     ).checkpoint()
     marks = ["n_shingles", "mark1", "mark2"]
     classes = sketched.where("n_shingles > 0").groupBy(*marks).agg(
-        F.min("doc_id").alias("id"), F.first("sketch").alias("sketch"), F.first("keys").alias("keys")
+        F.min("doc_id").alias("id"), F.first("keys").alias("keys")
     ).checkpoint()
 
     @F.pandas_udf("boolean")
@@ -164,8 +167,8 @@ def with_components(docs: DataFrame, shared_of_100: int = SHARED_OF_100) -> Data
             # The first pairs hold every id that shares a bucket, so texts are read once.
             ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
             texts = docs.withColumnRenamed("doc_id", "id").join(ids, "id", "left_semi")
-            sets.append(texts.mapInPandas(_members, "id long, members binary").checkpoint())
-        close = sides(pairs, classes, "sketch").where(near("of_a", "of_b")).select("a", "b")
+            sets.append(texts.mapInPandas(_members, "id long, sketch binary, members binary").checkpoint())
+        close = sides(pairs, sets[0], "sketch").where(near("of_a", "of_b")).select("a", "b")
         return sides(close, sets[0], "members").where(linked("of_a", "of_b")).select("a", "b").distinct()
 
     found = connect(classes.select("id", F.explode("keys").alias("key")), confirm)
