@@ -4,8 +4,9 @@ Comparing all pairs of a bucket would cost the square of its size, and a passage
 third of all documents share makes a bucket of that size. Components need fewer pairs:
 within each bucket, every member is first compared with one centre. Members that are now
 in the centre's component need no further comparison; the others try other centres. What
-is still apart after a few rounds is compared pair by pair, but only across components.
-So every pair that shares a bucket is either compared or already connected.
+is still apart after a few rounds is left to a search of the caller's own that misses no
+link, or compared pair by pair, but only across components. So every pair that shares a
+bucket is either compared or already connected.
 
 Between rounds a cheap label is enough: two members with one label are connected, though
 connected members may have two. Components proper are worked out once, at the end.
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 #: Rounds that compare members with one centre a bucket, before the rest is compared in full.
 CENTRE_ROUNDS = 5
+#: The same before a search of the caller's own.
+ROUNDS_BEFORE_SEARCH = 2
 #: The rest is compared sooner if it has no more pairs than this for each member of a bucket.
 PAIRS_PER_MEMBER = 3
 
@@ -57,17 +60,24 @@ def shared_labels(links: DataFrame) -> DataFrame:
     return nearest.join(further, "component").select("id", F.col("next").alias("component"))
 
 
-def connect(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+def connect(
+    members: DataFrame,
+    confirm: Callable[[DataFrame], DataFrame],
+    search: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame | None:
     """Components of the links that ``confirm`` finds among pairs that share a bucket.
 
     ``members`` has ``key`` and ``id``. ``confirm`` gets distinct pairs (a, b), a < b, and
-    returns those that are linked. Returns ``id`` and ``component`` for linked ids, or
+    returns those that are linked. ``search`` gets members (``id``, ``label``) whose buckets
+    are not all connected, and returns at least the linked pairs (a, b) of different labels
+    among them. Returns ``id`` and ``component`` for linked ids, or
     None if there is no link.
     """
     crowded = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     shared = members.join(crowded, "key", "left_semi").withColumn("label", F.col("id")).checkpoint()
     links = tested = labels = None
-    for turn in range(CENTRE_ROUNDS + 1):
+    rounds = ROUNDS_BEFORE_SEARCH if search else CENTRE_ROUNDS
+    for turn in range(rounds + 1):
         if labels is not None:
             renamed = shared.select("key", "id").join(labels, "id", "left")
             shared = renamed.select("key", "id", F.coalesce("component", "id").alias("label"))
@@ -81,8 +91,10 @@ def connect(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> Da
             # Buckets whose members are all connected need no further look.
             shared = shared.join(apart, "key", "left_semi").checkpoint()
         now = shared
-        last = turn == CENTRE_ROUNDS or pairs_left <= PAIRS_PER_MEMBER * members_left
-        if last:
+        last = turn == rounds or (search is None and pairs_left <= PAIRS_PER_MEMBER * members_left)
+        if last and search:
+            pairs = search(now.select("id", "label").distinct())
+        elif last:
             left = now.toDF("key", "a", "label_a")
             right = now.toDF("key", "b", "label_b")
             pairs = left.join(right, "key").where("a < b and label_a != label_b").select("a", "b")

@@ -12,6 +12,8 @@ sets share at least 85 of every 100 members of both.
 * Bands of registers that agree name candidates. Their similarity is estimated from the
   share of equal registers, corrected for registers that agree by chance; only pairs that
   could reach the threshold are confirmed on their full sets.
+* Where a large group shares a band but does not hang together, texts are compared if they
+  share one of their rarest members, which finds all links without trying all pairs.
 
 Texts that are null, empty or blank have an empty set and are near-duplicates of nothing.
 Sets are compared as 64-bit hashes of their members. Ties go to the smallest id.
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.linking import connect
@@ -130,6 +132,30 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
+def _explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for doc_id, label, members in zip(batch["id"], batch["label"], batch["members"]):
+            found = np.frombuffer(members, np.int64)
+            yield pd.DataFrame({"id": doc_id, "label": label, "size": len(found), "member": found})
+
+
+def rare_member_pairs(sets: DataFrame, shared_of_100: int) -> DataFrame:
+    """Pairs (a, b) of different labels that may reach the threshold, none missed.
+
+    ``sets`` has ``id``, ``label`` and ``members``. With members in one order, rarest first,
+    two sets that are similar enough share one of the first few: as many as a set may lack,
+    and one. What texts of a large group have in common is frequent and comes last.
+    """
+    members = sets.mapInPandas(_explode, "id long, label long, size long, member long")
+    counts = members.groupBy("member").agg(F.count("*").alias("n"))
+    rarest = Window.partitionBy("id").orderBy("n", "member")
+    ranked = members.join(counts, "member").withColumn("place", F.row_number().over(rarest))
+    first = ranked.where(f"place <= size - (size * {shared_of_100} + 99) div 100 + 1 and n > 1").checkpoint()
+    a, b = (first.select("member", F.col("id").alias(s), F.col("label").alias(f"label_{s}"), F.col("size").alias(f"size_{s}")) for s in "ab")
+    similar = f"least(size_a, size_b) * 100 >= greatest(size_a, size_b) * {shared_of_100}"
+    return a.join(b, "member").where("a < b and label_a != label_b").where(similar).select("a", "b")
+
+
 def with_components(docs: DataFrame, shared_of_100: int = SHARED_OF_100) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each row of ``docs`` (doc_id, text)."""
     work_root(docs.sparkSession)
@@ -171,7 +197,10 @@ def with_components(docs: DataFrame, shared_of_100: int = SHARED_OF_100) -> Data
         close = sides(pairs, sets[0], "sketch").where(near("of_a", "of_b")).select("a", "b")
         return sides(close, sets[0], "members").where(linked("of_a", "of_b")).select("a", "b").distinct()
 
-    found = connect(classes.select("id", F.explode("keys").alias("key")), confirm)
+    def search(rest: DataFrame) -> DataFrame:
+        return rare_member_pairs(rest.join(sets[0].select("id", "members"), "id"), shared_of_100)
+
+    found = connect(classes.select("id", F.explode("keys").alias("key")), confirm, search)
     own = classes.select(*marks, "id")
     if found is None:
         named = own.withColumn("component_id", F.col("id"))

@@ -73,6 +73,21 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert minhash_dedup.with_components(empty).count() == 0
 
 
+def test_rare_members_find_all_similar_sets(spark):
+    """A large group whose texts have much in common, and each something of its own."""
+    rng = random.Random(8)
+    core = [rng.randrange(2**62) for _ in range(60)]
+    sets = {i: {*rng.sample(core, 57), *(rng.randrange(2**62) for _ in range(rng.randint(0, 12)))} for i in range(120)}
+    rows = [(i, i % 40, np.array(sorted(s), np.uint64).tobytes()) for i, s in sets.items()]
+    found = minhash_dedup.rare_member_pairs(spark.createDataFrame(rows, "id long, label long, members binary"), 85)
+    got = {tuple(r) for r in found.collect()}
+    want = {
+        (a, b) for a in sets for b in sets
+        if a < b and a % 40 != b % 40 and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+    }
+    assert want and want <= got
+
+
 def test_crowded_buckets_lose_no_link(spark):
     """A chain in one bucket: only neighbours are linked, so no centre reaches all."""
     n = 400
