@@ -111,7 +111,9 @@ def connect(
         found = confirm(pairs).checkpoint()
         if not found.isEmpty():
             links = found if links is None else links.union(found)
-            labels = None if last else shared_labels(links).checkpoint()
+            # The search wants to know all that is connected, or it would try those pairs again.
+            label = components if search and turn + 1 == rounds else shared_labels
+            labels = None if last else label(links).checkpoint()
         if last:
             break
     return None if links is None else components(links)

@@ -151,9 +151,14 @@ def rare_member_pairs(sets: DataFrame, shared_of_100: int) -> DataFrame:
     rarest = Window.partitionBy("id").orderBy("n", "member")
     ranked = members.join(counts, "member").withColumn("place", F.row_number().over(rarest))
     first = ranked.where(f"place <= size - (size * {shared_of_100} + 99) div 100 + 1 and n > 1").checkpoint()
-    a, b = (first.select("member", F.col("id").alias(s), F.col("label").alias(f"label_{s}"), F.col("size").alias(f"size_{s}")) for s in "ab")
-    similar = f"least(size_a, size_b) * 100 >= greatest(size_a, size_b) * {shared_of_100}"
-    return a.join(b, "member").where("a < b and label_a != label_b").where(similar).select("a", "b")
+    sides = []
+    for side in "ab":
+        left = (F.col("size") - F.col("place") + 1).alias(f"left_{side}")
+        sides.append(first.select("member", left, *[F.col(c).alias(f"{c}_{side}") for c in ("id", "label", "size")]))
+    # From their first common member on, both must have enough members left to share.
+    similar = f"least(left_a, left_b) * {100 + shared_of_100} >= (size_a + size_b) * {shared_of_100}"
+    pairs = sides[0].join(sides[1], "member").where("id_a < id_b and label_a != label_b").where(similar)
+    return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
 
 def with_components(docs: DataFrame, shared_of_100: int = SHARED_OF_100) -> DataFrame:
