@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import bring_back, set_aside
 from quarry.llm.numbering import number_within
 from quarry.workspace import work_root
 
@@ -165,7 +166,8 @@ def with_shard(docs: DataFrame, shards: int | None = None, target_bytes: int | N
     """Add ``shard``, from 0, and ``slot``, gapless from 0 within a shard.
 
     Give the number of shards, or the bytes that a shard should hold. ``metadata`` are
-    the dimensions of the tree, whole numbers from 0; by default what the text shows.
+    the dimensions of the tree, whole numbers from 0; by default what the text shows. The
+    table's own columns of these two names come back as ``shard_before`` and ``slot_before``.
     """
     work_root(docs.sparkSession)
     metadata = metadata or text_metadata(F.col("text"))
@@ -175,7 +177,9 @@ def with_shard(docs: DataFrame, shards: int | None = None, target_bytes: int | N
         f"_k{k}": F.least(F.greatest(F.coalesce(m, F.lit(0)).cast("long"), F.lit(0)), F.lit((1 << 30) - 1)) * _HASHES + checksum
         for k, m in enumerate(metadata)
     }
-    keyed = docs.withColumns(keys | {"_identity": identity, "_bytes": byte_size(F.col("text"))})
+    used = ("doc_id", "text")
+    own = {**keys, "_identity": identity, "_bytes": byte_size(F.col("text"))}
+    keyed = docs.select(*set_aside(docs, used), *[value.alias(name) for name, value in own.items()])
     # A few numbers a document, read once for each step of the tree.
     points = keyed.select(*keys, "_identity", "_bytes").checkpoint()
     if shards is None:
@@ -183,6 +187,7 @@ def with_shard(docs: DataFrame, shards: int | None = None, target_bytes: int | N
         shards = max(1, round(total / target_bytes))
     tree = plan(points, len(metadata), shards)
     numbers = {first: first for first in range(shards)}
-    placed = keyed.withColumn("shard", _leaf(tree, numbers).cast("int")).select(*docs.columns, "shard", "_identity")
+    placed = keyed.withColumn("shard", _leaf(tree, numbers).cast("int")).drop(*keys, "_bytes")
     parts = F.pmod(F.col("_identity"), F.lit(256))
-    return number_within(placed, "shard", parts, [F.col("_identity"), F.col("doc_id")], "slot").drop("_identity")
+    numbered = number_within(placed, "shard", parts, [F.col("_identity"), F.col("doc_id")], "slot")
+    return numbered.select(*bring_back(docs, used, ("shard", "slot")), "shard", "slot")

@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import bring_back, set_aside
 from quarry.llm.numbering import number_within
 
 #: No source is asked for more than this many times its own words.
@@ -88,5 +89,6 @@ def with_copies(
 
 def mix(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]] = cyclic_weights, seed: int = 1) -> DataFrame:
     """The mixture itself: every document as often as it is emitted, with its own columns."""
-    counted = with_copies(docs, weigh, seed).where("_copies > 0")
-    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    used = ("doc_id", "text", "source")
+    counted = with_copies(docs.select(set_aside(docs, used)), weigh, seed).where("_copies > 0")
+    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(bring_back(docs, used))

@@ -281,3 +281,16 @@ def test_language_of_unseen_documents(spark, sf001):
     odd = spark.createDataFrame([(None,), ("",), ("12 34!",)], "text string")
     assert {(r.lang_pred, r.score) for r in language_id.with_language(odd, model).collect()} == {("und", 0.0)}
     assert language_id.train(docs.limit(0)) is None
+
+
+def test_clashing_columns_come_back(docs):
+    """A table may have columns named like those that the operators work with."""
+    names = ["_size", "_part", "_copy", "_copies", "_rate", "_start", "_source", "_place", "_bytes", "_identity", "_k0", "_n", "shard", "slot"]
+    table = docs.select("doc_id", "text", "source", *[F.concat(F.lit(n), F.col("doc_id")).alias(n) for n in names])
+    mixed = mixing.mix(table)
+    assert mixed.columns == table.columns
+    assert all(r[n] == f"{n}{r.doc_id}" for r in mixed.collect() for n in names)
+    sharded = kd_shards.with_shard(table, shards=4).withColumnsRenamed({"shard": "new", "shard_before": "shard", "slot": "at", "slot_before": "slot"})
+    rows = sharded.collect()
+    assert len(rows) == docs.count() and {r.new for r in rows} == {0, 1, 2, 3}
+    assert all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
