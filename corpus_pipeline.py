@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import decontaminate, kd_shards, minhash_dedup, mixing, quality
+from quarry.llm.columns import bring_back, set_aside
 from quarry.sources.tables import read_table
 from quarry.workspace import fresh_dir
 
@@ -30,13 +31,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Rows without an id are told apart by their text, and give way to copies that have one.
     """
     by_text = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
-    named = docs.withColumn("_row", F.coalesce(F.col("doc_id").cast("long"), by_text))
+    used = ("doc_id", "text")
+    named = docs.select(*set_aside(docs, used), F.coalesce(F.col("doc_id").cast("long"), by_text).alias("_row"))
     groups = minhash_dedup.with_components(named.select(F.col("_row").alias("doc_id"), "text"), SHARED_OF_100)
     first = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_row")).count().checkpoint()
     kept = named.join(first, "_row", "left_semi")
     if not first.where("count > 1").isEmpty():
         kept = kept.dropDuplicates(["_row", "text"])
-    return kept.select(*docs.columns)
+    return kept.select(bring_back(docs, used))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
