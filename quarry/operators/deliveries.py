@@ -124,8 +124,11 @@ def validation_counts(flagged: DataFrame) -> DataFrame:
     )
 
 
-def dedup_counts(validation: DataFrame, processed: DataFrame) -> DataFrame:
-    kept = processed.groupBy("source_file").agg(F.count(F.lit(1)).alias("_kept"))
+def kept_counts(processed: DataFrame) -> DataFrame:
+    return processed.groupBy("source_file").agg(F.count(F.lit(1)).alias("_kept"))
+
+
+def dedup_counts(validation: DataFrame, kept: DataFrame) -> DataFrame:
     kept_n = F.coalesce(F.col("_kept"), F.lit(0).cast("long"))
     return validation.join(kept, "source_file", "left").select(
         "source_file",
@@ -147,35 +150,37 @@ def audit_counts(processed: DataFrame) -> DataFrame:
     any_null = F.lit(False)
     for c in CRITICAL_COLUMNS:
         any_null = any_null | F.col(c).isNull()
-    rows = processed.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("checked_rows"),
-        _n(any_null).alias("null_critical"),
-        _n(~stay.eqNullSafe(recomputed_stay) | recomputed_stay.isNull()).alias("stay_mismatch"),
-        _n(
-            F.coalesce(F.abs(cpd - expected_cpd) > F.lit(COST_TOLERANCE), F.lit(True))
-        ).alias("cost_per_day_mismatch"),
-        _n(~F.coalesce(F.col("age_group").isin(adm.AGE_LABELS), F.lit(False))).alias(
-            "invalid_age_group"
-        ),
-        _n(F.col("readmission").isNull()).alias("invalid_readmission_type"),
-        _n((stay < 0) | (stay > MAX_STAY_DAYS)).alias("stay_out_of_bounds"),
-        _n(cpd < 0).alias("negative_cost_per_day"),
-        _n(cost < 0).alias("negative_cost"),
+    faults = {
+        "null_critical": any_null,
+        "stay_mismatch": ~stay.eqNullSafe(recomputed_stay) | recomputed_stay.isNull(),
+        "cost_per_day_mismatch": F.coalesce(F.abs(cpd - expected_cpd) > F.lit(COST_TOLERANCE), F.lit(True)),
+        "invalid_age_group": ~F.coalesce(F.col("age_group").isin(adm.AGE_LABELS), F.lit(False)),
+        "invalid_readmission_type": F.col("readmission").isNull(),
+        "stay_out_of_bounds": (stay < 0) | (stay > MAX_STAY_DAYS),
+        "negative_cost_per_day": cpd < 0,
+        "negative_cost": cost < 0,
+    }
+    # Counted per stay first, so that one pass over the rows also finds repeated stays.
+    stays = processed.groupBy("source_file", "patient_id", "admission_date", "discharge_date").agg(
+        F.count(F.lit(1)).alias("_n"), *[_n(cond).alias(name) for name, cond in faults.items()]
     )
-    keys = processed.groupBy(
-        "source_file", "patient_id", "admission_date", "discharge_date"
-    ).agg(F.count(F.lit(1)).alias("_n"))
-    repeats = keys.groupBy("source_file").agg(
-        F.sum(F.col("_n") - 1).cast("long").alias("remaining_duplicates")
+    return stays.groupBy("source_file").agg(
+        F.sum("_n").alias("checked_rows"),
+        *[F.sum(name).alias(name) for name in faults],
+        F.sum(F.col("_n") - 1).alias("remaining_duplicates"),
     )
-    return rows.join(repeats, "source_file", "left")
 
 
-def audit(validation: DataFrame, dedup: DataFrame, processed: DataFrame) -> DataFrame:
-    """Every audit counter per delivery, deliveries without rows included, and ``passed``."""
+def audit(
+    validation: DataFrame, dedup: DataFrame, processed: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
+    """Every audit counter per delivery, deliveries without rows included, and ``passed``.
+
+    ``counts`` are the ``audit_counts`` of ``processed``, if they are known already.
+    """
     zero = F.lit(0).cast("long")
     columns_ok = F.lit(all(c in processed.columns for c in REQUIRED_OUTPUT))
-    counts = audit_counts(processed)
+    counts = audit_counts(processed) if counts is None else counts
     joined = validation.join(dedup, "source_file").join(counts, "source_file", "left")
 
     def z(name: str) -> Column:
@@ -259,7 +264,7 @@ class DeliveryFrames:
 
     @cached_property
     def dedup(self) -> DataFrame:
-        return dedup_counts(self.validation, self.processed)
+        return dedup_counts(self.validation, kept_counts(self.processed))
 
     @cached_property
     def audit(self) -> DataFrame:
@@ -275,6 +280,22 @@ class DeliveryFrames:
         joined = self.processed.join(passing, "source_file", "left_semi")
         return joined.select(*self.processed.columns)
 
+    def counted(self) -> "DeliveryFrames":
+        """The same frames with only their per-delivery counts checkpointed.
+
+        For callers that want counters, not rows: the input is read once for each of the
+        two counts, and no row is copied.
+        """
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            v = pool.submit(self.validation.checkpoint, True)
+            c = pool.submit(audit_counts(self.processed).checkpoint, True)
+            validation, counts = v.result(), c.result()
+        done = DeliveryFrames(self.keep, self.flagged, self.processed, validation)
+        kept = counts.select("source_file", F.col("checked_rows").alias("_kept"))
+        done.__dict__["dedup"] = dedup_counts(validation, kept)
+        done.__dict__["audit"] = audit(validation, done.dedup, self.processed, counts)
+        return done
+
     def materialized(self) -> "DeliveryFrames":
         """The same frames with the processed rows and per-delivery counts checkpointed.
 

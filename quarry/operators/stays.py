@@ -1,4 +1,4 @@
-"""Hospital stays over all deliveries: current records, readmissions and ward census.
+"""Hospital stays over all deliveries: current records, readmissions, episodes of care and ward census.
 
 A stay is one (patient_id, admission_date, discharge_date), dates as YYYY-MM-DD text.
 """
@@ -53,6 +53,30 @@ def ward_census(stays: DataFrame) -> DataFrame:
     )
 
 
+def care_episodes(register: DataFrame) -> DataFrame:
+    """Stays of a patient that share a day, directly or through others, as one episode of care.
+
+    A transfer between wards is admitted on the day of a discharge, so it stays inside its
+    episode. A patient's stays are first combined per day of admission: what is put in order
+    then has at most one row for each patient and day, however often stays repeat.
+    """
+    days = register.groupBy("patient_id", "admission_date").agg(
+        F.max("discharge_date").alias("until"), F.count("*").alias("stays"),
+        F.collect_set("ward").alias("wards"), F.sum("cost_eur").alias("cost_eur"),
+    )
+    in_order = Window.partitionBy("patient_id").orderBy("admission_date")
+    before = F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.col("before").isNull() | (F.col("admission_date") > F.col("before"))
+    placed = days.withColumn("before", before).withColumn("first", F.when(begins, F.col("admission_date")))
+    placed = placed.withColumn("episode_start", F.max("first").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    since = F.date_diff(F.to_date("first"), F.to_date("before"))
+    return placed.groupBy("patient_id", "episode_start").agg(
+        F.max("until").alias("episode_end"), F.sum("stays").alias("stays"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("wards")))).cast("long").alias("wards"),
+        F.sum("cost_eur").alias("cost_eur"), F.max(since).alias("days_since_previous"),
+    )
+
+
 def line_fate(flagged: DataFrame, order: list[str], audit: DataFrame, register: DataFrame) -> DataFrame:
     """The end of every delivered line: quarantined, duplicate, withheld, superseded or current.
 

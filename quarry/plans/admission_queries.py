@@ -197,7 +197,7 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicates removed and rows kept per delivery."""
-    return _materialized(spark, data_dir).dedup
+    return delivery_frames(spark, data_dir).dedup
 
 
 def admissions_processed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,13 +205,13 @@ def admissions_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_frames(spark, data_dir).processed
 
 
-def _materialized(spark: SparkSession, data_dir: str) -> job.DeliveryFrames:
+def _counted(spark: SparkSession, data_dir: str) -> job.DeliveryFrames:
     work_root(spark)
-    return delivery_frames(spark, data_dir).materialized()
+    return delivery_frames(spark, data_dir).counted()
 
 
 def _audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _materialized(spark, data_dir).audit
+    return _counted(spark, data_dir).audit
 
 
 def audit_output_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,7 +270,7 @@ def admissions_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nineteen run counters per delivery."""
-    return _materialized(spark, data_dir).summary
+    return _counted(spark, data_dir).summary
 
 
 def delivery_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +279,7 @@ def delivery_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     The date is the YYYYMMDD part of the delivery file name; it watches the feed's
     quality over time from the per-delivery summaries.
     """
-    f = _materialized(spark, data_dir)
+    f = _counted(spark, data_dir)
     per = f.summary.join(f.audit.select("source_file", "passed"), "source_file")
     day = F.to_date(F.regexp_extract(F.col("source_file"), r"_([0-9]{8})_", 1), "yyyyMMdd")
     zero = F.lit(0).cast("long")

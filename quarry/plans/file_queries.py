@@ -130,6 +130,12 @@ def admissions_redelivery_run(spark: SparkSession, data_dir: str, output_root: s
     return plan.redeliveries(spark, _files(spark, data_dir), outputs)
 
 
+def admission_file_accounting(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """What became of every record of every landed file, and why a file publishes nothing."""
+    outputs = runner.DeliveryOutputs(output_root or fresh_dir(spark, "admissions", "accounting"))
+    return plan.accounting(spark, _files(spark, data_dir), outputs)
+
+
 #: The first instant of each month after the first deliveries.
 MONTHLY = [f"{2025 + month // 12}-{month % 12 + 1:02d}-01 00:00:00" for month in range(1, 13)]
 

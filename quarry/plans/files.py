@@ -128,6 +128,40 @@ def ingest_versions(
     ingest(spark, fit, outputs, batch, delivery="version")
 
 
+def accounting(
+    spark: SparkSession, files: DataFrame, outputs: runner.DeliveryOutputs, batch_id: int | None = None
+) -> DataFrame:
+    """Process every file version and tell what became of each of its records.
+
+    Each record counts once: its file is not read (``rejected``), it has more cells than the
+    header (``over_long``), breaks a rule (``invalid``), repeats a stay (``duplicates``), is
+    kept back with its file (``withheld``) or is ``published``. Outcomes, reasons and
+    counters are read back from the ledger and the summaries that the run leaves.
+    """
+    batch = batch_id if batch_id is not None else time.time_ns() // 1000
+    listed = src.manifest(files).withColumn("version", src.version_name()).checkpoint(eager=True)
+    unfit = src.eligibility_reason(listed, src.DEFAULT_AS_OF)
+    refused = listed.where(unfit.isNotNull()).withColumn("reason", unfit).withColumn("source_file", F.col("version"))
+    out.append_ledger(out.ledger_records(refused, F.lit("failed"), batch), outputs.ledger)
+    ingest(spark, src.with_content(listed.where(unfit.isNull()), files), outputs, batch, delivery="version")
+
+    records = out.read_ledger(spark, outputs.ledger)
+    ended = records.where((F.col("batch_id") == batch) & (F.col("status") != "picked")).select(
+        F.col("version").alias("file_id"), "path", "status", "reason", "delivery", F.col("batch_id").alias("run")
+    )
+    counters = ["invalid_rows", "duplicates_removed", "processed_rows", "output_rows"]
+    summary = out.read_summary(spark, outputs.summary, counters, ended).withColumn("read", F.lit(True))
+    known = ended.join(src.record_counts(files), "file_id").join(summary, "delivery", "left").na.fill(0, counters)
+    read = F.col("read").isNotNull()
+    over_long = F.when(read, F.col("over_long")).otherwise(0)
+    return known.select(
+        "file_id", "path", "status", "reason", "records", F.when(read, 0).otherwise(F.col("records")).alias("rejected"),
+        over_long.alias("over_long"), (F.col("invalid_rows") - over_long).alias("invalid"),
+        F.col("duplicates_removed").alias("duplicates"), (F.col("processed_rows") - F.col("output_rows")).alias("withheld"),
+        F.col("output_rows").alias("published"),
+    )
+
+
 def redeliveries(
     spark: SparkSession, files: DataFrame, outputs: runner.DeliveryOutputs, folder: str = src.DEFAULT_FOLDER
 ) -> DataFrame:

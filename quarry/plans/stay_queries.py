@@ -41,6 +41,11 @@ def admission_register(spark: SparkSession, data_dir: str, register_root: str |
     return _registered(spark, delivery_frames(spark, data_dir).materialized(), register_root)
 
 
+def patient_care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's touching stays as episodes of care, so that a transfer is no readmission."""
+    return stays.care_episodes(admission_register(spark, data_dir))
+
+
 def admission_line_fate(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every delivered line, and which line took its place."""
     work_root(spark)
@@ -76,4 +81,24 @@ SELECT row_id, source_file, line_no,
          AS successor_row_id
 FROM now"""
 
-REFERENCE_SQL = {"admission_register": ADMISSION_REGISTER_SQL, "admission_line_fate": ADMISSION_LINE_FATE_SQL}
+PATIENT_CARE_EPISODES_SQL = f"""
+WITH stays AS (SELECT * FROM ({ADMISSION_REGISTER_SQL})),
+begins AS (
+  SELECT DISTINCT patient_id, admission_date AS episode_start FROM stays s
+  WHERE NOT EXISTS (SELECT 1 FROM stays o WHERE o.patient_id = s.patient_id
+                    AND o.admission_date < s.admission_date AND o.discharge_date >= s.admission_date)),
+episodes AS (
+  SELECT s.patient_id, max(b.episode_start) AS episode_start, any_value(s.discharge_date) AS discharge_date,
+         any_value(s.ward) AS ward, any_value(s.cost_eur) AS cost_eur
+  FROM stays s JOIN begins b ON b.patient_id = s.patient_id AND b.episode_start <= s.admission_date
+  GROUP BY s.patient_id, s.admission_date, s.discharge_date),
+summed AS (
+  SELECT patient_id, episode_start, max(discharge_date) AS episode_end, count(*) AS stays, count(DISTINCT ward) AS wards,
+         sum(cost_eur) AS cost_eur
+  FROM episodes GROUP BY ALL)
+SELECT *, CAST(CAST(episode_start AS DATE) - CAST(lag(episode_end) OVER (PARTITION BY patient_id ORDER BY episode_start) AS DATE)
+               AS INT) AS days_since_previous
+FROM summed"""
+
+REFERENCE_SQL = {
+    "patient_care_episodes": PATIENT_CARE_EPISODES_SQL, "admission_register": ADMISSION_REGISTER_SQL, "admission_line_fate": ADMISSION_LINE_FATE_SQL}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators.admissions import REQUIRED_COLUMNS
 from quarry.operators.deliveries import DERIVED_OUTPUT
@@ -18,6 +19,14 @@ PUBLISHED = (
 )
 
 
+def _sightings(spark: SparkSession, data_dir: str, sink_dir: str | None, checkpoint_dir: str | None) -> DataFrame:
+    """All sightings of watched files kept so far, after taking what the stream has."""
+    sink = sink_dir or fresh_dir(spark, "arrivals", "sightings")
+    ckpt = checkpoint_dir or fresh_dir(spark, "arrivals", "checkpoint")
+    arrivals.start(arrivals.table_stream(spark, data_dir, "arrival_events"), sink, ckpt).awaitTermination()
+    return spark.read.schema(arrivals.SIGHTING).parquet(sink)
+
+
 def arrival_repeat_suppression(
     spark: SparkSession,
     data_dir: str,
@@ -30,10 +39,19 @@ def arrival_repeat_suppression(
     Drains what is available and stops; run again with the same checkpoint and
     sink to continue where it left off.
     """
-    sink = sink_dir or fresh_dir(spark, "arrivals", "sightings")
-    ckpt = checkpoint_dir or fresh_dir(spark, "arrivals", "checkpoint")
-    arrivals.start(arrivals.table_stream(spark, data_dir, "arrival_events"), sink, ckpt).awaitTermination()
-    return arrivals.triggers(spark.read.schema(arrivals.SIGHTING).parquet(sink), window_seconds)
+    return arrivals.triggers(_sightings(spark, data_dir, sink_dir, checkpoint_dir), window_seconds)
+
+
+def settled_file_triggers(
+    spark: SparkSession, data_dir: str, sink_dir: str | None = None, checkpoint_dir: str | None = None
+) -> DataFrame:
+    """Stream ``arrival_events``; return one run per file version that has stopped changing.
+
+    Waiting files and past triggers follow from the sightings that the sink keeps, so a
+    restart with the same checkpoint and sink continues where the last run left off.
+    """
+    seen = _sightings(spark, data_dir, sink_dir, checkpoint_dir)
+    return arrivals.spaced(arrivals.settled(seen)).select("event_id", "path", "sha256", F.col("seen_at").alias("triggered_at"))
 
 
 def admissions_stream_ingest(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import trip_enrich, trip_fares, trip_months, trip_rules
+from quarry.operators import trip_enrich, trip_fares, trip_months, trip_routes, trip_rules
 from quarry.plans import trips as job
 from quarry.sinks.findings import read_findings, store_failures
 from quarry.sinks.parquet import republish
@@ -303,6 +303,11 @@ def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_months.column_profile(_trips(spark, data_dir))
 
 
+def trip_route_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published trips whose distance or duration cannot be right for their route."""
+    return trip_routes.outliers(job.passing(_trips(spark, data_dir))[0])
+
+
 def trip_fare_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fares of the newest passing month beside what earlier months lead one to expect.
 
@@ -571,7 +576,21 @@ SELECT CAST(py AS SMALLINT) AS pickup_year, CAST(pm AS TINYINT) AS pickup_month,
          + TRY_CAST(regexp_extract(source_file, '_([0-9]{{4}})-([0-9]{{2}})[.]parquet$', 2) AS INT) - py * 12 - pm AS months_late
 FROM added WINDOW w AS (PARTITION BY py, pm ORDER BY source_file)"""
 
+TRIP_ROUTE_OUTLIERS_SQL = f"""
+WITH once AS (
+  SELECT trip_id, any_value(source_file) AS source_file, any_value(PULocationID) AS p, any_value(DOLocationID) AS d,
+         any_value(CAST(trip_distance AS DOUBLE)) AS trip_distance,
+         any_value(epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 6e7 AS trip_duration_minutes
+  FROM taxi_trips WHERE source_file IN (SELECT source_file FROM ({QUALITY_GATE_SQL}) WHERE passed) GROUP BY trip_id),
+measured AS (
+  SELECT * FROM (UNPIVOT once ON trip_distance, trip_duration_minutes INTO NAME measure VALUE value)
+  WHERE value > 0 AND isfinite(value))
+SELECT trip_id, source_file, measure, value, typical_value
+FROM (SELECT *, median(value) OVER (PARTITION BY p, d, measure) AS typical_value FROM measured)
+WHERE value > 10 * typical_value OR value < typical_value / 10"""
+
 REFERENCE_SQL = {
+    "trip_route_outliers": TRIP_ROUTE_OUTLIERS_SQL,
     "trip_late_restatement": TRIP_LATE_RESTATEMENT_SQL,
     "trip_zone_daily_quality": TRIP_ZONE_DAILY_QUALITY_SQL,
     "trip_duration_minutes": TRIP_DURATION_MINUTES_SQL,

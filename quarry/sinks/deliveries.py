@@ -169,6 +169,12 @@ def read_summary_text(spark: SparkSession, path: str, live: DataFrame | None = N
     return _in_force(text, live)
 
 
+def read_summary(spark: SparkSession, path: str, counters: list[str], live: DataFrame | None = None) -> DataFrame:
+    """Written summaries as one row of counters for each delivery."""
+    schema = _with_folders([T.StructField(c, T.LongType()) for c in counters])
+    return _in_force(spark.read.schema(schema).json(path), live)
+
+
 def ledger_records(
     deliveries: DataFrame,
     status: Column,

@@ -233,6 +233,17 @@ def parse_files(files: DataFrame, required: list[str], max_columns: int = MAX_CO
     return out
 
 
+def record_counts(files: DataFrame) -> DataFrame:
+    """Data records of each file, readable or not, and those with more cells than its header."""
+    split = files.select("file_id", csv_records(F.col("content")).alias("lines"))
+    width = F.size(csv_fields(F.get("lines", 0)))
+    data = F.slice("lines", 2, 1 << 30)
+    return split.select(
+        "file_id", F.greatest(F.size("lines") - 1, F.lit(0)).cast("long").alias("records"),
+        F.size(F.filter(data, lambda r: F.size(csv_fields(r)) > width)).cast("long").alias("over_long"),
+    )
+
+
 def csv_rows(parsed: DataFrame, required: list[str], keep: list[str]) -> DataFrame:
     """One row per data record of readable files, cells bound by header name.
 

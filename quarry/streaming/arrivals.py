@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +21,9 @@ from quarry.sources import files as src
 from quarry.sources.ledger import FINGERPRINT
 
 WINDOW_SECONDS = 30
+#: How long a file must go unseen, and how old its bytes must be, before it counts as complete.
+QUIET_SECONDS = 2
+SETTLED_AGE_SECONDS = 15
 SIGHTING = "event_id long, seen_at timestamp, path string, modified_at timestamp, size_bytes long, sha256 string"
 
 
@@ -50,7 +53,30 @@ def start(sightings: DataFrame, sink_dir: str, checkpoint_dir: str, available_no
 
 
 def triggers(sightings: DataFrame, window_seconds: float = WINDOW_SECONDS) -> DataFrame:
-    """The sightings that trigger a run: event_id, seen_at, path, sha256.
+    """The sightings that trigger a run: event_id, seen_at, path, sha256."""
+    return spaced(sightings.dropDuplicates(["event_id"]), window_seconds)
+
+
+def settled(sightings: DataFrame, quiet_seconds: int = QUIET_SECONDS, age_seconds: int = SETTLED_AGE_SECONDS) -> DataFrame:
+    """Sightings after which a file stopped changing, each with the moment it settled as ``seen_at``.
+
+    That moment is ``quiet_seconds`` after the sighting, though not before the file's bytes
+    are ``age_seconds`` old. A file that is seen again before then, changed or not, has not
+    settled: it may still be in the middle of a copy.
+    """
+    once = sightings.dropDuplicates(["event_id"])
+    following = Window.partitionBy("path").orderBy("seen_at", "event_id")
+    at = F.greatest(
+        F.col("seen_at") + F.make_dt_interval(secs=F.lit(quiet_seconds)),
+        F.col("modified_at") + F.make_dt_interval(secs=F.lit(age_seconds)),
+    )
+    judged = once.select("*", at.alias("at"), F.lead("seen_at").over(following).alias("next"))
+    still = judged.where(F.col("next").isNull() | (F.col("next") >= F.col("at")))
+    return still.withColumn("seen_at", F.col("at")).drop("at", "next")
+
+
+def spaced(once: DataFrame, window_seconds: float = WINDOW_SECONDS) -> DataFrame:
+    """Rows at least the window after the last one kept of their fingerprint; event ids are unique.
 
     Rows are scanned in order with the last trigger as only state, so a file that is
     touched all the time needs no memory.
@@ -67,7 +93,6 @@ def triggers(sightings: DataFrame, window_seconds: float = WINDOW_SECONDS) -> Da
                     current, last = mark, at
             yield batch.loc[fires, ["event_id", "seen_at", "path", "sha256"]]
 
-    once = sightings.dropDuplicates(["event_id"])
     marked = once.select(
         "event_id", "seen_at", "path", "sha256",
         # As a number, the time keeps its microseconds, which JSON text would drop.

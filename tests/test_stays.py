@@ -35,6 +35,23 @@ def test_readmissions(spark):
     }
 
 
+def test_touching_stays_are_one_episode(spark):
+    rows = [
+        ("P1", "2024-01-01", "2024-01-20", "A", 10.0),
+        ("P1", "2024-01-02", "2024-01-03", "B", 5.0),  # ends inside the long stay
+        ("P1", "2024-01-02", "2024-01-02", "B", 1.0),
+        ("P1", "2024-01-20", "2024-01-25", "C", 4.0),  # a transfer
+        ("P1", "2024-01-26", "2024-01-26", "A", 2.0),  # the next day begins another episode
+        ("P2", "2024-01-05", "2024-01-06", "A", None),
+    ]
+    register = spark.createDataFrame(rows, "patient_id string, admission_date string, discharge_date string, ward string, cost_eur double")
+    assert sorted(tuple(r) for r in stays.care_episodes(register).collect()) == [
+        ("P1", "2024-01-01", "2024-01-25", 4, 3, 20.0, None), ("P1", "2024-01-26", "2024-01-26", 1, 1, 2.0, 1),
+        ("P2", "2024-01-05", "2024-01-06", 1, 1, None, None),
+    ]
+    assert stays.care_episodes(register.limit(0)).count() == 0
+
+
 def test_overlapping_stays_count_a_patient_once(spark):
     rows = [("P1", "2024-01-01", "2024-01-02", "A", False), ("P1", "2024-01-02", "2024-01-03", "A", False),
             ("P2", "2024-01-02", "2024-01-02", "A", False)]

@@ -104,6 +104,29 @@ def test_repeats_within_the_window_do_not_trigger(spark, scratch):
     assert run() == [1, 4, 6, 7, 8]
 
 
+def test_only_settled_files_trigger(spark, scratch):
+    """A file that is still copied waits; late records and restarts change nothing."""
+    t0 = dt.datetime(2025, 3, 1, 8)
+
+    def seen(event_id, seconds, written=-60, name="a.csv"):
+        at, changed = (t0 + dt.timedelta(seconds=s) for s in (seconds, written))
+        return event_id, at, f"/landing/admissions/incoming/{name}", changed, 5, "x"
+
+    def land(*rows):
+        spark.createDataFrame(rows, arrivals.SIGHTING).write.mode("append").parquet(f"{scratch}/arrival_events.parquet")
+
+    def run():
+        found = stream_queries.settled_file_triggers(spark, scratch, f"{scratch}/sink", f"{scratch}/ckpt")
+        return {r.event_id: (r.triggered_at - t0).total_seconds() for r in found.collect()}
+
+    land(seen(1, 0), seen(2, 1), seen(3, 3), seen(3, 3), seen(4, 32.9), seen(5, 35),
+         seen(10, 0, 0, "b.csv"), seen(11, 14, 9, "b.csv"))  # changed while waiting
+    assert run() == {2: 3, 4: 34.9, 11: 24}
+    land(seen(6, 34))  # late: 4 had not settled
+    assert run() == {2: 3, 5: 37, 11: 24}
+    assert run() == {2: 3, 5: 37, 11: 24}
+
+
 def test_consumed_files_are_archived_after_commit(spark, scratch):
     landing = os.path.join(scratch, "landing", "incoming")
     os.makedirs(landing)
