@@ -101,6 +101,7 @@ def test_embeddings_match_all_pairs(spark):
     centres = rng.normal(size=(30, 20))
     rows = [centres[i % 30] + rng.normal(size=20) * (0.05 if i % 2 else 0.4) for i in range(300)]
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(rows)]
+    rows += [(300 + i, rows[i % 3][1]) for i in range(40)]  # equal vectors
     odd = [None, [], [0.0] * 20, [float("nan")] * 20, [None] * 20, [1.0] * 3]
     data = spark.createDataFrame(rows + [(900 + i, v) for i, v in enumerate(odd)], "vec_id long, embedding array<double>")
     x = np.array([v for _, v in rows])
@@ -112,9 +113,31 @@ def test_embeddings_match_all_pairs(spark):
     assert all((got[900 + i].n_links, got[900 + i].component_id) == (0, 900 + i) for i in range(len(odd)))
 
 
+def test_unusual_embeddings(spark):
+    rows = [(1, [1e200, 1e200]), (2, [2e-200, 2e-200]), (3, [1.0, -1.0]), (3, [1.0, -1.0]), (None, [1.0, -1.0]), (None, None)]
+    data = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = embedding_dedup.with_components(data).collect()
+    assert sorted(tuple(r) for r in got if r.vec_id) == [(1, 1, 1), (2, 1, 1), (3, 1, 3), (3, 1, 3)]
+    assert [tuple(r) for r in got if r.vec_id is None] == [(None, 0, None)] * 2
+    assert embedding_dedup.with_components(data.limit(0)).count() == 0
+
+
+def test_buckets_stay_small_as_tables_grow():
+    """Pairs at the threshold still meet when a bucket takes more hashes."""
+    rng = np.random.default_rng(3)
+    x, noise = rng.normal(size=(2, 2000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    noise -= (noise * x).sum(axis=1, keepdims=True) * x
+    y = 0.9501 * x + (1 - 0.9501**2) ** 0.5 * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    assert embedding_dedup.plan(10_000, 64)[0] < embedding_dedup.plan(10**9, 64)[0]
+    for count in (1000, 10**6, 10**8):
+        one, two = (embedding_dedup.bucket_keys(v, *embedding_dedup.plan(count, 64)) for v in (x, y))
+        assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(one, two)]) >= 0.99
+
+
 def test_large_component_is_counted_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 7)
-    data = spark.range(40).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0), F.lit(2.0)).alias("embedding"))
+    data = spark.range(40).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0), 2 + F.col("id") / 1000).alias("embedding"))
     assert {(r.n_links, r.component_id) for r in embedding_dedup.with_components(data).collect()} == {(39, 0)}
 
 
