@@ -3,12 +3,12 @@
 Per run, the flagged rows are persisted once and the processed rows are
 checkpointed to the shared folder, so the quarantine, the counts, the audit, the
 summary and the published rows all derive from one read of the input. Outputs have
-one folder per delivery and run; those of a path's last finished run are in force:
+one folder per run and delivery; those of a path's last finished run are in force:
 
 * ``invalid/`` - the quarantine, written for every delivery, also one that fails;
 * ``summary/`` - nineteen counters per delivery as JSON;
 * ``clean/`` - processed rows of deliveries that pass the audit, as CSV, and
-  ``published/`` - the same rows as typed Parquet for downstream jobs;
+  ``published/`` - the same rows as typed Parquet for downstream jobs, one folder per run;
 * ``ledger/`` - ``picked`` before any output, then ``succeeded`` or ``failed`` with the reason.
 """
 
@@ -36,7 +36,7 @@ def _run_concurrently(*writes) -> None:
 
 def _folder(base: str, run: int) -> F.Column:
     return F.concat(
-        F.lit(f"{base}/{out.DELIVERY_COLUMN}="), out.delivery_name(F.col("source_file")), F.lit(f"/{out.RUN_COLUMN}={run}")
+        F.lit(f"{base}/{out.RUN_COLUMN}={run}/{out.DELIVERY_COLUMN}="), out.delivery_name(F.col("source_file"))
     )
 
 
@@ -65,12 +65,14 @@ def execute(
         out.append_ledger(out.ledger_records(verdicts.drop("reason"), F.lit("picked"), batch), outputs.ledger)
 
         published = done.published
+        count = done.validation.agg(F.count(F.lit(1)).alias("deliveries"), F.sum("total_rows").alias("rows")).first()
+        tasks = out.write_tasks(count.deliveries, count.rows or 0)
         # The four outputs read only checkpointed or cached data and are independent,
         # so they run as concurrent Spark jobs; their commits overlap too.
         _run_concurrently(
-            lambda: out.write_csv(done.quarantine, outputs.invalid, batch),
-            lambda: out.write_summary(done.summary, outputs.summary, job.SUMMARY_COUNTERS, batch),
-            lambda: out.write_csv(published, outputs.clean, batch),
+            lambda: out.write_csv(done.quarantine, outputs.invalid, batch, tasks),
+            lambda: out.write_summary(done.summary, outputs.summary, job.SUMMARY_COUNTERS, batch, tasks),
+            lambda: out.write_csv(published, outputs.clean, batch, tasks),
             lambda: out.write_parquet(published, outputs.published, batch),
         )
 

@@ -1,7 +1,8 @@
 """Per-delivery outputs: clean and quarantine CSV, JSON run summary, ledger records.
 
-Each output is one dataset partitioned by delivery and run
-(``delivery=<file name>/run=<run id>``). A run only writes folders of its own, and its
+Each output is one dataset partitioned by run and delivery
+(``run=<run id>/delivery=<file name>``); typed rows, which only jobs read, have one folder
+for a whole run. A run only writes folders of its own, and its
 last ledger records say that it counts. Readers follow the ledger (``live``), so a rerun
 replaces all outputs of a delivery at once, also those that it no longer has, and until
 then the earlier run stays in force. A replayed micro-batch writes the same folders again.
@@ -18,6 +19,9 @@ from quarry.sources.ledger import last_finished
 
 DELIVERY_COLUMN = "delivery"
 RUN_COLUMN = "run"
+#: What one task writes at most: making a folder takes far longer than filling it.
+FOLDERS_PER_TASK = 100
+ROWS_PER_TASK = 1_000_000
 
 # CSV as RFC 4180 expects it: quotes doubled, white space kept, NULL as an empty
 # field and the empty string as "".
@@ -85,18 +89,27 @@ def escape_text(df: DataFrame) -> DataFrame:
     )
 
 
-def _partitioned_writer(df: DataFrame, run: int):
-    """Writer with one folder per delivery and run.
+def write_tasks(deliveries: int, rows: int) -> int:
+    """How many tasks share the writing of so many deliveries with so many rows."""
+    return max(1, -(-deliveries // FOLDERS_PER_TASK), -(-rows // ROWS_PER_TASK))
 
-    The ``rebalance`` hint clusters rows by delivery so each folder gets few files,
-    while AQE splits a delivery that is too big for one task and merges small ones.
+
+def _partitioned_writer(df: DataFrame, run: int, tasks: int):
+    """Writer with one folder per run and delivery.
+
+    Rows are clustered by delivery, so each folder gets one file, or one for every
+    ``ROWS_PER_TASK`` lines of a big delivery. The number of tasks is given, as small
+    deliveries would otherwise be merged by size until one task makes all folders.
     """
+    keys = [F.col(DELIVERY_COLUMN)]
+    if "line_no" in df.columns:
+        keys.append(F.floor(F.col("line_no") / ROWS_PER_TASK))
     return (
         df.withColumn(RUN_COLUMN, F.lit(run).cast("long"))
-        .hint("rebalance", DELIVERY_COLUMN)
+        .repartition(tasks, *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DELIVERY_COLUMN, RUN_COLUMN)
+        .partitionBy(RUN_COLUMN, DELIVERY_COLUMN)
     )
 
 
@@ -104,26 +117,36 @@ def _named(df: DataFrame) -> DataFrame:
     return df.withColumn(DELIVERY_COLUMN, delivery_name(F.col("source_file")))
 
 
-def write_csv(df: DataFrame, path: str, run: int = 0) -> None:
+def write_csv(df: DataFrame, path: str, run: int = 0, tasks: int = 1) -> None:
     """Headed CSV, formula-escaped."""
-    _partitioned_writer(_named(escape_text(df)), run).options(**CSV_WRITE_OPTIONS).csv(path)
+    _partitioned_writer(_named(escape_text(df)), run, tasks).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, run: int = 0) -> None:
-    """Typed rows, Snappy Parquet."""
-    _partitioned_writer(_named(df), run).option("compression", "snappy").parquet(path)
+    """Typed rows of all deliveries of a run, clustered by delivery, Snappy Parquet."""
+    (
+        _named(df).withColumn(RUN_COLUMN, F.lit(run).cast("long"))
+        .hint("rebalance", DELIVERY_COLUMN)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "snappy")
+        .partitionBy(RUN_COLUMN)
+        .parquet(path)
+    )
 
 
-def write_summary(summary: DataFrame, path: str, counters: list[str], run: int = 0) -> None:
+def write_summary(summary: DataFrame, path: str, counters: list[str], run: int = 0, tasks: int = 1) -> None:
     """One JSON object per delivery holding exactly the integer counters."""
-    _partitioned_writer(_named(summary).select(DELIVERY_COLUMN, *counters), run).json(path)
+    _partitioned_writer(_named(summary).select(DELIVERY_COLUMN, *counters), run, tasks).json(path)
 
 
 def _in_force(df: DataFrame, live: DataFrame | None) -> DataFrame:
     """Rows of the runs in force; of every run if ``live`` is not given."""
     if live is not None:
+        # One short row per path, like the list of folders that any reader needs.
+        runs = F.broadcast(live.select(DELIVERY_COLUMN, RUN_COLUMN))
         df = df.withColumn(RUN_COLUMN, F.col(RUN_COLUMN).cast("long")).join(
-            live.select(DELIVERY_COLUMN, RUN_COLUMN), [DELIVERY_COLUMN, RUN_COLUMN], "left_semi"
+            runs, [DELIVERY_COLUMN, RUN_COLUMN], "left_semi"
         )
     return df.drop(RUN_COLUMN)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -61,6 +62,18 @@ def test_outputs_can_be_read_when_no_row_is_invalid(spark, scratch):
     assert out.read_csv(spark, to.invalid, frames.quarantine.columns, out.live(spark, to.ledger)).count() == 0
 
 
+def test_small_deliveries_are_written_by_many_tasks(spark, scratch, monkeypatch):
+    """One folder per delivery, made by several tasks; typed rows share the folder of their run."""
+    monkeypatch.setattr(out, "FOLDERS_PER_TASK", 2)
+    to = outputs(scratch)
+    runner.run(spark, _frames(spark, [_line(i, f"{i}.csv", 1) for i in range(12)]), to, batch_id=5)
+    for path in (to.clean, to.summary):
+        files = glob.glob(f"{path}/run=5/delivery=*/part-*")
+        assert len(files) == 12
+        assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
+    assert glob.glob(f"{to.published}/run=5/*.parquet") and not glob.glob(f"{to.published}/run=5/*/")
+
+
 def test_the_last_version_of_a_file_counts(spark, scratch):
     rows = [
         (1, IN + "a b.csv", day(1), text(GOOD, GOOD, BAD)),
