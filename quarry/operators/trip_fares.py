@@ -24,6 +24,8 @@ INPUTS = ["trip_distance", "trip_duration_minutes", "pickup_hour", "pickup_weekd
 MIN_ZONE_TRIPS = 20
 #: Trips beyond these are as unusual as any; clipping keeps faulty meters from taking splits.
 MAX_MILES, MAX_MINUTES = 200.0, 600.0
+#: Fitting keeps its examples in memory and goes over them again and again, a part at a time.
+EXAMPLES_PER_TASK = 200_000
 
 
 @dataclass
@@ -84,6 +86,12 @@ def usual_fare(medians: DataFrame) -> float:
     return medians.where("side is null").first()["fare"]
 
 
+def in_parts(examples: DataFrame, count: int) -> DataFrame:
+    """Deal ``count`` examples into parts whose size does not grow with their number."""
+    parts = -(-count // EXAMPLES_PER_TASK)
+    return examples.repartition(parts, "trip_id") if parts > 1 else examples
+
+
 def learn(trips: DataFrame) -> FareModel | None:
     """Fit a model to ``usable`` trips; None if there are none."""
     medians = median_fares(trips).checkpoint(eager=True)
@@ -95,7 +103,7 @@ def learn(trips: DataFrame) -> FareModel | None:
         maxIter=12, maxDepth=5, stepSize=0.3, subsamplingRate=0.7, seed=1,
     )
     examples = with_features(trips, medians, usual).withColumn("fare", F.col("fare_amount").cast("double"))
-    return FareModel(medians, forest.fit(examples))
+    return FareModel(medians, forest.fit(in_parts(examples, trips.count())))
 
 
 def expected(trips: DataFrame, model: FareModel) -> DataFrame:

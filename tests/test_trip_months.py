@@ -73,3 +73,11 @@ def test_stored_fare_model_judges_unknown_zones(spark, judged):
     ).withColumn("tpep_pickup_datetime", F.lit("2025-12-01 08:00:00").cast("timestamp_ntz"))
     found = {r.expected_fare for r in trip_fares.expected(trips, model).collect()}
     assert len(found) == 1 and 5 < found.pop() < 50
+
+
+def test_examples_are_dealt_into_parts_of_bounded_size(spark, monkeypatch):
+    """However few partitions the trips come in; made-up trips."""
+    monkeypatch.setattr(trip_fares, "EXAMPLES_PER_TASK", 100)
+    trips = spark.range(2000).selectExpr("id AS trip_id").coalesce(1)
+    sizes = [r["count"] for r in trip_fares.in_parts(trips, 2000).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 200
