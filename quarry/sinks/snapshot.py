@@ -48,8 +48,9 @@ def publish_deliveries(spark: SparkSession, outputs: DeliveryOutputs, target: De
 
 
 def _copy(rows: DataFrame, live: DataFrame):
-    runs = live.select(out.DELIVERY_COLUMN, out.RUN_COLUMN)
+    """Writer of the same folders; each task writes those that it has read."""
+    runs = F.broadcast(live.select(out.DELIVERY_COLUMN, out.RUN_COLUMN))
     return (
         rows.join(runs, out.DELIVERY_COLUMN).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(out.DELIVERY_COLUMN, out.RUN_COLUMN)
+        .option("partitionOverwriteMode", "dynamic").partitionBy(out.RUN_COLUMN, out.DELIVERY_COLUMN)
     )
