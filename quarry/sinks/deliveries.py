@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import escape_formula
+from quarry.sinks.folders import mounted, write_lines
 from quarry.sources.ledger import last_finished
 
 DELIVERY_COLUMN = "delivery"
@@ -94,23 +95,26 @@ def write_tasks(deliveries: int, rows: int) -> int:
     return max(1, -(-deliveries // FOLDERS_PER_TASK), -(-rows // ROWS_PER_TASK))
 
 
-def _partitioned_writer(df: DataFrame, run: int, tasks: int):
-    """Writer with one folder per run and delivery.
+def _write_folders(df: DataFrame, path: str, run: int, tasks: int, line: Column, kind: str, options: dict[str, str]) -> None:
+    """Write one folder per delivery into the folder of the run, which replaces an earlier one.
 
     Rows are clustered by delivery, so each folder gets one file, or one for every
     ``ROWS_PER_TASK`` lines of a big delivery. The number of tasks is given, as small
     deliveries would otherwise be merged by size until one task makes all folders.
+    ``line`` is a row as Spark writes it in format ``kind`` with ``options``.
     """
+    folder = f"{path}/{RUN_COLUMN}={run}"
+    local = mounted(df.sparkSession, folder)
     keys = [F.col(DELIVERY_COLUMN)]
     if "line_no" in df.columns:
         keys.append(F.floor(F.col("line_no") / ROWS_PER_TASK))
-    return (
-        df.withColumn(RUN_COLUMN, F.lit(run).cast("long"))
-        .repartition(tasks, *keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(RUN_COLUMN, DELIVERY_COLUMN)
-    )
+    dealt = df.repartition(tasks, *keys)
+    # On a mounted disk Spark only makes the empty folder of the run; tasks fill it.
+    by_spark = dealt if local is None else df.limit(0)
+    by_spark.write.mode("overwrite").partitionBy(DELIVERY_COLUMN).options(**options).format(kind).save(folder)
+    if local is not None:
+        header = ",".join(c for c in df.columns if c != DELIVERY_COLUMN) + "\n" if options.get("header") == "true" else ""
+        write_lines(dealt.sortWithinPartitions(DELIVERY_COLUMN).select(DELIVERY_COLUMN, line.alias("line")), local, header, f".{kind}")
 
 
 def _named(df: DataFrame) -> DataFrame:
@@ -119,7 +123,8 @@ def _named(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, run: int = 0, tasks: int = 1) -> None:
     """Headed CSV, formula-escaped."""
-    _partitioned_writer(_named(escape_text(df)), run, tasks).options(**CSV_WRITE_OPTIONS).csv(path)
+    line = F.to_csv(F.struct(*df.columns), CSV_WRITE_OPTIONS)
+    _write_folders(_named(escape_text(df)), path, run, tasks, line, "csv", CSV_WRITE_OPTIONS)
 
 
 def write_parquet(df: DataFrame, path: str, run: int = 0) -> None:
@@ -137,7 +142,8 @@ def write_parquet(df: DataFrame, path: str, run: int = 0) -> None:
 
 def write_summary(summary: DataFrame, path: str, counters: list[str], run: int = 0, tasks: int = 1) -> None:
     """One JSON object per delivery holding exactly the integer counters."""
-    _partitioned_writer(_named(summary).select(DELIVERY_COLUMN, *counters), run, tasks).json(path)
+    rows = _named(summary).select(DELIVERY_COLUMN, *counters)
+    _write_folders(rows, path, run, tasks, F.to_json(F.struct(*counters)), "json", {})
 
 
 def _in_force(df: DataFrame, live: DataFrame | None) -> DataFrame:

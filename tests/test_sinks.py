@@ -31,6 +31,29 @@ def test_csv_round_trip_keeps_text_exactly(spark, scratch):
         assert back[str(i)].amount == "-500.0"
 
 
+def test_mounted_disks_get_the_files_that_spark_would_write(spark, scratch, monkeypatch):
+    """Same folders, same bytes, and no checksum file beside each: making those took most of the time."""
+    # Made-up names and cell values chosen to stress folder names and CSV quoting.
+    names = ["a b.csv", "a+b.csv", "100%*.csv", "x=1:[y].csv", "folder/", "\u00e9'\".csv"]
+    values = ['say "hi"', "a,b", "line\nbreak", "  padded  ", "", None, "=SUM(A1)", "back\\slash", "\r", "\u00fc"]
+    rows = [(i, names[i % 6], v, 1e-7 * i, i % 2 == 0) for i, v in enumerate(values * 3)]
+    df = spark.createDataFrame(rows, "k bigint, source_file string, text string, amount double, flag boolean")
+    counts = df.groupBy("source_file").agg(F.count("*").alias("n"))
+
+    def written(root: str) -> dict:
+        out.write_csv(df, f"{root}/csv", 3, 2)
+        out.write_summary(counts, f"{root}/json", ["n"], 3, 2)
+        files = [os.path.join(at, f) for at, _, found in os.walk(root) for f in found if "=" in os.path.basename(at)]
+        return {f[len(root):]: open(f, "rb").read().split(b"\n") for f in files if "delivery=" in f}
+
+    own = written(f"{scratch}/own")
+    assert len(own) == 12 and all("/part-" in f for f in own)
+    monkeypatch.setattr(out, "mounted", lambda *_: None)
+    by_spark = {f: lines for f, lines in written(f"{scratch}/spark").items() if not f.endswith(".crc")}
+    same = [{os.path.dirname(f): sorted(lines) for f, lines in found.items()} for found in (own, by_spark)]
+    assert same[0] == same[1]
+
+
 def test_summary_has_nineteen_integer_counters(spark, scratch):
     from quarry.operators.deliveries import SUMMARY_COUNTERS
 
