@@ -157,21 +157,46 @@ def _in_force(df: DataFrame, live: DataFrame | None) -> DataFrame:
     return df.drop(RUN_COLUMN)
 
 
-def _with_folders(fields: list[T.StructField]) -> T.StructType:
-    """A dataset's own columns and those of its folders; naming all lets an empty dataset be read."""
-    return T.StructType([*fields, *[T.StructField(c, T.StringType()) for c in (DELIVERY_COLUMN, RUN_COLUMN)]])
+def _folder_value(group: int) -> Column:
+    """The run (1) or delivery (2) whose folder holds a row's file."""
+    folders = f"/{RUN_COLUMN}=([^/]*)/{DELIVERY_COLUMN}=([^/]*)/[^/]*$"
+    value = F.regexp_extract("_metadata.file_path", folders, group)
+    for _ in range(2):  # encoded as the name of a folder, then as part of an address
+        value = F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+    return F.nullif(value, F.lit("__HIVE_DEFAULT_PARTITION__"))
+
+
+def _read_folders(
+    spark: SparkSession, path: str, kind: str, schema: T.StructType, live: DataFrame | None, options: dict[str, str]
+) -> DataFrame:
+    """Rows in force of a dataset with a folder for each run and delivery, with their ``delivery``.
+
+    Run and delivery are taken from the paths of the files. As partitions, the driver would
+    resolve them in a time that grows with the square of their number.
+    """
+    rows = spark.read.format(kind).options(recursiveFileLookup="true", **options).schema(schema).load(path)
+    rows = rows.select("*", _folder_value(2).alias(DELIVERY_COLUMN), _folder_value(1).alias(RUN_COLUMN))
+    if live is not None:
+        # Known beforehand, so that files of other runs are not opened.
+        runs = [str(r[0]) for r in live.select(RUN_COLUMN).distinct().collect()]
+        rows = rows.where(F.col(RUN_COLUMN).isin(runs))
+    return _in_force(rows, live)
+
+
+def _fields(names: list[str], kind: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(c, kind) for c in names])
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType, live: DataFrame | None = None) -> DataFrame:
     """Read typed rows back with their own schema."""
-    rows = spark.read.schema(_with_folders(schema.fields)).parquet(path)
-    return _in_force(rows, live).select(*[f.name for f in schema.fields])
+    # Naming the other columns too lets an empty dataset be read.
+    full = T.StructType([*schema.fields, *_fields([DELIVERY_COLUMN, RUN_COLUMN], T.StringType())])
+    return _in_force(spark.read.schema(full).parquet(path), live).select(*[f.name for f in schema.fields])
 
 
 def read_csv(spark: SparkSession, path: str, columns: list[str], live: DataFrame | None = None) -> DataFrame:
     """Read written CSV back as text, with the folder of each row's delivery."""
-    schema = _with_folders([T.StructField(c, T.StringType()) for c in columns])
-    return _in_force(spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path), live)
+    return _read_folders(spark, path, "csv", _fields(columns, T.StringType()), live, CSV_READ_OPTIONS)
 
 
 def read_csv_exact(spark: SparkSession, path: str, columns: list[str], live: DataFrame | None = None) -> DataFrame:
@@ -182,8 +207,8 @@ def read_csv_exact(spark: SparkSession, path: str, columns: list[str], live: Dat
     """
     from quarry.sources.files import csv_fields, csv_records
 
-    text = spark.read.schema(_with_folders([T.StructField("value", T.StringType())])).text(path, wholetext=True)
-    records = _in_force(text, live).select(DELIVERY_COLUMN, F.posexplode(csv_records(F.col("value"))).alias("_i", "_r"))
+    text = _read_folders(spark, path, "text", _fields(["value"], T.StringType()), live, {"wholetext": "true"})
+    records = text.select(DELIVERY_COLUMN, F.posexplode(csv_records(F.col("value"))).alias("_i", "_r"))
     data = records.where(F.col("_i") > 0).select(
         DELIVERY_COLUMN, csv_fields(F.col("_r"), empty_as_null=True).alias("_f")
     )
@@ -194,14 +219,12 @@ def read_csv_exact(spark: SparkSession, path: str, columns: list[str], live: Dat
 
 def read_summary_text(spark: SparkSession, path: str, live: DataFrame | None = None) -> DataFrame:
     """Written summaries as (JSON text, delivery) lines."""
-    text = spark.read.schema(_with_folders([T.StructField("value", T.StringType())])).text(path)
-    return _in_force(text, live)
+    return _read_folders(spark, path, "text", _fields(["value"], T.StringType()), live, {})
 
 
 def read_summary(spark: SparkSession, path: str, counters: list[str], live: DataFrame | None = None) -> DataFrame:
     """Written summaries as one row of counters for each delivery."""
-    schema = _with_folders([T.StructField(c, T.LongType()) for c in counters])
-    return _in_force(spark.read.schema(schema).json(path), live)
+    return _read_folders(spark, path, "json", _fields(counters, T.LongType()), live, {})
 
 
 def ledger_records(

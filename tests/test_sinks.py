@@ -54,6 +54,24 @@ def test_mounted_disks_get_the_files_that_spark_would_write(spark, scratch, monk
     assert same[0] == same[1]
 
 
+def test_folders_of_deliveries_are_read_without_resolving_partitions(spark, scratch, monkeypatch):
+    """Spark compares partitions in a time that grows with the square of their number."""
+    # Made-up names chosen to stress folder names.
+    names = ["a b.csv", "a+b.csv", "100%*.csv", "x=1:[y].csv", "\u00e9'\".csv", "%2B.csv"]
+    df = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "source_file string, n bigint")
+    live = df.select(out.delivery_name(F.col("source_file")).alias("delivery"), F.lit(7).alias("run"))
+    expected = {(r.delivery, i) for i, r in enumerate(live.collect())}
+    for root in (f"{scratch}/own", f"{scratch}/spark"):
+        out.write_summary(df.withColumn("n", F.col("n") + 100), root, ["n"], 6)
+        out.write_summary(df, root, ["n"], 7)
+        rows = out.read_summary(spark, root, ["n"], live)
+        assert {(r.delivery, r.n) for r in rows.collect()} == expected
+        assert out.read_summary(spark, root, ["n"]).count() == 2 * len(names)
+        files = rows._jdf.queryExecution().optimizedPlan().collectLeaves().head().relation()
+        assert files.partitionSchema().length() == 0
+        monkeypatch.setattr(out, "mounted", lambda *_: None)
+
+
 def test_summary_has_nineteen_integer_counters(spark, scratch):
     from quarry.operators.deliveries import SUMMARY_COUNTERS
 
