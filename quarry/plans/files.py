@@ -23,6 +23,8 @@ from quarry.sinks.archive import move_files
 from quarry.sources import files as src
 from quarry.sources import ledger as led
 
+#: What one task of a sweep reads at most, if files are of like size.
+BYTES_PER_TASK = 16_000_000
 KEEP = ["file_id", "source_file", "line_no"]
 ORDER = ["line_no"]
 INGEST_COLUMNS = [
@@ -216,10 +218,14 @@ def sweeps(
             known = known.union(out.read_ledger(spark, outputs.ledger).select(*led.FINGERPRINT, "status"))
         ready = src.eligible_versions(listed, as_of, folder=folder)
         todo = led.pending(ready, known).drop("reason").checkpoint(eager=True)
-        if todo.isEmpty():
+        size = todo.agg(F.sum("size_bytes")).first()[0]
+        if size is None:
             continue
         goes_to = archive_name(F.col("path"), as_of, archive)
-        _, status = ingest(spark, src.with_content(todo, files), outputs, archive=goes_to)
+        # Files of one sweep lie side by side in the listing, so they are dealt to all tasks.
+        tasks = max(spark.sparkContext.defaultParallelism, -(-size // BYTES_PER_TASK))
+        texts = src.with_content(todo, files).repartition(tasks, "file_id")
+        _, status = ingest(spark, texts, outputs, archive=goes_to)
         found = todo.join(status.withColumnRenamed("source_file", "path"), "path").select(
             src.utc_instant(as_of).alias("as_of"), *led.FINGERPRINT, "status",
             F.when(F.col("status") == "succeeded", goes_to).alias("archive_path"),

@@ -85,3 +85,24 @@ def test_sweep_of_a_real_folder_archives_successes(spark, scratch):
     assert not os.path.exists(os.path.join(landing, "good.csv"))
     assert os.path.exists(os.path.join(landing, "bad.csv"))
     assert any(f == "good.csv" for _, _, fs in os.walk(archive) for f in fs)
+
+
+def test_files_of_a_sweep_are_shared_by_all_tasks(spark, scratch, monkeypatch):
+    at = dt.datetime(2025, 5, 1, 10)
+    rows = [(i, f"/landing/admissions/incoming/{i}.csv", at, _csv(i, 1)) for i in range(40)]
+    schema = "file_id bigint, path string, modified_at timestamp, content string"
+    listing = os.path.join(scratch, "files")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(listing)
+    shares = []
+    parse = plan.src.parse_files
+
+    def watched(files, required):
+        shares.append(files.groupBy(F.spark_partition_id()).count().count())
+        return parse(files, required)
+
+    monkeypatch.setattr(plan.src, "parse_files", watched)
+    outputs = runner.DeliveryOutputs(os.path.join(scratch, "out"))
+    ledger = spark.createDataFrame([], out.LEDGER_SCHEMA)
+    swept = plan.sweeps(spark, spark.read.parquet(listing), ledger, outputs, ["2025-06-01 00:00:00"], "/archive")
+    assert swept.where(F.col("status") == "succeeded").count() == 40
+    assert shares == [spark.sparkContext.defaultParallelism]
